@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 
 def linear_edges(lo: float, hi: float, bins: int) -> list[float]:
-    """``lo + k·(hi − lo)/bins`` for k = 0..bins, with the outer edges exact."""
-    edges = [lo + k * (hi - lo) / bins for k in range(bins + 1)]
+    """``lo + k·w`` with ``w = (hi − lo)/bins`` for k = 0..bins; the outer edges are exact."""
+    w = (hi - lo) / bins
+    edges = [lo + k * w for k in range(bins + 1)]
     edges[0], edges[-1] = lo, hi
     return edges
 
@@ -24,7 +25,8 @@ def log_edges(lo: float, hi: float, bins: int) -> list[float]:
     """Log-spaced edges from ``max(1, lo)`` to ``hi``; the outer edges are pinned to lo and hi."""
     a = math.log10(max(1.0, lo))
     b = math.log10(hi)
-    edges = [10 ** (a + k * (b - a) / bins) for k in range(bins + 1)]
+    w = (b - a) / bins
+    edges = [10 ** (a + k * w) for k in range(bins + 1)]
     edges[0], edges[-1] = lo, hi
     return edges
 
