@@ -62,7 +62,7 @@ def _top_candidates(scores: np.ndarray, ids: np.ndarray, m: int) -> np.ndarray:
     return cand[order]
 
 
-def _kernel(key_cols: list[str], k: int, self_col: str | None, has_extra: bool, weights: np.ndarray | None):
+def _kernel(key_cols: list[str], k: int, self_col: str | None, has_extra: bool, weights: np.ndarray | None, digits: int | None):
     def run(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
         out_cols = key_cols + ["dst_id", "score", "rkey"]
         if src.empty or dst.empty:
@@ -77,7 +77,7 @@ def _kernel(key_cols: list[str], k: int, self_col: str | None, has_extra: bool,
         parts = {c: [] for c in out_cols}
         for start in range(0, len(src), _CHUNK):
             block = S[start : start + _CHUNK] @ D.T
-            keys = np.round(block, 9)
+            keys = np.round(block, digits) if digits is not None else block
             for r in range(block.shape[0]):
                 row = keys[r]
                 i = start + r
@@ -108,14 +108,16 @@ def top_k_neighbours(
     seen_key: str | None = None,
     weights: list[float] | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    digits: int | None = 9,
 ) -> DataFrame:
     """Top ``k`` destinations per source by dot product: ``key_cols…, rank, dst_id, score``.
 
     ``src`` holds ``key_cols``, ``vec`` (array<double>) and optionally
     ``self_col``; ``dst`` holds ``dst_id`` and ``vec``. ``weights`` scales
     each source vector position-wise. ``seen`` (columns ``seen_key`` and
-    ``dst_id``) lists pairs never to return. Fewer than k rows come back only
-    when fewer than k destinations are allowed.
+    ``dst_id``) lists pairs never to return. Scores are ranked after rounding
+    to ``digits`` decimals (exactly with ``None``), ties by ``dst_id``. Fewer
+    than k rows come back only when fewer than k destinations are allowed.
     """
     bs = _n_blocks(src, block_rows)
     bd = _n_blocks(dst, block_rows)
@@ -152,7 +154,7 @@ def top_k_neighbours(
         ]
     )
     w = np.asarray(weights, dtype=np.float64) if weights is not None else None
-    fn = _kernel(key_cols, k, self_col, has_extra, w)
+    fn = _kernel(key_cols, k, self_col, has_extra, w, digits)
     cand = s.groupBy("sb", "db").cogroup(d.groupBy("sb", "db")).applyInPandas(fn, schema)
     if has_extra:
         cand = cand.join(seen.select(seen_key, "dst_id"), [seen_key, "dst_id"], "left_anti")
