@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_features as add_calendar
 from ..functions.labels import explode_labels
 from ..operators import catalog as cat
+from ..operators import imputation
 from ..session import work_path
 from ..sources import sinks
 from ..sources.details import coerce_detail_numbers as coerce_numbers_of
@@ -251,3 +252,19 @@ def prepare_dataset(spark: SparkSession, folder: str, refresh: bool = False) ->
 
 
 PREPARE_DATASET_SQL = with_ctes(PREPARED_CTES, "SELECT * FROM combined")
+
+
+def impute_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog genres with missing ones predicted from the overview.
+
+    Writes the predictions, and the catalog with predictions written back
+    only where genres were null and the blocked-label filter applied
+    afterwards (which removes movies predicted as Unknown).
+    """
+    catalog = inputs.catalog(spark, folder)
+    out_path = work_path(spark, folder, "imputation", "genres")
+    sinks.write_table(imputation.impute_genres(catalog), out_path)
+    imputed = sinks.read_written(spark, out_path)
+    patched = cat.drop_blocked_genres(imputation.patch_genres(catalog, imputed))
+    sinks.write_table(patched, work_path(spark, folder, "imputation", "catalog"))
+    return imputed
