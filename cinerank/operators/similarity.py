@@ -122,7 +122,9 @@ def top_k_neighbours(
     bs = _n_blocks(src, block_rows)
     bd = _n_blocks(dst, block_rows)
     src_cols = key_cols + ([self_col] if self_col and self_col not in key_cols else [])
-    s = src.select(*src_cols, "vec").withColumn("sb", _block_of(key_cols, bs)).withColumn(
+    # Fresh column expressions on both sides: the two sides often come from one table.
+    s = src.select(*[F.col(c).alias(c) for c in src_cols], F.transform("vec", lambda x: x).alias("vec"))
+    s = s.withColumn("sb", _block_of(key_cols, bs)).withColumn(
         "db", F.explode(F.sequence(F.lit(0), F.lit(bd - 1)))
     )
     has_extra = seen is not None
@@ -140,9 +142,8 @@ def top_k_neighbours(
         s = s.join(counts, (F.col(seen_key) == F.col("_sk")) & (F.col("db") == F.col("_db")), "left").select(
             *cols, F.coalesce(F.col("extra"), F.lit(0)).cast("long").alias("extra")
         )
-    d = dst.select("dst_id", "vec").withColumn("db", _block_of(["dst_id"], bd)).withColumn(
-        "sb", F.explode(F.sequence(F.lit(0), F.lit(bs - 1)))
-    )
+    d = dst.select(F.col("dst_id").alias("dst_id"), F.transform("vec", lambda x: x).alias("vec"))
+    d = d.withColumn("db", _block_of(["dst_id"], bd)).withColumn("sb", F.explode(F.sequence(F.lit(0), F.lit(bs - 1))))
     key_fields = [f for f in src.schema.fields if f.name in key_cols]
     key_fields = sorted(key_fields, key=lambda f: key_cols.index(f.name))
     schema = T.StructType(
@@ -207,3 +208,41 @@ def all_pair_block_scores(
         + [T.StructField(b[0], T.DoubleType()) for b in blocks]
     )
     return s.groupBy("sb", "db").cogroup(d.groupBy("sb", "db")).applyInPandas(_all_pairs_kernel(key_cols, blocks), schema)
+
+
+def grouped_top_k(
+    src: DataFrame,
+    dst: DataFrame,
+    k: int,
+    key_cols: list[str],
+    group_cols: list[str],
+    self_col: str | None = None,
+    digits: int | None = 9,
+) -> DataFrame:
+    """Top ``k`` per source among destinations that share a group with it.
+
+    ``src`` and ``dst`` both carry ``group_cols``; a source may appear in
+    several groups and each destination should appear in one, so a pair is
+    scored at most once. Same output as ``top_k_neighbours``.
+    """
+    src_cols = key_cols + ([self_col] if self_col and self_col not in key_cols else [])
+    # Fresh column expressions on both sides: the two sides often come from one table.
+    s = src.select(*[F.col(c).alias(c) for c in src_cols], F.transform("vec", lambda x: x).alias("vec"), *group_cols)
+    d = dst.select(F.col("dst_id").alias("dst_id"), F.transform("vec", lambda x: x).alias("vec"), *group_cols)
+    key_fields = sorted([f for f in src.schema.fields if f.name in key_cols], key=lambda f: key_cols.index(f.name))
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [
+            T.StructField("dst_id", T.LongType()),
+            T.StructField("score", T.DoubleType()),
+            T.StructField("rkey", T.DoubleType()),
+        ]
+    )
+    fn = _kernel(key_cols, k, self_col, False, None, digits)
+    cand = s.groupBy(*group_cols).cogroup(d.groupBy(*group_cols)).applyInPandas(fn, schema)
+    order = Window.partitionBy(*key_cols).orderBy(F.desc("rkey"), F.asc("dst_id"))
+    return (
+        cand.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(*key_cols, F.col("rank").cast("int"), "dst_id", "score")
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import approximate
 from ..operators import content as ct
 from ..operators import features as fe
 from ..operators.sampling import sample_users as sample_of
@@ -224,3 +225,8 @@ def tuned_similar_items(spark: SparkSession, folder: str, top_n: int = 5, load_s
     tuned = load_content_model(spark, path)
     return ct.similar_items(tuned, _queries(spark, folder, tuned), top_n)
 
+
+
+def approx_similar_items(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    """Approximate ten nearest items of every item from a few probed clusters each."""
+    return approximate.approx_similar_items(content_model(spark, folder), top_n)
