@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space as the raw files carry it: spaces, tabs,
-# carriage returns, newlines, form feeds and vertical tabs.
-_EDGE_SPACE = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
+# White space stripped from both ends of raw lines: space, tab, carriage
+# return, newline, form feed and vertical tab.
+EDGE_SPACE_CHARS = " \t\r\n\f\u000b"
 
 # A decimal number: optional sign, digits with an optional point and fraction
 # (or a point and fraction), optional exponent.
@@ -27,7 +27,7 @@ MISSING_MARKERS = ("", "NULL")
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_SPACE_CHARS))
 
 
 def null_if_missing(c: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:

@@ -56,6 +56,7 @@ def local_session(app: str = "cinerank", cores: int | str = "*", checkpoint_dir:
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(os.cpu_count() or 8))

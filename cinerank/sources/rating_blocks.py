@@ -16,8 +16,9 @@ file is cut into chunks of ``chunk_lines`` consecutive lines:
 3. join that carry back on (file, chunk) and use it for lines above the
    chunk's first header.
 
-The shuffle is one hash exchange on (file, chunk), balanced whatever the skew
-of files or movies. A bad header voids its block: the carried state records
+The only shuffle of all lines is one hash exchange on (file, chunk), balanced
+whatever the skew of files or movies; step 2 shuffles only header lines and
+one count per file. A bad header voids its block: the carried state records
 the header line, so a void block never inherits the previous movie id.
 """
 
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import INTEGER_PATTERN, strip
 
-DEFAULT_CHUNK_LINES = 1 << 18
+# Lines per chunk: the unit of parallel forward-filling. The carry table has
+# one row per chunk, 1/65536 of the lines.
+DEFAULT_CHUNK_LINES = 1 << 16
 
 # Reasons a non-empty line yields no rating, in the order they are checked.
 REJECT_REASONS = ("bad_header", "before_header", "void_block", "field_count", "bad_number")
@@ -64,9 +67,18 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
     filled = lines.withColumn("in_chunk", F.last("hdr", ignorenulls=True).over(w_in))
 
     # 2. Header in force at the start of each chunk, from a table of one row per chunk.
-    per_chunk = filled.groupBy("file_name", "chunk").agg(
-        F.max_by("in_chunk", "line_no").alias("last_hdr")
+    #    Only header lines and per-file line counts are shuffled here: both are tiny.
+    last_in_chunk = (
+        lines.where(F.col("hdr").isNotNull())
+        .groupBy("file_name", "chunk")
+        .agg(F.max_by("hdr", "line_no").alias("last_hdr"))
     )
+    all_chunks = (
+        rating_lines.groupBy("file_name")
+        .agg(F.max("line_no").alias("n"))
+        .select("file_name", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / F.lit(chunk_lines)).cast("bigint"))).alias("chunk"))
+    )
+    per_chunk = all_chunks.join(last_in_chunk, ["file_name", "chunk"], "left")
     w_files = (
         Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
