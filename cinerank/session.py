@@ -17,16 +17,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses the SparkContext checkpoint folder if one is set, otherwise the
-    ``spark.checkpoint.dir`` setting. Raises if neither is set, because a
+    Uses the ``spark.checkpoint.dir`` setting, which is stable across
+    applications, else the SparkContext's checkpoint folder. Makes sure RDD
+    and MLlib checkpoints go there too. Raises if neither is set, because a
     cluster job must not guess a machine-local path.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir (or call "
@@ -35,10 +35,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _code_key() -> str:
+    """A hash of this package's source, so tables staged by other code are never reused."""
+    h = hashlib.sha1()
+    base = os.path.dirname(os.path.abspath(__file__))
+    for dirpath, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(dirpath, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:8]
+
+
+CODE_KEY = _code_key()
+
+
 def input_key(folder: str) -> str:
-    """A short stable key for an input folder, used to name derived tables."""
+    """A short stable key for an input folder and this code, used to name derived tables."""
     norm = folder.rstrip("/")
-    return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(f"{norm}|{CODE_KEY}".encode("utf-8")).hexdigest()[:12]
 
 
 def work_path(spark: SparkSession, folder: str, *parts: str) -> str:
