@@ -3,7 +3,7 @@
 Every profile is one aggregate pass with partial (map-side) aggregation, so
 only per-task partial results are shuffled. Exact quantiles go through a
 value-frequency table, whose size is the number of distinct values rather
-than the number of rows.
+than the number of rows, cut into ranges so no task holds a whole column.
 """
 
 from __future__ import annotations
@@ -74,12 +74,23 @@ def approx_dataset_counts(df: DataFrame, user: str = "customer_id", item: str =
     )
 
 
-def describe_columns(df: DataFrame, columns: list[str], quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+def describe_columns(
+    df: DataFrame, columns: list[str], quantiles: tuple[float, ...] = (0.25, 0.5, 0.75), buckets: int = 256
+) -> DataFrame:
     """Per column: count, null_count, mean, std (sample), min, q25, median, q75, max.
 
     Booleans count as 1 and 0. A quantile q_p is the smallest value v with at
-    least p·count values ≤ v. Quantiles come from the table of (column, value,
-    frequency): a running sum over values in order finds each one exactly.
+    least p·count values ≤ v, found exactly from the table of distinct
+    (column, value, frequency):
+
+    1. approximate quantiles cut each column's values into up to ``buckets``
+       ranges (a few numbers per column, fitted on the driver);
+    2. a small table of per-bucket totals gives each bucket's offset, the
+       number of values in lower buckets;
+    3. a running sum over values within each (column, bucket), plus that
+       offset, is the exact cumulative count.
+
+    No task ever holds all distinct values of a column.
     """
     exprs = [
         f"CAST(CAST(`{c}` AS INT) AS DOUBLE)" if dict(df.dtypes)[c] == "boolean" else f"CAST(`{c}` AS DOUBLE)"
@@ -95,8 +106,28 @@ def describe_columns(df: DataFrame, columns: list[str], quantiles: tuple[float,
         F.max("value").alias("max"),
     )
     freq = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("f"))
-    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = freq.withColumn("cum", F.sum("f").over(w)).join(stats.select("column_name", "count"), "column_name")
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = {
+        r["column_name"]: sorted(set(r["b"] or []))
+        for r in freq.groupBy("column_name").agg(F.percentile_approx("value", probs, 10 * buckets).alias("b")).collect()
+    }
+    bucket = F.lit(0)
+    for c in columns:
+        b = F.lit(0)
+        for edge in cuts.get(c, []):
+            b = b + F.when(F.col("value") > F.lit(edge), 1).otherwise(0)
+        bucket = F.when(F.col("column_name") == c, b).otherwise(bucket)
+    freq_b = freq.withColumn("bucket", bucket.cast("int"))
+    totals = freq_b.groupBy("column_name", "bucket").agg(F.sum("f").alias("t"))
+    w_off = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column_name", "bucket", F.coalesce(F.sum("t").over(w_off), F.lit(0)).alias("off"))
+    w_in = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (
+        freq_b.withColumn("cum_in", F.sum("f").over(w_in))
+        .join(offsets, ["column_name", "bucket"])
+        .join(stats.select("column_name", "count"), "column_name")
+        .withColumn("cum", F.col("cum_in") + F.col("off"))
+    )
     names = ["q25", "median", "q75"]
     qs = cum.groupBy("column_name").agg(
         *[F.min(F.when(F.col("cum") >= F.lit(p) * F.col("count"), F.col("value"))).alias(n) for p, n in zip(quantiles, names)]
