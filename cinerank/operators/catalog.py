@@ -67,23 +67,29 @@ def join_on_title(titles: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _first_title_lines(titles: DataFrame) -> DataFrame:
-    """Per non-null title, its first title line with that line's id and year."""
-    return (
-        titles.where(F.col("title").isNotNull())
-        .groupBy("title")
-        .agg(F.min(F.struct(F.col("line_no").alias("title_line"), "movie_id", "release_year")).alias("t"))
-        .select("title", "t.title_line", "t.movie_id", "t.release_year")
-    )
+    """Per non-null title, its first title line with that line's id and year.
+
+    The first line number per title is a narrow hash aggregate; the line's
+    fields are joined back on the line number, so no wide row is sorted.
+    """
+    t = titles.where(F.col("title").isNotNull())
+    first = t.groupBy("title").agg(F.min("line_no").alias("title_line"))
+    return first.join(
+        t.select(F.col("line_no").alias("title_line"), "movie_id", "release_year"), "title_line"
+    ).select("title", "title_line", "movie_id", "release_year")
 
 
 def _first_detail_rows(details: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Per non-null title, its first details row with the requested columns."""
+    """Per non-null title, its first details row with the requested columns.
+
+    As for titles: the first line per title is found on (title, line_no) only,
+    then the row, overview and all, is joined back on its line number.
+    """
     others = [c for c in columns if c != "title"]
-    return (
-        details.where(F.col("title").isNotNull())
-        .groupBy("title")
-        .agg(F.min(F.struct(F.col("line_no").alias("detail_line"), *others)).alias("d"))
-        .select("title", "d.*")
+    d = details.where(F.col("title").isNotNull())
+    first = d.groupBy("title").agg(F.min("line_no").alias("detail_line"))
+    return first.join(d.select(F.col("line_no").alias("detail_line"), *others), "detail_line").select(
+        "title", "detail_line", *others
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import explode_labels
+from ..session import checkpoint_root
 
 
 def _stack(columns: list[str], value_exprs: list[str]) -> str:
@@ -105,7 +106,15 @@ def describe_columns(
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    freq = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("f"))
+    # One row per distinct (column, value): far smaller than the input. It is
+    # read several times below, so it is checkpointed once to the shared folder.
+    checkpoint_root(df.sparkSession)
+    freq = (
+        long.where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("f"))
+        .checkpoint()
+    )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = {
         r["column_name"]: sorted(set(r["b"] or []))
