@@ -25,6 +25,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from . import features as fe
 from .similarity import all_pair_block_scores, top_k_neighbours
 
@@ -108,7 +109,13 @@ class ContentModel:
 
 
 def build_content_model(items: DataFrame, max_features: int = 30, stop_words: list[str] | None = None) -> ContentModel:
-    """Fit the encoders over ``items`` (distinct movies) and lay out the five blocks."""
+    """Fit the encoders over ``items`` (distinct movies) and lay out the five blocks.
+
+    The items are read by several fitting passes, so they are checkpointed
+    once to the shared folder first.
+    """
+    checkpoint_root(items.sparkSession)
+    items = items.checkpoint()
     n = items.count()
     g_tok = fe.genre_tokens(items)
     g_full = fe._tfidf(g_tok, n)

@@ -84,8 +84,8 @@ def describe_columns(
     least p·count values ≤ v, found exactly from the table of distinct
     (column, value, frequency):
 
-    1. approximate quantiles cut each column's values into up to ``buckets``
-       ranges (a few numbers per column, fitted on the driver);
+    1. each column's [min, max] is cut into ``buckets`` equal-width ranges
+       (two numbers per column, fitted on the driver);
     2. a small table of per-bucket totals gives each bucket's offset, the
        number of values in lower buckets;
     3. a running sum over values within each (column, bucket), plus that
@@ -115,16 +115,16 @@ def describe_columns(
         .agg(F.count(F.lit(1)).alias("f"))
         .checkpoint()
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = {
-        r["column_name"]: sorted(set(r["b"] or []))
-        for r in freq.groupBy("column_name").agg(F.percentile_approx("value", probs, 10 * buckets).alias("b")).collect()
+    ranges = {
+        r["column_name"]: (r["lo"], r["hi"])
+        for r in freq.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
     }
     bucket = F.lit(0)
     for c in columns:
-        b = F.lit(0)
-        for edge in cuts.get(c, []):
-            b = b + F.when(F.col("value") > F.lit(edge), 1).otherwise(0)
+        lo, hi = ranges.get(c, (None, None))
+        if lo is None or hi == lo:
+            continue
+        b = F.least(F.floor((F.col("value") - F.lit(lo)) * F.lit(buckets / (hi - lo))), F.lit(buckets - 1))
         bucket = F.when(F.col("column_name") == c, b).otherwise(bucket)
     freq_b = freq.withColumn("bucket", bucket.cast("int"))
     totals = freq_b.groupBy("column_name", "bucket").agg(F.sum("f").alias("t"))

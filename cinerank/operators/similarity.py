@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+
 DEFAULT_BLOCK_ROWS = 2048
 _CHUNK = 512
 
@@ -119,6 +121,10 @@ def top_k_neighbours(
     to ``digits`` decimals (exactly with ``None``), ties by ``dst_id``. Fewer
     than k rows come back only when fewer than k destinations are allowed.
     """
+    # Sources are often derived (profiles, requests joined to vectors); they are
+    # counted to size the blocks and then scored, so they are computed once.
+    checkpoint_root(src.sparkSession)
+    src = src.checkpoint()
     bs = _n_blocks(src, block_rows)
     bd = _n_blocks(dst, block_rows)
     src_cols = key_cols + ([self_col] if self_col and self_col not in key_cols else [])
