@@ -265,6 +265,24 @@ DUPLICATE_RATINGS_SQL = with_ctes(
 )
 
 
+def movie_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie and rating year: count and mean rating, to see how reception drifts.
+
+    Ratings with an invalid date form the year-null group of their movie.
+    """
+    return (
+        inputs.ratings(spark, folder)
+        .groupBy("movie_id", "year")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    )
+
+
+MOVIE_RATING_TREND_SQL = with_ctes(
+    PREPARED_CTES,
+    "SELECT movie_id, year, count(*) AS n_ratings, avg(rating) AS avg_rating FROM ratings GROUP BY movie_id, year",
+)
+
+
 # ---------------------------------------------------------------- catalog
 
 

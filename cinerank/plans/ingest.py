@@ -18,6 +18,7 @@ from ..session import work_path
 from ..sources import sinks
 from ..sources.details import coerce_detail_numbers as coerce_numbers_of
 from ..sources.rating_blocks import read_rating_blocks as parse_blocks
+from ..sources.rating_blocks import REJECT_REASONS, classify_rating_lines
 from ..sources.rating_blocks import rating_line_rejects as rejects_of
 from . import inputs
 from .sql_parts import CATALOG_CTES, DETAILS_CTES, PREPARED_CTES, RATING_BLOCKS_CTES, TITLES_CTES, with_ctes
@@ -268,3 +269,27 @@ def impute_genres(spark: SparkSession, folder: str) -> DataFrame:
     patched = cat.drop_blocked_genres(imputation.patch_genres(catalog, imputed))
     sinks.write_table(patched, work_path(spark, folder, "imputation", "catalog"))
     return imputed
+
+
+def rating_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rating file: lines, blank lines, valid headers, ratings and rejects by reason.
+
+    A quality report for each arriving file, from the same line
+    classification the parser uses.
+    """
+    kinds = ("empty", "header", "rating") + REJECT_REASONS
+    classified = classify_rating_lines(inputs.rating_lines(spark, folder))
+    return classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), *[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds]
+    )
+
+
+RATING_FILE_SUMMARY_SQL = with_ctes(
+    RATING_BLOCKS_CTES,
+    "SELECT file_name, count(*) AS n_lines, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE kind = '{k}') AS n_{k}"
+        for k in ("empty", "header", "rating", "bad_header", "before_header", "void_block", "field_count", "bad_number")
+    )
+    + " FROM rk GROUP BY file_name",
+)

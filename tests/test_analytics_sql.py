@@ -39,3 +39,9 @@ def test_matches_sql(spark, folder, name):
     path = data_folder(folder)
     sql = getattr(analytics, name.upper() + "_SQL")
     assert_same_rows(getattr(analytics, name)(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trend_matches_sql(spark, folder):
+    path = data_folder(folder)
+    assert_same_rows(analytics.movie_rating_trend(spark, path), path, analytics.MOVIE_RATING_TREND_SQL)

@@ -35,3 +35,9 @@ CASES = [
 def test_matches_sql(spark, folder, name, sql):
     path = data_folder(folder)
     assert_same_rows(getattr(ingest, name)(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_file_summary_matches_sql(spark, folder):
+    path = data_folder(folder)
+    assert_same_rows(ingest.rating_file_summary(spark, path), path, ingest.RATING_FILE_SUMMARY_SQL)
