@@ -46,7 +46,7 @@ def approx_similar_items(
     ).cache()
     n = vecs.count()
     k = n_clusters or max(1, min(MAX_CLUSTERS, round(math.sqrt(n))))
-    probes = min(k, n_probe or max(3, math.ceil(k / 3)))
+    probes = min(k, n_probe or max(5, math.ceil(math.sqrt(k))))
     km = KMeans(k=k, seed=seed, featuresCol="xv", predictionCol="home", maxIter=20).fit(
         vecs.select("movie_id", array_to_vector("x").alias("xv"))
     )

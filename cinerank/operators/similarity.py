@@ -21,7 +21,10 @@ the merge, so local and global cuts use the same total order.
 
 Work is quadratic in the number of items, as all-pairs similarity must be,
 but memory per task is bounded by the block size and the shuffle carries
-only the local top lists.
+only the local top lists. Each side is copied once per block of the other
+side, so the input shuffle is about 2·N²·D/R values for N items of width D
+and blocks of R rows, against N²·D multiply-adds of work; a block is scored
+in chunks of 512 source rows, so R can be large without large matrices.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from pyspark.sql import types as T
 
 from ..session import checkpoint_root
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 8192
 _CHUNK = 512
 
 
