@@ -1,4 +1,4 @@
-"""Genre imputation: contract on the catalog and held-out accuracy against the majority label."""
+"""Genre imputation: only missing genres change, and held-out accuracy beats the majority label."""
 
 from __future__ import annotations
 
