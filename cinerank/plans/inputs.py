@@ -4,8 +4,8 @@ Every job takes a folder holding the raw tables (``title_lines``,
 ``movie_details``, ``rating_lines`` and the request tables). The cleaned
 catalog, the parsed ratings and the combined table are written under the
 shared work folder (see ``cinerank.session``) and reused by later jobs on the
-same inputs: parsing the ratings is
-the expensive step, and reading it back from Parquet also cuts the lineage.
+same inputs: parsing the ratings is the expensive step, and reading it back
+from Parquet also cuts the lineage.
 """
 
 from __future__ import annotations
