@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.binning import bin_labels, label_of, left_closed_bin, linear_edges
 from ..functions.labels import mentions_blocked
+from ..session import checkpoint_root
 from ..sources.details import DETAIL_COLUMNS, coerce_numbers
 
 # Columns of a joined catalog row (step 2 onwards), in report order.
@@ -185,8 +186,14 @@ class CatalogStages:
 
 
 def catalog_stages(titles: DataFrame, details: DataFrame, bins: int = 8, closed_edges: bool = True) -> CatalogStages:
-    """Run steps 1 to 5 over parsed titles and details-as-text."""
-    joined = matched_catalog(titles, details)
+    """Run steps 1 to 5 over parsed titles and details-as-text.
+
+    The matched rows (one per title) feed the bin fitting, every later stage
+    and the stage reports, so they are computed once and checkpointed to the
+    shared folder.
+    """
+    checkpoint_root(titles.sparkSession)
+    joined = matched_catalog(titles, details).checkpoint()
     complete = drop_incomplete(joined)
     cleaned = drop_blocked_genres(complete)
     fit = YearBinning.fit(cleaned, bins=bins, closed_edges=closed_edges)
