@@ -31,12 +31,22 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return fe.user_history(inputs.combined(spark, folder))
 
 
+_LOADED: dict[tuple[str, str], ct.ContentModel] = {}
+
+
 def content_model(spark: SparkSession, folder: str, refresh: bool = False) -> ct.ContentModel:
-    """The content model with default weights: built and saved once, then loaded."""
+    """The content model with default weights: built and saved once, then loaded.
+
+    A model loaded in this application is kept and reused until a refresh.
+    """
     path = work_path(spark, folder, "content_model")
+    key = (spark.sparkContext.applicationId, path)
     if refresh or not sinks.table_exists(spark, path + "/meta"):
+        _LOADED.pop(key, None)
         save_content_model(spark, ct.build_content_model(_items(spark, folder)), path)
-    return load_content_model(spark, path)
+    if key not in _LOADED:
+        _LOADED[key] = load_content_model(spark, path)
+    return _LOADED[key]
 
 
 def _queries(spark: SparkSession, folder: str, model: ct.ContentModel) -> DataFrame:

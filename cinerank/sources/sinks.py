@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output (a ``_SUCCESS`` marker)."""
@@ -36,10 +45,12 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
 
     Reading the written table back cuts the lineage, so later jobs start from
     Parquet with real statistics instead of recomputing the build. Pass
-    ``refresh=True`` to rebuild after the inputs change.
+    ``refresh=True`` to rebuild after the inputs change. Jobs of one
+    application that ask for the same table at once build it once.
     """
-    if refresh or not _exists(spark, path):
-        write_table(build(), path)
+    with _lock_for(path):
+        if refresh or not _exists(spark, path):
+            write_table(build(), path)
     return spark.read.parquet(path)
 
 
