@@ -38,3 +38,23 @@ def test_ingest_resumes_without_loss_or_repeats(spark):
     act = rsm.user_activity(spark, agg_out)
     batch = rs.user_activity(want)
     assert act.exceptAll(batch).count() == 0 and batch.exceptAll(act).count() == 0
+
+
+def test_replayed_batch_is_not_ingested_twice(spark):
+    tl, md, rl = frames(spark)
+    catalog = catalog_stages(read_titles(tl), read_details(md)).final.cache()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ck = (os.path.join(base, x) for x in ("landing", "ratings", "ckpt"))
+    rl.coalesce(1).write.mode("append").parquet(landing)
+    rsm.ingest_ratings(spark, landing, catalog, out, ck).awaitTermination()
+    before = rsm.read_ingested(spark, out).count()
+    # Simulate a stop after the batch wrote its rows but before its commit was recorded.
+    commits = os.path.join(ck, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    rsm.ingest_ratings(spark, landing, catalog, out, ck).awaitTermination()
+    assert rsm.read_ingested(spark, out).count() == before == 6
+    assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == [f"batch={last}"]
