@@ -243,8 +243,10 @@ def prepare_dataset(spark: SparkSession, folder: str, refresh: bool = False) ->
     """
     st = inputs.stages(spark, folder)
     sinks.write_table(cat.catalog_null_counts(st), work_path(spark, folder, "reports", "catalog_null_counts"))
+    inputs.catalog(spark, folder, refresh, built=st)
     catalog_csv_roundtrip(spark, folder)
-    combined = inputs.combined(spark, folder, refresh)
+    inputs.ratings(spark, folder, refresh, refresh_inputs=False)
+    combined = inputs.combined(spark, folder, refresh, refresh_inputs=False)
     sinks.write_table(
         combined.where(F.col("genres").isNull()).groupBy("movie_id", "title").agg(F.count(F.lit(1)).alias("n_ratings")),
         work_path(spark, folder, "reports", "null_genre_audit"),

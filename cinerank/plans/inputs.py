@@ -39,9 +39,11 @@ def stages(spark: SparkSession, folder: str) -> CatalogStages:
     return catalog_stages(titles(spark, folder), details(spark, folder))
 
 
-def catalog(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """The final catalog, staged as Parquet."""
-    return materialize(spark, work_path(spark, folder, "catalog"), lambda: stages(spark, folder).final, refresh)
+def catalog(spark: SparkSession, folder: str, refresh: bool = False, built: CatalogStages | None = None) -> DataFrame:
+    """The final catalog, staged as Parquet (from ``built`` stages when given)."""
+    return materialize(
+        spark, work_path(spark, folder, "catalog"), lambda: (built or stages(spark, folder)).final, refresh
+    )
 
 
 def parse_ratings(
@@ -58,12 +60,17 @@ def parse_ratings(
     return parsed.join(catalog_df.select("movie_id"), "movie_id", "left_semi")
 
 
-def ratings(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """The ratings table (``parse_rating_files``), written once and reused."""
+def ratings(spark: SparkSession, folder: str, refresh: bool = False, refresh_inputs: bool | None = None) -> DataFrame:
+    """The ratings table (``parse_rating_files``), written once and reused.
+
+    ``refresh`` rebuilds it; ``refresh_inputs`` (default: the same) also
+    rebuilds the catalog it filters on.
+    """
+    again = refresh if refresh_inputs is None else refresh_inputs
     return materialize(
         spark,
         work_path(spark, folder, "ratings"),
-        lambda: parse_ratings(rating_lines(spark, folder), catalog(spark, folder, refresh)),
+        lambda: parse_ratings(rating_lines(spark, folder), catalog(spark, folder, again)),
         refresh,
     )
 
@@ -95,12 +102,17 @@ def combine(ratings_df: DataFrame, catalog_df: DataFrame) -> DataFrame:
     )
 
 
-def combined(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """The combined ratings-with-catalog table (``prepare_dataset``), written once and reused."""
+def combined(spark: SparkSession, folder: str, refresh: bool = False, refresh_inputs: bool | None = None) -> DataFrame:
+    """The combined ratings-with-catalog table (``prepare_dataset``), written once and reused.
+
+    ``refresh`` rebuilds it; ``refresh_inputs`` (default: the same) also
+    rebuilds the ratings and the catalog.
+    """
+    again = refresh if refresh_inputs is None else refresh_inputs
     return materialize(
         spark,
         work_path(spark, folder, "combined"),
-        lambda: combine(ratings(spark, folder, refresh), catalog(spark, folder, refresh)),
+        lambda: combine(ratings(spark, folder, again), catalog(spark, folder, again)),
         refresh,
     )
 
