@@ -34,9 +34,19 @@ def rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.RATING_LINES)
 
 
+_STAGES: dict[tuple[str, str], CatalogStages] = {}
+
+
 def stages(spark: SparkSession, folder: str) -> CatalogStages:
-    """The catalog at each cleaning stage, computed from the raw tables."""
-    return catalog_stages(titles(spark, folder), details(spark, folder))
+    """The catalog at each cleaning stage, computed from the raw tables.
+
+    The stages rest on checkpointed rows, so within one application they
+    are computed once per input folder and reused.
+    """
+    key = (spark.sparkContext.applicationId, work_path(spark, folder))
+    if key not in _STAGES:
+        _STAGES[key] = catalog_stages(titles(spark, folder), details(spark, folder))
+    return _STAGES[key]
 
 
 def catalog(spark: SparkSession, folder: str, refresh: bool = False, built: CatalogStages | None = None) -> DataFrame:
