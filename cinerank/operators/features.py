@@ -29,11 +29,31 @@ MAX_VOCABULARY = 100_000
 BLOCKS = ("genre", "overview", "vote_avg", "vote_count", "year")
 
 
-def english_stop_words() -> list[str]:
-    """Spark's built-in English stop-word list."""
-    from pyspark.ml.feature import StopWordsRemover
+# English stop words removed from overview terms: Spark's default English list
+# (StopWordsRemover.loadDefaultStopWords("english")), in its own order.
+ENGLISH_STOP_WORDS = (
+    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours", "yourself",
+    "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself", "it", "its", "itself",
+    "they", "them", "their", "theirs", "themselves", "what", "which", "who", "whom", "this", "that",
+    "these", "those", "am", "is", "are", "was", "were", "be", "been", "being", "have", "has", "had",
+    "having", "do", "does", "did", "doing", "a", "an", "the", "and", "but", "if", "or", "because", "as",
+    "until", "while", "of", "at", "by", "for", "with", "about", "against", "between", "into", "through",
+    "during", "before", "after", "above", "below", "to", "from", "up", "down", "in", "out", "on", "off",
+    "over", "under", "again", "further", "then", "once", "here", "there", "when", "where", "why", "how",
+    "all", "any", "both", "each", "few", "more", "most", "other", "some", "such", "no", "nor", "not",
+    "only", "own", "same", "so", "than", "too", "very", "s", "t", "can", "will", "just", "don", "should",
+    "now", "i'll", "you'll", "he'll", "she'll", "we'll", "they'll", "i'd", "you'd", "he'd", "she'd",
+    "we'd", "they'd", "i'm", "you're", "he's", "she's", "it's", "we're", "they're", "i've", "we've",
+    "you've", "they've", "isn't", "aren't", "wasn't", "weren't", "haven't", "hasn't", "hadn't", "don't",
+    "doesn't", "didn't", "won't", "wouldn't", "shan't", "shouldn't", "mustn't", "can't", "couldn't",
+    "cannot", "could", "here's", "how's", "let's", "ought", "that's", "there's", "what's", "when's",
+    "where's", "who's", "why's", "would",
+)
+
 
-    return list(StopWordsRemover.loadDefaultStopWords("english"))
+def english_stop_words() -> list[str]:
+    """The English stop-word list removed from overview terms."""
+    return list(ENGLISH_STOP_WORDS)
 
 
 def distinct_items(combined: DataFrame, catalog: DataFrame | None = None) -> DataFrame:

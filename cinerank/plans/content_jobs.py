@@ -120,6 +120,85 @@ def overview_tfidf(spark: SparkSession, folder: str, max_features: int = 30) ->
     return fe.overview_tfidf(_items(spark, folder), max_features)[0]
 
 
+_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in fe.ENGLISH_STOP_WORDS)
+
+# Items, both TF-IDF tables, scaled votes and year categories.
+_FEATURE_CTES = (
+    PREPARED_CTES
+    + ",\n"
+    + _ITEMS
+    + f""",
+n_items AS (SELECT count(*) AS n FROM items),
+g_tok AS (SELECT movie_id, term FROM (SELECT movie_id, unnest(string_split(lower(genres), '|')) AS term
+          FROM items WHERE genres IS NOT NULL) WHERE term <> ''),
+g_tf AS (SELECT movie_id, term, count(*) AS tf FROM g_tok GROUP BY 1, 2),
+g_df AS (SELECT term, count(*) AS df FROM g_tf GROUP BY term),
+g_w AS (SELECT movie_id, term, tf * (ln((1 + (SELECT n FROM n_items)) / (1 + df)) + 1) AS w
+        FROM g_tf JOIN g_df USING (term)),
+genre_w AS (SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS weight FROM g_w),
+o_tok AS (SELECT movie_id, term FROM (
+            SELECT movie_id, unnest(regexp_extract_all(lower(overview), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM items)
+          WHERE term NOT IN ({_STOP_LIST})),
+o_vocab AS (SELECT term FROM o_tok GROUP BY term ORDER BY count(*) DESC, term ASC LIMIT 30),
+o_tf AS (SELECT movie_id, term, count(*) AS tf FROM o_tok WHERE term IN (SELECT term FROM o_vocab) GROUP BY 1, 2),
+o_df AS (SELECT term, count(*) AS df FROM o_tf GROUP BY term),
+o_w AS (SELECT movie_id, term, tf * (ln((1 + (SELECT n FROM n_items)) / (1 + df)) + 1) AS w
+        FROM o_tf JOIN o_df USING (term)),
+overview_w AS (SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS weight FROM o_w),
+vr AS (SELECT min(vote_average) AS a0, max(vote_average) AS a1, min(ln(1 + vote_count)) AS c0,
+              max(ln(1 + vote_count)) AS c1 FROM items),
+unit AS (
+  SELECT i.movie_id, i.title, i.release_year_bins AS bin,
+         CASE WHEN vr.a1 = vr.a0 OR i.vote_average IS NULL THEN 0.0
+              WHEN (i.vote_average - vr.a0) / (vr.a1 - vr.a0) > 0 THEN 1.0 ELSE 0.0 END AS va,
+         CASE WHEN vr.c1 = vr.c0 OR i.vote_count IS NULL THEN 0.0
+              WHEN (ln(1 + i.vote_count) - vr.c0) / (vr.c1 - vr.c0) > 0 THEN 1.0 ELSE 0.0 END AS vc
+  FROM items i, vr
+)"""
+)
+
+
+def _pair_cosines(sources: str) -> str:
+    """Block cosines of every (source, item) pair, sources from the CTE named ``sources``."""
+    return f""",
+g_cos AS (SELECT a.movie_id AS src_id, b.movie_id AS dst_id, sum(a.weight * b.weight) AS c
+          FROM genre_w a JOIN genre_w b USING (term) WHERE a.movie_id IN (SELECT src_id FROM {sources}) GROUP BY 1, 2),
+o_cos AS (SELECT a.movie_id AS src_id, b.movie_id AS dst_id, sum(a.weight * b.weight) AS c
+          FROM overview_w a JOIN overview_w b USING (term) WHERE a.movie_id IN (SELECT src_id FROM {sources}) GROUP BY 1, 2),
+cosines AS (
+  SELECT s.movie_id AS src_id, d.movie_id AS dst_id, d.title,
+         coalesce(g.c, 0.0) AS genre, coalesce(o.c, 0.0) AS overview, s.va * d.va AS vote_avg, s.vc * d.vc AS vote_count,
+         CASE WHEN s.bin IS NOT DISTINCT FROM d.bin THEN 1.0 ELSE 0.0 END AS year
+  FROM unit s JOIN unit d ON s.movie_id IN (SELECT src_id FROM {sources})
+  LEFT JOIN g_cos g ON g.src_id = s.movie_id AND g.dst_id = d.movie_id
+  LEFT JOIN o_cos o ON o.src_id = s.movie_id AND o.dst_id = d.movie_id
+)"""
+
+
+def _weighted(w: dict[str, float]) -> str:
+    return " + ".join(f"{float(w[b])} * {b}" for b in fe.BLOCKS)
+
+
+_TITLE_SOURCES = """,
+lookups AS (SELECT q.query_id, u.movie_id AS src_id FROM title_queries q JOIN unit u ON q.title = u.title),
+lookup_sources AS (SELECT DISTINCT src_id FROM lookups)"""
+
+
+def _similar_sql(w: dict[str, float], top_n: int) -> str:
+    return with_ctes(
+        _FEATURE_CTES + _TITLE_SOURCES + _pair_cosines("lookup_sources"),
+        f"""SELECT query_id, src_id, rank::INTEGER AS rank, movie_id, title, score FROM (
+              SELECT l.query_id, c.src_id, c.dst_id AS movie_id, c.title, {_weighted(w)} AS score,
+                     row_number() OVER (PARTITION BY l.query_id
+                                        ORDER BY round({_weighted(w)}, 9) DESC, c.dst_id ASC) AS rank
+              FROM lookups l JOIN cosines c ON c.src_id = l.src_id WHERE c.dst_id <> c.src_id)
+            WHERE rank <= {top_n}""",
+    )
+
+
+OVERVIEW_TFIDF_SQL = with_ctes(_FEATURE_CTES, "SELECT movie_id, term, weight FROM overview_w")
+
+
 def scale_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Vote average and log vote count, min-max scaled to [0, 1]."""
     return fe.scale_votes(_items(spark, folder))
@@ -172,6 +251,48 @@ def block_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return ct.block_similarity(model, _queries(spark, folder, model))
 
 
+BLOCK_SIMILARITY_SQL = with_ctes(
+    _FEATURE_CTES + _TITLE_SOURCES + _pair_cosines("lookup_sources"),
+    """SELECT l.query_id, c.src_id, c.dst_id, c.genre, c.overview, c.vote_avg, c.vote_count, c.year
+       FROM lookups l JOIN cosines c ON c.src_id = l.src_id""",
+)
+
+WEIGHTED_SIMILARITY_SQL = with_ctes(
+    _FEATURE_CTES + _TITLE_SOURCES + _pair_cosines("lookup_sources"),
+    f"""SELECT l.query_id, c.src_id, c.dst_id, {_weighted(ct.DEFAULT_WEIGHTS)} AS score
+       FROM lookups l JOIN cosines c ON c.src_id = l.src_id""",
+)
+
+SIMILAR_ITEMS_SQL = _similar_sql(ct.DEFAULT_WEIGHTS, 10)
+REWEIGHT_SIMILAR_ITEMS_SQL = _similar_sql(ct.merge_weights(ct.DEFAULT_WEIGHTS, REWEIGHT_UPDATE), 10)
+
+SIMILAR_ITEMS_ALL_SQL = with_ctes(
+    _FEATURE_CTES + ",\nall_sources AS (SELECT movie_id AS src_id FROM unit)" + _pair_cosines("all_sources"),
+    f"""SELECT src_id, rank::INTEGER AS rank, movie_id, score FROM (
+          SELECT src_id, dst_id AS movie_id, {_weighted(ct.DEFAULT_WEIGHTS)} AS score,
+                 row_number() OVER (PARTITION BY src_id ORDER BY round({_weighted(ct.DEFAULT_WEIGHTS)}, 9) DESC, dst_id ASC) AS rank
+          FROM cosines WHERE dst_id <> src_id)
+        WHERE rank <= 10""",
+)
+
+CONTENT_RECOMMEND_SQL = with_ctes(
+    _FEATURE_CTES
+    + """,
+asking AS (SELECT DISTINCT customer_id FROM user_queries WHERE customer_id IN (SELECT customer_id FROM combined)),
+hist AS (SELECT DISTINCT customer_id, movie_id FROM combined WHERE customer_id IN (SELECT customer_id FROM asking)),
+hist_sources AS (SELECT DISTINCT movie_id AS src_id FROM hist)"""
+    + _pair_cosines("hist_sources"),
+    f"""SELECT customer_id, rank::INTEGER AS rank, movie_id, title, score FROM (
+          SELECT customer_id, movie_id, title, score,
+                 row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, movie_id ASC) AS rank
+          FROM (SELECT h.customer_id, c.dst_id AS movie_id, c.title, avg({_weighted(ct.DEFAULT_WEIGHTS)}) AS score
+                FROM hist h JOIN cosines c ON c.src_id = h.movie_id
+                WHERE NOT EXISTS (SELECT 1 FROM hist x WHERE x.customer_id = h.customer_id AND x.movie_id = c.dst_id)
+                GROUP BY h.customer_id, c.dst_id, c.title))
+        WHERE rank <= 10""",
+)
+
+
 def weighted_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Default-weighted similarity between each looked-up movie and every item."""
     model = content_model(spark, folder)

@@ -8,7 +8,21 @@ from cinerank.plans import content_jobs
 
 from .conftest import assert_same_rows, data_folder
 
-NAMES = ["distinct_items", "user_history", "sample_users", "genre_tfidf", "scale_votes", "one_hot_year_bins"]
+NAMES = [
+    "distinct_items",
+    "user_history",
+    "sample_users",
+    "genre_tfidf",
+    "scale_votes",
+    "one_hot_year_bins",
+    "overview_tfidf",
+    "block_similarity",
+    "weighted_similarity",
+    "similar_items",
+    "reweight_similar_items",
+    "similar_items_all",
+    "content_recommend",
+]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
