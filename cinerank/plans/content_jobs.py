@@ -158,20 +158,23 @@ unit AS (
 )
 
 
-def _pair_cosines(sources: str) -> str:
-    """Block cosines of every (source, item) pair, sources from the CTE named ``sources``."""
+def _pair_cosines(sources: str, prefix: str = "") -> str:
+    """Block cosines of every (source, item) pair, sources from the CTE named ``sources``.
+
+    The result is the CTE ``<prefix>cosines``.
+    """
     return f""",
-g_cos AS (SELECT a.movie_id AS src_id, b.movie_id AS dst_id, sum(a.weight * b.weight) AS c
+{prefix}g_cos AS (SELECT a.movie_id AS src_id, b.movie_id AS dst_id, sum(a.weight * b.weight) AS c
           FROM genre_w a JOIN genre_w b USING (term) WHERE a.movie_id IN (SELECT src_id FROM {sources}) GROUP BY 1, 2),
-o_cos AS (SELECT a.movie_id AS src_id, b.movie_id AS dst_id, sum(a.weight * b.weight) AS c
+{prefix}o_cos AS (SELECT a.movie_id AS src_id, b.movie_id AS dst_id, sum(a.weight * b.weight) AS c
           FROM overview_w a JOIN overview_w b USING (term) WHERE a.movie_id IN (SELECT src_id FROM {sources}) GROUP BY 1, 2),
-cosines AS (
+{prefix}cosines AS (
   SELECT s.movie_id AS src_id, d.movie_id AS dst_id, d.title,
          coalesce(g.c, 0.0) AS genre, coalesce(o.c, 0.0) AS overview, s.va * d.va AS vote_avg, s.vc * d.vc AS vote_count,
          CASE WHEN s.bin IS NOT DISTINCT FROM d.bin THEN 1.0 ELSE 0.0 END AS year
   FROM unit s JOIN unit d ON s.movie_id IN (SELECT src_id FROM {sources})
-  LEFT JOIN g_cos g ON g.src_id = s.movie_id AND g.dst_id = d.movie_id
-  LEFT JOIN o_cos o ON o.src_id = s.movie_id AND o.dst_id = d.movie_id
+  LEFT JOIN {prefix}g_cos g ON g.src_id = s.movie_id AND g.dst_id = d.movie_id
+  LEFT JOIN {prefix}o_cos o ON o.src_id = s.movie_id AND o.dst_id = d.movie_id
 )"""
 
 
@@ -361,3 +364,94 @@ def tuned_similar_items(spark: SparkSession, folder: str, top_n: int = 5, load_s
 def approx_similar_items(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     """Approximate ten nearest items of every item from a few probed clusters each."""
     return approximate.approx_similar_items(content_model(spark, folder), top_n)
+
+
+_SAMPLE = """,
+sampled AS (SELECT customer_id FROM (SELECT DISTINCT customer_id FROM combined)
+            ORDER BY ('0x' || substr(md5('42:' || customer_id), 1, 8))::BIGINT, customer_id LIMIT 50),
+s_hist AS (SELECT DISTINCT customer_id, movie_id FROM combined WHERE customer_id IN (SELECT customer_id FROM sampled)),
+s_sources AS (SELECT DISTINCT movie_id AS src_id FROM s_hist)"""
+
+_AGREEMENT = (
+    _SAMPLE
+    + _pair_cosines("s_sources")
+    + """,
+per_block AS (
+  SELECT h.customer_id, c.dst_id, b.feature,
+         avg(CASE b.feature WHEN 'genre_only' THEN c.genre WHEN 'overview_only' THEN c.overview
+                            WHEN 'vote_avg_only' THEN c.vote_avg WHEN 'vote_count_only' THEN c.vote_count
+                            ELSE c.year END) AS score
+  FROM s_hist h JOIN cosines c ON c.src_id = h.movie_id
+  CROSS JOIN (VALUES ('genre_only'), ('overview_only'), ('vote_avg_only'), ('vote_count_only'), ('year_only')) b(feature)
+  WHERE NOT EXISTS (SELECT 1 FROM s_hist x WHERE x.customer_id = h.customer_id AND x.movie_id = c.dst_id)
+  GROUP BY h.customer_id, c.dst_id, b.feature
+),
+top5 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, feature
+                                              ORDER BY round(score, 9) DESC, dst_id ASC) AS rk FROM per_block)
+  WHERE rk <= 5
+),
+agreement AS (
+  SELECT f.feature, coalesce(a.agreement, 0.0) AS agreement
+  FROM (VALUES ('genre_only'), ('overview_only'), ('vote_avg_only'), ('vote_count_only'), ('year_only')) f(feature)
+  LEFT JOIN (SELECT feature, avg(s) AS agreement
+             FROM (SELECT customer_id, feature, avg(score) AS s FROM top5 GROUP BY 1, 2) GROUP BY feature) a
+  USING (feature)
+),
+tuned AS (
+  SELECT CASE WHEN t = 0 THEN 0.3 ELSE g / t END AS genre, CASE WHEN t = 0 THEN 0.3 ELSE o / t END AS overview,
+         CASE WHEN t = 0 THEN 0.2 ELSE va / t END AS vote_avg, CASE WHEN t = 0 THEN 0.1 ELSE vc / t END AS vote_count,
+         CASE WHEN t = 0 THEN 0.1 ELSE y / t END AS year
+  FROM (SELECT sum(agreement) FILTER (WHERE feature = 'genre_only') AS g,
+               sum(agreement) FILTER (WHERE feature = 'overview_only') AS o,
+               sum(agreement) FILTER (WHERE feature = 'vote_avg_only') AS va,
+               sum(agreement) FILTER (WHERE feature = 'vote_count_only') AS vc,
+               sum(agreement) FILTER (WHERE feature = 'year_only') AS y,
+               sum(agreement) AS t FROM agreement)
+)"""
+)
+
+FEATURE_AGREEMENT_SQL = with_ctes(_FEATURE_CTES + _AGREEMENT, "SELECT feature, agreement FROM agreement")
+
+WEIGHTS_FROM_AGREEMENT_SQL = with_ctes(
+    _FEATURE_CTES + _AGREEMENT,
+    """SELECT 'genre' AS feature, genre AS weight FROM tuned UNION ALL SELECT 'overview', overview FROM tuned
+       UNION ALL SELECT 'vote_avg', vote_avg FROM tuned UNION ALL SELECT 'vote_count', vote_count FROM tuned
+       UNION ALL SELECT 'year', year FROM tuned""",
+)
+
+_TUNED_SCORE = "w.genre * c.genre + w.overview * c.overview + w.vote_avg * c.vote_avg + w.vote_count * c.vote_count + w.year * c.year"
+
+TUNED_SIMILAR_ITEMS_SQL = with_ctes(
+    _FEATURE_CTES + _AGREEMENT + _TITLE_SOURCES + _pair_cosines("lookup_sources", prefix="l_"),
+    f"""SELECT query_id, src_id, rank::INTEGER AS rank, movie_id, title, score FROM (
+          SELECT l.query_id, c.src_id, c.dst_id AS movie_id, c.title, {_TUNED_SCORE} AS score,
+                 row_number() OVER (PARTITION BY l.query_id ORDER BY round({_TUNED_SCORE}, 9) DESC, c.dst_id ASC) AS rank
+          FROM lookups l JOIN l_cosines c ON c.src_id = l.src_id, tuned w WHERE c.dst_id <> c.src_id)
+        WHERE rank <= 5""",
+)
+
+CONTENT_MODEL_BUILD_SQL = with_ctes(
+    _FEATURE_CTES
+    + """,
+g_vocab AS (SELECT DISTINCT term FROM genre_w),
+o_vocab_sorted AS (SELECT term FROM o_vocab),
+cats AS (SELECT DISTINCT release_year_bins AS bin FROM items),
+g_arr AS (SELECT i.movie_id, list(coalesce(w.weight, 0.0) ORDER BY v.term) AS genre
+          FROM items i CROSS JOIN g_vocab v LEFT JOIN genre_w w ON w.movie_id = i.movie_id AND w.term = v.term
+          GROUP BY i.movie_id),
+o_arr AS (SELECT i.movie_id, list(coalesce(w.weight, 0.0) ORDER BY v.term) AS overview
+          FROM items i CROSS JOIN o_vocab_sorted v LEFT JOIN overview_w w ON w.movie_id = i.movie_id AND w.term = v.term
+          GROUP BY i.movie_id),
+y_arr AS (SELECT i.movie_id,
+                 list(CASE WHEN c.bin IS NOT DISTINCT FROM i.release_year_bins THEN 1.0 ELSE 0.0 END
+                      ORDER BY c.bin ASC NULLS LAST) AS year
+          FROM items i CROSS JOIN cats c GROUP BY i.movie_id)""",
+    """SELECT i.movie_id, i.title, coalesce(g.genre, []::DOUBLE[]) AS genre, coalesce(o.overview, []::DOUBLE[]) AS overview,
+              [CASE WHEN vr.a1 = vr.a0 OR i.vote_average IS NULL THEN 0.0 ELSE (i.vote_average - vr.a0) / (vr.a1 - vr.a0) END] AS vote_avg,
+              [CASE WHEN vr.c1 = vr.c0 OR i.vote_count IS NULL THEN 0.0
+                    ELSE (ln(1 + i.vote_count) - vr.c0) / (vr.c1 - vr.c0) END] AS vote_count,
+              y.year
+       FROM items i CROSS JOIN vr LEFT JOIN g_arr g USING (movie_id) LEFT JOIN o_arr o USING (movie_id)
+       LEFT JOIN y_arr y USING (movie_id)""",
+)

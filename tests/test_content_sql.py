@@ -22,6 +22,10 @@ NAMES = [
     "reweight_similar_items",
     "similar_items_all",
     "content_recommend",
+    "content_model_build",
+    "feature_agreement",
+    "weights_from_agreement",
+    "tuned_similar_items",
 ]
 
 
