@@ -18,16 +18,37 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .content import ContentModel
 from .similarity import DEFAULT_BLOCK_ROWS, grouped_top_k, top_k_neighbours
 
 MAX_CLUSTERS = 1024
 
+_RANKED_SCHEMA = "movie_id BIGINT, vec ARRAY<DOUBLE>, near ARRAY<INT>"
+
+
+def _nearest_clusters(centers: np.ndarray, probes: int):
+    """Per item, the ``probes`` nearest cluster ids by Euclidean distance, nearest first."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pd.DataFrame({"movie_id": [], "vec": [], "near": []})
+                continue
+            x = np.stack(pdf["x"].to_numpy())
+            d = (x * x).sum(1)[:, None] - 2 * x @ centers.T + (centers * centers).sum(1)[None, :]
+            order = np.argsort(d, axis=1, kind="stable")[:, :probes]
+            yield pd.DataFrame({"movie_id": pdf["movie_id"], "vec": pdf["vec"], "near": list(order.astype(np.int32))})
+
+    return run
+
 
 def approx_similar_items(
     model: ContentModel,
@@ -50,22 +71,16 @@ def approx_similar_items(
     km = KMeans(k=k, seed=seed, featuresCol="xv", predictionCol="home", maxIter=20).fit(
         vecs.select("movie_id", array_to_vector("x").alias("xv"))
     )
-    centers = [list(map(float, c)) for c in km.clusterCenters()]
-    cent = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])
-    dists = F.transform(
-        cent,
-        lambda c, i: F.struct(
-            F.aggregate(F.zip_with("x", c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v).alias("d"),
-            i.alias("c"),
-        ),
-    )
-    ranked = vecs.select("movie_id", "vec", F.array_sort(dists).alias("near"))
-    sizes = ranked.groupBy(F.col("near")[0]["c"].alias("home")).count().collect()
+    centers = np.array([list(map(float, c)) for c in km.clusterCenters()])
+    # Read three times below (cluster sizes, stored side, probing side): computed once.
+    checkpoint_root(vecs.sparkSession)
+    ranked = vecs.mapInPandas(_nearest_clusters(centers, probes), _RANKED_SCHEMA).checkpoint()
+    sizes = ranked.groupBy(F.col("near")[0].alias("home")).count().collect()
     subs = max(1, math.ceil(max(r["count"] for r in sizes) / block_rows))
     dst = ranked.select(
         F.col("movie_id").alias("dst_id"),
         "vec",
-        F.col("near")[0]["c"].alias("cluster"),
+        F.col("near")[0].alias("cluster"),
         F.pmod(F.xxhash64("movie_id"), F.lit(subs)).cast("int").alias("sub"),
     )
     src = (
@@ -73,9 +88,8 @@ def approx_similar_items(
             F.col("movie_id").alias("src_id"),
             F.col("movie_id").alias("self_id"),
             F.zip_with("vec", F.array(*[F.lit(w) for w in model.position_weights(weights)]), lambda a, b: a * b).alias("vec"),
-            F.explode(F.slice("near", 1, probes)).alias("p"),
+            F.explode("near").alias("cluster"),
         )
-        .select("src_id", "self_id", "vec", F.col("p.c").alias("cluster"))
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.lit(subs - 1))))
     )
     found = grouped_top_k(src, dst, top_n, ["src_id"], ["cluster", "sub"], self_col="self_id").cache()
