@@ -43,7 +43,7 @@ def content_model(spark: SparkSession, folder: str, refresh: bool = False) -> ct
     key = (spark.sparkContext.applicationId, path)
     if refresh or not sinks.table_exists(spark, path + "/meta"):
         _LOADED.pop(key, None)
-        save_content_model(spark, ct.build_content_model(_items(spark, folder)), path)
+        save_content_model(spark, ct.build_content_model(_items(spark, folder)), path, overwrite=True)
     if key not in _LOADED:
         _LOADED[key] = load_content_model(spark, path)
     return _LOADED[key]
@@ -318,7 +318,7 @@ def similar_items_all(spark: SparkSession, folder: str, top_n: int = 10) -> Data
     """The ten nearest items of every item; the neighbour table is written and read back."""
     model = content_model(spark, folder)
     path = work_path(spark, folder, "neighbours")
-    sinks.write_table(ct.similar_items_all(model, top_n), path)
+    sinks.write_table(ct.similar_items_all(model, top_n), path, mode="overwrite")
     return sinks.read_written(spark, path)
 
 
@@ -355,7 +355,7 @@ def tuned_similar_items(spark: SparkSession, folder: str, top_n: int = 5, load_s
     if not (load_saved and sinks.table_exists(spark, path + "/meta")):
         model = content_model(spark, folder)
         w = ct.weights_from_agreement(_agreement(spark, folder, model, 50, 5), model.weights)
-        save_content_model(spark, model.with_weights(w), path)
+        save_content_model(spark, model.with_weights(w), path, overwrite=True)
     tuned = load_content_model(spark, path)
     return ct.similar_items(tuned, _queries(spark, folder, tuned), top_n)
 

@@ -69,7 +69,7 @@ CALENDAR_FEATURES_SQL = with_ctes(RATING_BLOCKS_CTES, "SELECT * FROM rating_feat
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rating lines that yield no rating, with a reason; written to a quarantine table."""
     path = work_path(spark, folder, "quarantine", "rating_lines")
-    sinks.write_table(rejects_of(inputs.rating_lines(spark, folder)), path)
+    sinks.write_table(rejects_of(inputs.rating_lines(spark, folder)), path, mode="overwrite")
     return sinks.read_written(spark, path)
 
 
@@ -168,7 +168,7 @@ def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Why each title line with a movie id is missing from the catalog; written beside it."""
     out = cat.catalog_rejects(inputs.titles(spark, folder), inputs.details(spark, folder))
     path = work_path(spark, folder, "catalog_rejects")
-    sinks.write_table(out, path)
+    sinks.write_table(out, path, mode="overwrite")
     return sinks.read_written(spark, path)
 
 
@@ -218,7 +218,7 @@ CATALOG_NULL_COUNTS_SQL = with_ctes(
 def catalog_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog staged as a headed, quoted CSV folder and read back as text."""
     path = work_path(spark, folder, "staging", "catalog_csv")
-    sinks.write_catalog_csv(inputs.catalog(spark, folder), path)
+    sinks.write_catalog_csv(inputs.catalog(spark, folder), path, mode="overwrite")
     back = sinks.read_catalog_csv(spark, path)
     return back.select(
         "movie_id", "title", "genres", "overview", "popularity", "vote_average", "vote_count", "release_year_bins"
@@ -242,7 +242,9 @@ def prepare_dataset(spark: SparkSession, folder: str, refresh: bool = False) ->
     genres are null.
     """
     st = inputs.stages(spark, folder)
-    sinks.write_table(cat.catalog_null_counts(st), work_path(spark, folder, "reports", "catalog_null_counts"))
+    sinks.write_table(
+        cat.catalog_null_counts(st), work_path(spark, folder, "reports", "catalog_null_counts"), mode="overwrite"
+    )
     inputs.catalog(spark, folder, refresh, built=st)
     catalog_csv_roundtrip(spark, folder)
     inputs.ratings(spark, folder, refresh, refresh_inputs=False)
@@ -250,6 +252,7 @@ def prepare_dataset(spark: SparkSession, folder: str, refresh: bool = False) ->
     sinks.write_table(
         combined.where(F.col("genres").isNull()).groupBy("movie_id", "title").agg(F.count(F.lit(1)).alias("n_ratings")),
         work_path(spark, folder, "reports", "null_genre_audit"),
+        mode="overwrite",
     )
     return combined
 
@@ -266,10 +269,10 @@ def impute_genres(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalog = inputs.catalog(spark, folder)
     out_path = work_path(spark, folder, "imputation", "genres")
-    sinks.write_table(imputation.impute_genres(catalog), out_path)
+    sinks.write_table(imputation.impute_genres(catalog), out_path, mode="overwrite")
     imputed = sinks.read_written(spark, out_path)
     patched = cat.drop_blocked_genres(imputation.patch_genres(catalog, imputed))
-    sinks.write_table(patched, work_path(spark, folder, "imputation", "catalog"))
+    sinks.write_table(patched, work_path(spark, folder, "imputation", "catalog"), mode="overwrite")
     return imputed
 
 

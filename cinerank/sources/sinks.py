@@ -28,8 +28,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; works with any Hadoop-compatible URI."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet; works with any Hadoop-compatible URI.
+
+    By default an existing path is an error; pass ``mode="overwrite"`` to
+    replace a table the caller owns.
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -45,24 +49,26 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
 
     Reading the written table back cuts the lineage, so later jobs start from
     Parquet with real statistics instead of recomputing the build. Pass
-    ``refresh=True`` to rebuild after the inputs change. Jobs of one
+    ``refresh=True`` to rebuild after the inputs change; the path should be
+    one the caller owns, since a rebuild replaces it. Jobs of one
     application that ask for the same table at once build it once.
     """
     with _lock_for(path):
         if refresh or not _exists(spark, path):
-            write_table(build(), path)
+            write_table(build(), path, mode="overwrite")
     return spark.read.parquet(path)
 
 
-def write_catalog_csv(df: DataFrame, path: str) -> None:
+def write_catalog_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Stage a table as CSV with a header line and quoting.
 
     Values are written verbatim: leading and trailing spaces kept, quotes
     doubled, line breaks kept inside quotes. Nulls are written as empty
     unquoted fields and empty strings as ``""``, so both survive a read.
+    An existing path is an error unless ``mode="overwrite"``.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
