@@ -8,6 +8,8 @@ re-running the encoders.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approximate
@@ -32,6 +34,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _LOADED: dict[tuple[str, str], ct.ContentModel] = {}
+_MODEL_LOCK = threading.Lock()
 
 
 def content_model(spark: SparkSession, folder: str, refresh: bool = False) -> ct.ContentModel:
@@ -41,12 +44,13 @@ def content_model(spark: SparkSession, folder: str, refresh: bool = False) -> ct
     """
     path = work_path(spark, folder, "content_model")
     key = (spark.sparkContext.applicationId, path)
-    if refresh or not sinks.table_exists(spark, path + "/meta"):
-        _LOADED.pop(key, None)
-        save_content_model(spark, ct.build_content_model(_items(spark, folder)), path, overwrite=True)
-    if key not in _LOADED:
-        _LOADED[key] = load_content_model(spark, path)
-    return _LOADED[key]
+    with _MODEL_LOCK:
+        if refresh or not sinks.table_exists(spark, path + "/meta"):
+            _LOADED.pop(key, None)
+            save_content_model(spark, ct.build_content_model(_items(spark, folder)), path, overwrite=True)
+        if key not in _LOADED:
+            _LOADED[key] = load_content_model(spark, path)
+        return _LOADED[key]
 
 
 def _queries(spark: SparkSession, folder: str, model: ct.ContentModel) -> DataFrame:
