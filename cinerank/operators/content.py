@@ -131,8 +131,7 @@ def build_content_model(items: DataFrame, max_features: int = 30, stop_words: li
     o_idf = {r["term"]: r["idf"] for r in o_full.select("term", "idf").distinct().collect()}
     o_vocab = sorted(o_top)
 
-    ranges = fe.fit_vote_ranges(items)
-    cats = fe.fit_categories(items)
+    ranges, cats = fe.fit_votes_and_categories(items)
     scaled = fe.scale_votes(items, ranges)
     onehot = fe.one_hot_year_bins(items, cats)
     year_arr = F.transform(

@@ -156,6 +156,29 @@ def fit_vote_ranges(items: DataFrame) -> tuple[Range, Range]:
     return Range(r["a0"], r["a1"]), Range(r["c0"], r["c1"])
 
 
+def fit_votes_and_categories(items: DataFrame, col: str = "release_year_bins") -> tuple[tuple[Range, Range], list[str | None]]:
+    """Vote ranges and year categories from one aggregate pass.
+
+    The distinct categories are gathered with ``collect_set``, which holds one
+    entry per distinct bin label (a handful), plus a flag for null.
+    """
+    r = items.agg(
+        F.min("vote_average").alias("a0"),
+        F.max("vote_average").alias("a1"),
+        F.min(F.log1p("vote_count")).alias("c0"),
+        F.max(F.log1p("vote_count")).alias("c1"),
+        F.collect_set(col).alias("cats"),
+        F.max(F.col(col).isNull().cast("int")).alias("has_null"),
+    ).first()
+    vals = list(r["cats"] or [])
+    if len(vals) > MAX_VOCABULARY:
+        raise ValueError(f"{len(vals)} categories in {col}; too many to one-hot encode")
+    cats: list[str | None] = sorted(vals)
+    if r["has_null"]:
+        cats.append(None)
+    return (Range(r["a0"], r["a1"]), Range(r["c0"], r["c1"])), cats
+
+
 def scale_votes(items: DataFrame, ranges: tuple[Range, Range] | None = None) -> DataFrame:
     """``movie_id, vote_avg_scaled, vote_count_scaled`` in [0, 1]."""
     avg_r, cnt_r = ranges or fit_vote_ranges(items)

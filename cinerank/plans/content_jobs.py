@@ -9,6 +9,7 @@ re-running the encoders.
 from __future__ import annotations
 
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,8 +47,10 @@ def content_model(spark: SparkSession, folder: str, refresh: bool = False) -> ct
     key = (spark.sparkContext.applicationId, path)
     with _MODEL_LOCK:
         if refresh or not sinks.table_exists(spark, path + "/meta"):
-            _LOADED.pop(key, None)
-            save_content_model(spark, ct.build_content_model(_items(spark, folder)), path, overwrite=True)
+            built = ct.build_content_model(_items(spark, folder))
+            save_content_model(spark, built, path, overwrite=True)
+            # The fitted state is already in memory; only the item table is read back.
+            _LOADED[key] = replace(built, items=spark.read.parquet(path + "/items"))
         if key not in _LOADED:
             _LOADED[key] = load_content_model(spark, path)
         return _LOADED[key]

@@ -134,3 +134,23 @@ def test_feature_agreement_and_weights(spark, model, prepared):
         "vote_count": 0.255807,
         "year": 0.085269,
     }
+
+
+def test_saved_model_reloads_identically(spark, model):
+    import os
+    import tempfile
+
+    from cinerank.sources.model_store import load_content_model, save_content_model
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "model")
+    save_content_model(spark, model, path)
+    again = load_content_model(spark, path)
+    assert again.genre_vocab == model.genre_vocab and again.overview_vocab == model.overview_vocab
+    assert again.year_categories == model.year_categories and again.weights == model.weights
+    a = sorted(tuple(map(str, r)) for r in model.items.collect())
+    b = sorted(tuple(map(str, r)) for r in again.items.collect())
+    assert a == b
+    q = spark.createDataFrame([(1, 5), (2, 1)], "query_id BIGINT, src_id BIGINT")
+    ra = sorted(tuple(r) for r in ct.similar_items(model, q, 3).collect())
+    rb = sorted(tuple(r) for r in ct.similar_items(again, q, 3).collect())
+    assert ra == rb
