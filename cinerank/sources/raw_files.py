@@ -25,12 +25,22 @@ def number_lines(scan: DataFrame, value: str = "value") -> DataFrame:
     ``scan`` must come straight from a file source so that ``_metadata`` and
     the per-split read order are available.
     """
-    tagged = scan.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col(value).alias("line"),
+    return number_tagged_lines(
+        scan.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col(value).alias("line"),
+        )
     )
+
+
+def number_tagged_lines(tagged: DataFrame) -> DataFrame:
+    """Number lines that carry ``file_name``, ``split`` (the split's start) and ``line``.
+
+    Rows must still be in read order within each partition (no shuffle since
+    the scan), which is what the increasing id relies on.
+    """
+    tagged = tagged.withColumn("line_id", F.monotonically_increasing_id())
     in_split = tagged.withColumn(
         "pos", F.row_number().over(Window.partitionBy("file_name", "split").orderBy("line_id"))
     )

@@ -1,8 +1,8 @@
 """Incremental ingestion of rating files and running aggregates over them.
 
-Rating files land whole in a folder (one Parquet file of raw lines per rating
-file, same columns as the ``rating_lines`` table). Two kinds of streaming
-query run over them:
+Rating files land whole in a folder: either one Parquet file of raw lines per
+rating file (the ``rating_lines`` columns), or the raw text files themselves.
+Two kinds of streaming query run over them:
 
 * **Ingestion** reads the landing folder with the file source and, for each
   micro-batch, parses the batch's files with the batch parser (block headers
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.labels import split_labels
 from ..plans.inputs import parse_ratings
+from ..sources.raw_files import number_tagged_lines
 
 RATING_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
 RATINGS_SCHEMA = (
@@ -61,6 +62,38 @@ def ingest_ratings(
     return writer.start()
 
 
+def ingest_rating_text_files(
+    spark: SparkSession,
+    landing: str,
+    catalog: DataFrame,
+    ratings_out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """As ``ingest_ratings`` for raw rating text files landing whole in ``landing``.
+
+    Each micro-batch numbers its files' lines split by split (see
+    ``cinerank.sources.raw_files``) and parses them like the batch job.
+    """
+    ids = catalog.select("movie_id")
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.load(landing).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(parse_ratings(number_tagged_lines(batch), ids), ratings_out, batch_id)
+
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def read_ingested(spark: SparkSession, ratings_out: str) -> DataFrame:
     """The ingested ratings table (all committed batches)."""
     return spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out).drop("batch")

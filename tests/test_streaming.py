@@ -58,3 +58,20 @@ def test_replayed_batch_is_not_ingested_twice(spark):
     rsm.ingest_ratings(spark, landing, catalog, out, ck).awaitTermination()
     assert rsm.read_ingested(spark, out).count() == before == 6
     assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == [f"batch={last}"]
+
+
+def test_ingest_raw_text_files(spark):
+    tl, md, rl = frames(spark)
+    catalog = catalog_stages(read_titles(tl), read_details(md)).final.cache()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ck = (os.path.join(base, x) for x in ("landing", "ratings", "ckpt"))
+    os.makedirs(landing)
+    from .fixture_tables import RATING_FILES
+
+    for name, lines in RATING_FILES.items():
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        rsm.ingest_rating_text_files(spark, landing, catalog, out, ck, max_files_per_trigger=1).awaitTermination()
+    got = rsm.read_ingested(spark, out)
+    want = parse_ratings(rl, catalog)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
