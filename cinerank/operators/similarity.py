@@ -40,6 +40,9 @@ from pyspark.sql import types as T
 from ..session import checkpoint_root
 
 DEFAULT_BLOCK_ROWS = 8192
+# The all-pairs kernel returns every pair of its two blocks in one frame, so
+# its blocks are smaller: at most about a million rows per task.
+ALL_PAIRS_BLOCK_ROWS = 1024
 _CHUNK = 512
 
 
@@ -194,7 +197,11 @@ def _all_pairs_kernel(key_cols: list[str], blocks: list[tuple[str, int, int]]):
 
 
 def all_pair_block_scores(
-    src: DataFrame, dst: DataFrame, key_cols: list[str], blocks: list[tuple[str, int, int]], block_rows: int = DEFAULT_BLOCK_ROWS
+    src: DataFrame,
+    dst: DataFrame,
+    key_cols: list[str],
+    blocks: list[tuple[str, int, int]],
+    block_rows: int = ALL_PAIRS_BLOCK_ROWS,
 ) -> DataFrame:
     """Every (source, destination) pair with one dot product per vector slice.
 
