@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import null_if_missing, parse_decimal, parse_decimal_comma
+from ..functions.text import MISSING_MARKERS, null_if_missing, parse_decimal, parse_decimal_comma
 
 # The ten details columns the catalog keeps, in file order.
 DETAIL_COLUMNS = (
@@ -24,13 +24,16 @@ DETAIL_COLUMNS = (
 NUMBER_COLUMNS = ("vote_average", "vote_count", "popularity", "budget")
 
 
-def read_details(movie_details: DataFrame, columns: tuple[str, ...] = DETAIL_COLUMNS) -> DataFrame:
-    """Keep ``line_no`` and the named columns as text; empty or ``NULL`` becomes null.
+def read_details(
+    movie_details: DataFrame, columns: tuple[str, ...] = DETAIL_COLUMNS, null_values: tuple[str, ...] = MISSING_MARKERS
+) -> DataFrame:
+    """Keep ``line_no`` and the named columns as text; a value in ``null_values`` becomes null.
 
-    Nothing else changes: no trimming, embedded newlines and quotes kept.
+    By default empty and ``NULL`` are missing. Nothing else changes: no
+    trimming, embedded newlines and quotes kept.
     """
     return movie_details.select(
-        "line_no", *[null_if_missing(F.col(c).cast("string")).alias(c) for c in columns]
+        "line_no", *[null_if_missing(F.col(c).cast("string"), null_values).alias(c) for c in columns]
     )
 
 

@@ -10,16 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import null_if_missing, parse_whole_number, strip
+from ..functions.text import MISSING_MARKERS, null_if_missing, parse_whole_number, strip
 
 
-def read_titles(title_lines: DataFrame, raw_col: str = "raw", line_col: str = "line_no") -> DataFrame:
+def read_titles(
+    title_lines: DataFrame,
+    raw_col: str = "raw",
+    line_col: str = "line_no",
+    null_values: tuple[str, ...] = MISSING_MARKERS,
+) -> DataFrame:
     """Parse title lines into ``line_no, movie_id, release_year, title``.
 
     Each line is decoded as latin-1 and stripped; blank lines give no row.
-    Missing fields, empty fields and ``NULL`` are null. Ids and years accept
-    whole decimals such as ``1994.0``; anything else unparseable is null.
-    Repeated titles all stay.
+    Missing fields and fields in ``null_values`` (by default empty and
+    ``NULL``) are null. Ids and years accept whole decimals such as
+    ``1994.0``; anything else unparseable is null. Repeated titles all stay.
     """
     text = strip(F.decode(F.col(raw_col), "ISO-8859-1"))
     parts = F.split(F.col("_text"), ",", 3)
@@ -28,8 +33,8 @@ def read_titles(title_lines: DataFrame, raw_col: str = "raw", line_col: str = "l
         .where(F.col("_text") != "")
         .select(
             "line_no",
-            parse_whole_number(null_if_missing(F.get(parts, 0)), "bigint").alias("movie_id"),
-            parse_whole_number(null_if_missing(F.get(parts, 1)), "int").alias("release_year"),
-            null_if_missing(F.get(parts, 2)).alias("title"),
+            parse_whole_number(null_if_missing(F.get(parts, 0), null_values), "bigint").alias("movie_id"),
+            parse_whole_number(null_if_missing(F.get(parts, 1), null_values), "int").alias("release_year"),
+            null_if_missing(F.get(parts, 2), null_values).alias("title"),
         )
     )

@@ -32,3 +32,15 @@ def test_union_and_flatten(spark):
     assert rows == [(7, 1, 3, 4.5), (7, 2, 9, 4.0)]
     titled = spark.createDataFrame([(7, 2, None), (7, 1, "B")], "customer_id BIGINT, rank INT, title STRING")
     assert cl.collect_titles(titled).first().recommended_movies == ["B", None]
+
+
+def test_custom_missing_markers(spark):
+    from cinerank.sources.details import read_details
+    from cinerank.sources.titles import read_titles
+
+    md = spark.createDataFrame([(2, "A", "NA")], "line_no BIGINT, title STRING, genres STRING")
+    r = read_details(md, ("title", "genres"), null_values=("", "NULL", "NA")).first()
+    assert r.genres is None and r.title == "A"
+    tl = spark.createDataFrame([(1, bytearray(b"3,NA,X")), (2, bytearray(b"4,NULL,Y"))], "line_no BIGINT, raw BINARY")
+    rows = {r.movie_id: (r.release_year, r.title) for r in read_titles(tl, null_values=("NA",)).collect()}
+    assert rows == {3: (None, "X"), 4: (None, "Y")}
