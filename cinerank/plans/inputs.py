@@ -10,6 +10,8 @@ from Parquet also cuts the lineage.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.calendar import calendar_features
@@ -35,6 +37,7 @@ def rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _STAGES: dict[tuple[str, str], CatalogStages] = {}
+_STAGES_LOCK = threading.Lock()
 
 
 def stages(spark: SparkSession, folder: str) -> CatalogStages:
@@ -44,9 +47,10 @@ def stages(spark: SparkSession, folder: str) -> CatalogStages:
     are computed once per input folder and reused.
     """
     key = (spark.sparkContext.applicationId, work_path(spark, folder))
-    if key not in _STAGES:
-        _STAGES[key] = catalog_stages(titles(spark, folder), details(spark, folder))
-    return _STAGES[key]
+    with _STAGES_LOCK:
+        if key not in _STAGES:
+            _STAGES[key] = catalog_stages(titles(spark, folder), details(spark, folder))
+        return _STAGES[key]
 
 
 def catalog(spark: SparkSession, folder: str, refresh: bool = False, built: CatalogStages | None = None) -> DataFrame:
