@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: cleaning, profiling, features, similarity, ALS, imputation."""

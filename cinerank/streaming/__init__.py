@@ -1,0 +1 @@
+"""Incremental ingestion of arriving rating files and running aggregates over them."""
