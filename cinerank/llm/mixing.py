@@ -28,7 +28,8 @@ TOPIC_FEATURES = 32
 FLATTENING = 0.7
 #: Share of all tokens that the sample should hold.
 KEPT_SHARE = 0.5
-TOLERANCE = 0.001
+#: Largest error of a margin, as a share of all tokens, at which raking stops.
+TOLERANCE = 0.005
 MAX_SWEEPS = 30
 CELLS_PER_TASK = 200_000
 #: Scales tried to meet the kept share, as powers of two.
