@@ -13,8 +13,6 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from cinerank.llm.words import split_words, text_blocks
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
 TOPIC_FEATURES = 32
+TOPIC_ROUNDS = 6
 #: Default targets are shares of tokens raised to this power: small groups gain, large ones shrink.
 FLATTENING = 0.7
 #: Share of all tokens that the sample should hold.
@@ -56,10 +55,29 @@ def fit_topics(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(list(profiles), pa.list_(pa.float64()))], ["profile"])
 
     profiles = staged(docs.select(F.col(text_col).alias("text")).mapInArrow(profile, "profile array<double>"))
-    if profiles.isEmpty():
+    # Different profiles to start from, whatever repeats: the first by hash in each of as many hash classes.
+    pick = F.xxhash64("profile")
+    start = profiles.groupBy(F.pmod(pick, F.lit(TOPICS)).alias("class")).agg(F.min_by("profile", pick).alias("profile")).orderBy("class").collect()
+    centres = np.array([row.profile for row in start]).reshape(-1, TOPIC_FEATURES)
+    if not len(centres):
         return np.zeros((1, TOPIC_FEATURES))
-    vectors = profiles.select(array_to_vector("profile").alias("features"))
-    return np.array(KMeans(k=TOPICS, seed=1, maxIter=10, initSteps=1).fit(vectors).clusterCenters())
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), TOPIC_FEATURES + 1))
+        for batch in batches:
+            points = batch.column(0).flatten().to_numpy().reshape(-1, TOPIC_FEATURES)
+            np.add.at(sums, nearest_centre(points, centres), np.column_stack([points, np.ones(len(points))]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "total"])
+
+    for _ in range(TOPIC_ROUNDS):
+        totals = profiles.mapInArrow(assign, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toPandas()
+        sums = totals.total.to_numpy().reshape(len(centres), -1)
+        centres = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), centres)
+    return centres
+
+
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
 
 
 def describer(docs: DataFrame, centres: np.ndarray) -> Callable[[Column], Column]:
@@ -69,8 +87,7 @@ def describer(docs: DataFrame, centres: np.ndarray) -> Callable[[Column], Column
     @F.pandas_udf("topic int, words long")
     def describe(texts: pd.Series) -> pd.DataFrame:
         count, profiles = word_profiles(pa.array(texts, pa.large_string(), from_pandas=True))
-        nearest = ((shared.value**2).sum(1) - 2 * profiles @ shared.value.T).argmin(1)
-        return pd.DataFrame({"topic": nearest.astype(np.int32), "words": count})
+        return pd.DataFrame({"topic": nearest_centre(profiles, shared.value).astype(np.int32), "words": count})
 
     return describe
 
