@@ -29,6 +29,8 @@ FLATTENING = 0.7
 KEPT_SHARE = 0.5
 #: Largest error of a margin, as a share of all tokens, at which raking stops.
 TOLERANCE = 0.005
+#: Raking also stops when a sweep leaves more than this share of the error.
+STALLED = 0.9
 MAX_SWEEPS = 30
 CELLS_PER_TASK = 200_000
 #: Scales tried to meet the kept share, as powers of two.
@@ -99,33 +101,33 @@ def flattened_targets(cells: DataFrame, margin: str) -> DataFrame:
     return staged(totals.withColumn("target", F.col("target") / everything))
 
 
-def _compared(cells: DataFrame, margin: str, targets: DataFrame) -> DataFrame:
-    """(value, now, target) of a margin, for values that have both."""
-    now = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("now"))
-    wanted = targets.withColumnRenamed("value", "wanted")
-    return now.join(wanted, F.col("value").eqNullSafe(F.col("wanted"))).drop("wanted")
-
-
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Add ``weight``, the share of tokens each cell should have, to a table of cells.
 
     ``cells`` has one row per combination of the margins with its ``tokens``;
     ``targets`` maps each margin to a table (value, target). Starts from the
     shares the cells have and stops when no margin is off by more than
-    ``TOLERANCE``. Values without a target get weight zero; targets without
+    ``TOLERANCE``, or when a sweep hardly helps any more because no weights
+    meet all targets. Values without a target get weight zero; targets without
     cells are passed over. Null is a value of its own.
     """
     everything = cells.agg(F.sum("tokens")).first()[0] or 1
     weighted = cells.withColumn("weight", F.col("tokens") / everything)
+    for margin, wanted in targets.items():
+        wanted = wanted.select(F.col("value"), F.col("target").alias(f"{margin}_target"))
+        weighted = weighted.join(wanted, F.col(margin).eqNullSafe(F.col("value")), "left").drop("value").fillna(0.0, [f"{margin}_target"])
+    weighted, off_before = staged(weighted), float("inf")
     for _ in range(MAX_SWEEPS):
-        for margin, wanted in targets.items():
-            factors = _compared(weighted, margin, wanted).select("value", (F.col("target") / F.col("now")).alias("factor"))
-            weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value")), "left").withColumn("weight", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))).drop("value", "factor")
+        for margin in targets:
+            factors = weighted.groupBy(F.col(margin).alias("value")).agg((F.first(f"{margin}_target") / F.nullif(F.sum("weight"), F.lit(0.0))).alias("factor"))
+            weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))).drop("value", "factor")
         weighted = staged(weighted)
-        margins = [_compared(weighted, margin, wanted).select((F.abs(F.col("now") - F.col("target"))).alias("off")) for margin, wanted in targets.items()]
-        if (reduce(DataFrame.union, margins).agg(F.max("off")).first()[0] or 0) < TOLERANCE:
+        margins = [weighted.groupBy(margin).agg(F.abs(F.sum("weight") - F.first(f"{margin}_target")).alias("off")).select("off") for margin in targets]
+        off = reduce(DataFrame.union, margins).agg(F.max("off")).first()[0] or 0.0
+        if off < TOLERANCE or off > STALLED * off_before:
             break
-    return weighted
+        off_before = off
+    return weighted.drop(*[f"{margin}_target" for margin in targets])
 
 
 def sampling_rates(weighted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
