@@ -174,6 +174,13 @@ def year_bins(movies: DataFrame, bins: int = 8, closed_edges: bool = True) -> Da
     )
 
 
+def with_year_labels(cleaned: DataFrame, fit: YearBinning | None = None) -> DataFrame:
+    """Step 5: the catalog's columns, with release years as bin labels."""
+    fit = fit or YearBinning.fit(cleaned)
+    label = fit.label_column(fit.bin_column(F.col("release_year")))
+    return cleaned.select(*[c for c in CATALOG_COLUMNS if c != "release_year_bins"], label.alias("release_year_bins"))
+
+
 @dataclass(frozen=True)
 class CatalogStages:
     """The catalog at each cleaning stage."""
@@ -197,11 +204,7 @@ def catalog_stages(titles: DataFrame, details: DataFrame, bins: int = 8, closed_
     complete = drop_incomplete(joined)
     cleaned = drop_blocked_genres(complete)
     fit = YearBinning.fit(cleaned, bins=bins, closed_edges=closed_edges)
-    final = cleaned.select(
-        *[c for c in CATALOG_COLUMNS if c != "release_year_bins"],
-        fit.label_column(fit.bin_column(F.col("release_year"))).alias("release_year_bins"),
-    )
-    return CatalogStages(joined, complete, cleaned, final, fit)
+    return CatalogStages(joined, complete, cleaned, with_year_labels(cleaned, fit), fit)
 
 
 def build_catalog(titles: DataFrame, details: DataFrame, bins: int = 8, closed_edges: bool = True) -> DataFrame:

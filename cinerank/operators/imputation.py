@@ -70,6 +70,8 @@ def predict_labels(
     length = known.groupBy("movie_id").agg(F.sum("tf").alias("n"))
     # One row per label: small fitted state, laid out as literals on every movie.
     per_label = priors.join(defaults, "label").collect()
+    if not per_label:
+        return movies.select("movie_id", F.lit(UNKNOWN).alias("genres"))
     if len(per_label) > fe.MAX_VOCABULARY:
         raise ValueError(f"{len(per_label)} labels; too many to score densely")
     table = F.array(

@@ -225,9 +225,9 @@ def catalog_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_rating_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings table of catalog movies, written as Parquet and reused on later runs."""
-    return inputs.ratings(spark, folder)
+def parse_rating_files(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
+    """The ratings table of catalog movies, written as Parquet and reused until a refresh."""
+    return inputs.ratings(spark, folder, refresh)
 
 
 PARSE_RATING_FILES_SQL = with_ctes(PREPARED_CTES, "SELECT * FROM ratings")
@@ -241,7 +241,7 @@ def prepare_dataset(spark: SparkSession, folder: str, refresh: bool = False) ->
     column before and after cleaning, and an audit of combined rows whose
     genres are null.
     """
-    st = inputs.stages(spark, folder)
+    st = inputs.stages(spark, folder, refresh)
     sinks.write_table(
         cat.catalog_null_counts(st), work_path(spark, folder, "reports", "catalog_null_counts"), mode="overwrite"
     )
@@ -263,17 +263,24 @@ PREPARE_DATASET_SQL = with_ctes(PREPARED_CTES, "SELECT * FROM combined")
 def impute_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog genres with missing ones predicted from the overview.
 
-    Writes the predictions, and the catalog with predictions written back
-    only where genres were null and the blocked-label filter applied
-    afterwards (which removes movies predicted as Unknown).
+    The predictions are written once and reused by ``imputed_catalog``.
     """
-    catalog = inputs.catalog(spark, folder)
-    out_path = work_path(spark, folder, "imputation", "genres")
-    sinks.write_table(imputation.impute_genres(catalog), out_path, mode="overwrite")
-    imputed = sinks.read_written(spark, out_path)
-    patched = cat.drop_blocked_genres(imputation.patch_genres(catalog, imputed))
-    sinks.write_table(patched, work_path(spark, folder, "imputation", "catalog"), mode="overwrite")
-    return imputed
+    path = work_path(spark, folder, "imputation", "genres")
+    return sinks.materialize(spark, path, lambda: imputation.impute_genres(inputs.catalog(spark, folder)))
+
+
+def imputed_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog with predicted genres where there were none, written as a table.
+
+    The blocked-label filter runs on the new genres, which removes movies
+    predicted as Unknown, and release years are binned over the movies left.
+    """
+
+    def build() -> DataFrame:
+        patched = imputation.patch_genres(inputs.stages(spark, folder).cleaned, impute_genres(spark, folder))
+        return cat.with_year_labels(cat.drop_blocked_genres(patched))
+
+    return sinks.materialize(spark, work_path(spark, folder, "imputation", "catalog"), build)
 
 
 def rating_file_summary(spark: SparkSession, folder: str) -> DataFrame:

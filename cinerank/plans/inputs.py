@@ -40,15 +40,15 @@ _STAGES: dict[tuple[str, str], CatalogStages] = {}
 _STAGES_LOCK = threading.Lock()
 
 
-def stages(spark: SparkSession, folder: str) -> CatalogStages:
+def stages(spark: SparkSession, folder: str, refresh: bool = False) -> CatalogStages:
     """The catalog at each cleaning stage, computed from the raw tables.
 
     The stages rest on checkpointed rows, so within one application they
-    are computed once per input folder and reused.
+    are computed once per input folder and reused until a refresh.
     """
     key = (spark.sparkContext.applicationId, work_path(spark, folder))
     with _STAGES_LOCK:
-        if key not in _STAGES:
+        if refresh or key not in _STAGES:
             _STAGES[key] = catalog_stages(titles(spark, folder), details(spark, folder))
         return _STAGES[key]
 
@@ -56,7 +56,7 @@ def stages(spark: SparkSession, folder: str) -> CatalogStages:
 def catalog(spark: SparkSession, folder: str, refresh: bool = False, built: CatalogStages | None = None) -> DataFrame:
     """The final catalog, staged as Parquet (from ``built`` stages when given)."""
     return materialize(
-        spark, work_path(spark, folder, "catalog"), lambda: (built or stages(spark, folder)).final, refresh
+        spark, work_path(spark, folder, "catalog"), lambda: (built or stages(spark, folder, refresh)).final, refresh
     )
 
 

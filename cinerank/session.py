@@ -51,15 +51,32 @@ def _code_key() -> str:
 CODE_KEY = _code_key()
 
 
-def input_key(folder: str) -> str:
-    """A short stable key for an input folder and this code, used to name derived tables."""
-    norm = folder.rstrip("/")
-    return hashlib.sha1(f"{norm}|{CODE_KEY}".encode("utf-8")).hexdigest()[:12]
+def _listing(spark: SparkSession, folder: str) -> list[str]:
+    """Name, size and time of every input file, from the file system that holds them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    found = []
+    for entry in files.listStatus(path):
+        inside = files.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+        found += [f"{entry.getPath().getName()}/{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in inside]
+    return sorted(found)
+
+
+def input_key(spark: SparkSession, folder: str) -> str:
+    """A short key for an input folder, its files and this code, used to name derived tables.
+
+    New or changed input files give a new key, so tables derived from the old
+    ones are not reused.
+    """
+    parts = [folder.rstrip("/"), CODE_KEY, *_listing(spark, folder)]
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
 def work_path(spark: SparkSession, folder: str, *parts: str) -> str:
     """Path of a derived table for the inputs in ``folder``."""
-    return "/".join([checkpoint_root(spark), "cinerank", input_key(folder), *parts])
+    return "/".join([checkpoint_root(spark), "cinerank", input_key(spark, folder), *parts])
 
 
 def local_session(app: str = "cinerank", cores: int | str = "*", checkpoint_dir: str | None = None) -> SparkSession:

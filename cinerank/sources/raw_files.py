@@ -61,19 +61,11 @@ def read_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_title_file(spark: SparkSession, path: str) -> DataFrame:
     """The latin-1 titles file as ``line_no, raw`` (each line's latin-1 bytes).
 
-    The CSV reader decodes latin-1 (the text reader only reads UTF-8); a
-    separator and quote that never occur keep each line whole.
+    The text reader hands on a line's bytes as they are, blank lines included,
+    so nothing needs decoding here.
     """
-    scan = (
-        spark.read.option("encoding", "ISO-8859-1")
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("header", False)
-        .schema("value STRING")
-        .csv(path)
-    )
-    lines = number_lines(scan)
-    return lines.select("line_no", F.encode(F.coalesce(F.col("line"), F.lit("")), "ISO-8859-1").alias("raw"))
+    lines = number_lines(spark.read.option("lineSep", "\n").text(path))
+    return lines.select("line_no", F.col("line").cast("binary").alias("raw"))
 
 
 def read_details_file(spark: SparkSession, path: str, columns: tuple[str, ...] = DETAIL_COLUMNS) -> DataFrame:

@@ -11,15 +11,19 @@ Two kinds of streaming query run over them:
   after a failure has the same id and the same files, and overwrites its own
   folder, so nothing is ingested twice; the checkpoint records which files
   were taken, so a restart resumes where the last committed batch ended.
-* **Running aggregates** read the ingested folder as a stream and keep
-  per-key state (count, sum, sum of squares) in Spark's state store. Each
-  micro-batch writes the keys it changed to ``<out>/batch=<id>``; the current
-  result is the latest row per key. No watermark is set: late ratings with
-  old dates still update their own month, and nothing is dropped for age.
+* **Running aggregates** read the ingested folder as a stream and keep partial
+  counts and sums per ingested batch under ``<out>/batch=<id>``. A batch that
+  is written again, after a stop between its write and its commit, replaces
+  its own partials, so it counts once whatever was replayed. The current
+  result adds up the partials. Late ratings with old dates still count.
+
+Files are taken whatever their timestamps say; none is skipped for its age.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +32,8 @@ from ..functions.labels import split_labels
 from ..plans.inputs import parse_ratings
 from ..sources.raw_files import number_tagged_lines
 
+#: The file source skips files this much older than the newest one.
+ANY_AGE = "36500d"
 RATING_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
 RATINGS_SCHEMA = (
     "movie_id BIGINT, customer_id BIGINT, rating INT, month INT, year INT, weekday INT, is_weekday BOOLEAN, batch BIGINT"
@@ -49,7 +55,7 @@ def ingest_ratings(
 ) -> StreamingQuery:
     """Start the ingestion query; with ``available_now`` it stops once the landed files are done."""
     ids = catalog.select("movie_id")
-    reader = spark.readStream.schema(RATING_LINES_SCHEMA)
+    reader = spark.readStream.schema(RATING_LINES_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing)
@@ -77,7 +83,7 @@ def ingest_rating_text_files(
     ``cinerank.sources.raw_files``) and parses them like the batch job.
     """
     ids = catalog.select("movie_id")
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(landing).select(
@@ -100,17 +106,27 @@ def read_ingested(spark: SparkSession, ratings_out: str) -> DataFrame:
 
 
 def _ratings_stream(spark: SparkSession, ratings_out: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    # A batch written again has new files in place of ones already listed.
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFileAge", ANY_AGE).option("ignoreMissingFiles", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(ratings_out)
 
 
-def _start_changelog(agg: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
+def _start_partials(
+    spark: SparkSession, ratings_out: str, summarise: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+    max_files_per_trigger: int | None, available_now: bool,
+) -> StreamingQuery:
+    """Keep ``summarise`` of each ingested batch current; it groups by ``batch`` and its own keys."""
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    def handle(rows: DataFrame, _: int) -> None:
+        changed = [r.batch for r in rows.select("batch").distinct().collect()]
+        if changed:
+            now = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out).where(F.col("batch").isin(changed))
+            summarise(now).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
+
+    arrived = _ratings_stream(spark, ratings_out, max_files_per_trigger).select("batch")
+    writer = arrived.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -120,10 +136,11 @@ def monthly_counts_stream(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Running count and sum of ratings per (year, month) of the rating date."""
-    agg = _ratings_stream(spark, ratings_out, max_files_per_trigger).groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s")
-    )
-    return _start_changelog(agg, out, checkpoint, available_now)
+
+    def summarise(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy("batch", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s"))
+
+    return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
 
 def user_activity_stream(
@@ -131,10 +148,11 @@ def user_activity_stream(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Running number of ratings per customer."""
-    agg = _ratings_stream(spark, ratings_out, max_files_per_trigger).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("ratings_count")
-    )
-    return _start_changelog(agg, out, checkpoint, available_now)
+
+    def summarise(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy("batch", "customer_id").agg(F.count(F.lit(1)).alias("ratings_count"))
+
+    return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
 
 def genre_stats_stream(
@@ -144,37 +162,34 @@ def genre_stats_stream(
     """Running count, sum and sum of squares of ratings per genre label (fixed catalog)."""
     genres = catalog.where(F.col("genres").isNotNull()).select("movie_id", F.explode(split_labels(F.col("genres"))).alias("genre"))
     r = F.col("rating").cast("bigint")
-    agg = (
-        _ratings_stream(spark, ratings_out, max_files_per_trigger)
-        .join(genres, "movie_id")
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
-    )
-    return _start_changelog(agg, out, checkpoint, available_now)
+
+    def summarise(ratings: DataFrame) -> DataFrame:
+        per_movie = ratings.groupBy("batch", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
+        return per_movie.join(genres, "movie_id").groupBy("batch", "genre").agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss")])
+
+    return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
 
-def latest_state(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest changelog row per key: the aggregate's current result."""
-    log = spark.read.schema(schema + ", batch BIGINT").parquet(out)
-    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def current_totals(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
+    """The aggregate's current result: partials of all batches added up per key."""
+    partials = spark.read.schema(schema + ", batch BIGINT").parquet(out)
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in partials.columns if c not in (*keys, "batch")])
 
 
 def monthly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """``year, month, n_ratings, avg_rating`` from the monthly changelog."""
-    st = latest_state(spark, out, ["year", "month"], "year INT, month INT, n BIGINT, s BIGINT")
+    """``year, month, n_ratings, avg_rating`` from the monthly partials."""
+    st = current_totals(spark, out, ["year", "month"], "year INT, month INT, n BIGINT, s BIGINT")
     return st.select("year", "month", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"))
 
 
 def user_activity(spark: SparkSession, out: str) -> DataFrame:
-    """``customer_id, ratings_count`` from the activity changelog."""
-    return latest_state(spark, out, ["customer_id"], "customer_id BIGINT, ratings_count BIGINT")
+    """``customer_id, ratings_count`` from the activity partials."""
+    return current_totals(spark, out, ["customer_id"], "customer_id BIGINT, ratings_count BIGINT")
 
 
 def genre_stats(spark: SparkSession, out: str) -> DataFrame:
-    """``genre, count, avg_rating, std_rating`` (population) from the genre changelog."""
-    st = latest_state(spark, out, ["genre"], "genre STRING, n BIGINT, s BIGINT, ss BIGINT")
+    """``genre, count, avg_rating, std_rating`` (population) from the genre partials."""
+    st = current_totals(spark, out, ["genre"], "genre STRING, n BIGINT, s BIGINT, ss BIGINT")
     n = F.col("n").cast("double")
     var = (F.col("ss").cast("double") - F.col("s").cast("double") * F.col("s").cast("double") / n) / n
     return st.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.hashing import seeded_fraction
 from cinerank.operators import imputation as imp
-from cinerank.plans import inputs
+from cinerank.plans import ingest, inputs
 
 from .conftest import data_folder
 
@@ -29,6 +29,20 @@ def test_only_missing_rows_change(spark):
         assert r.genres == imp.UNKNOWN or (set(labels) <= vocab and len(labels) == len(set(labels)) <= 3)
 
 
+def test_catalog_without_any_genres(spark):
+    rows = [(1, None, "a tale of ships"), (2, None, None)]
+    movies = spark.createDataFrame(rows, "movie_id BIGINT, genres STRING, overview STRING")
+    assert {tuple(r) for r in imp.impute_genres(movies).collect()} == {(1, imp.UNKNOWN, True), (2, imp.UNKNOWN, True)}
+
+
+def test_imputed_catalog_drops_exactly_the_unknown(spark):
+    folder = data_folder("sf0.01")
+    imputed = {r.movie_id: r.genres for r in ingest.impute_genres(spark, folder).collect()}
+    got = ingest.imputed_catalog(spark, folder)
+    assert got.columns == inputs.catalog(spark, folder).columns
+    assert {r.movie_id: r.genres for r in got.collect()} == {m: g for m, g in imputed.items() if g != imp.UNKNOWN}
+
+
 def test_held_out_accuracy_beats_majority(spark):
     catalog = inputs.catalog(spark, data_folder("sf0.1")).where(F.col("genres").isNotNull()).cache()
     is_test = seeded_fraction(7, "movie_id") < 0.2

@@ -41,6 +41,10 @@ def test_raw_files_match_line_tables(spark):
     got_t = sorted(tuple(r)[1:] for r in read_titles(read_title_file(spark, paths["titles"])).collect())
     want_t = sorted(tuple(r)[1:] for r in read_titles(tl).collect())
     assert got_t == want_t
+    with open(os.path.join(base, "gaps.txt"), "wb") as fh:
+        fh.write("1,2001,A\n\n\n2,2002,É\r\n".encode("latin-1"))
+    numbered = read_title_file(spark, os.path.join(base, "gaps.txt")).orderBy("line_no").collect()
+    assert [(r.line_no, bytes(r.raw)) for r in numbered] == [(1, b"1,2001,A"), (2, b""), (3, b""), (4, b"2,2002,\xc9\r")]
     got_d = sorted(tuple(r) for r in read_details(read_details_file(spark, paths["details"])).collect())
     want_d = sorted(tuple(r) for r in read_details(md).collect())
     assert got_d == want_d

@@ -47,6 +47,18 @@ def test_replayed_batch_is_not_ingested_twice(spark):
     landing, out, ck = (os.path.join(base, x) for x in ("landing", "ratings", "ckpt"))
     rl.coalesce(1).write.mode("append").parquet(landing)
     rsm.ingest_ratings(spark, landing, catalog, out, ck).awaitTermination()
+    totals = {
+        "user": (lambda o: rsm.user_activity_stream(spark, out, o, o + "_ckpt"), rsm.user_activity),
+        "month": (lambda o: rsm.monthly_counts_stream(spark, out, o, o + "_ckpt"), rsm.monthly_counts),
+        "genre": (lambda o: rsm.genre_stats_stream(spark, out, catalog, o, o + "_ckpt"), rsm.genre_stats),
+    }
+
+    def current():
+        for name, (start, _) in totals.items():
+            start(os.path.join(base, name)).awaitTermination()
+        return {name: sorted(map(tuple, read(spark, os.path.join(base, name)).collect())) for name, (_, read) in totals.items()}
+
+    counted = current()
     before = rsm.read_ingested(spark, out).count()
     # Simulate a stop after the batch wrote its rows but before its commit was recorded.
     commits = os.path.join(ck, "commits")
@@ -58,6 +70,21 @@ def test_replayed_batch_is_not_ingested_twice(spark):
     rsm.ingest_ratings(spark, landing, catalog, out, ck).awaitTermination()
     assert rsm.read_ingested(spark, out).count() == before == 6
     assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == [f"batch={last}"]
+    assert current() == counted
+
+
+def test_old_files_are_ingested(spark):
+    tl, md, rl = frames(spark)
+    catalog = catalog_stages(read_titles(tl), read_details(md)).final.cache()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ck = (os.path.join(base, x) for x in ("landing", "ratings", "ckpt"))
+    for age, name in enumerate(r[0] for r in rl.select("file_name").distinct().orderBy("file_name").collect()):
+        known = set(os.listdir(landing)) if age else set()
+        rl.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
+        for part in set(os.listdir(landing)) - known:
+            os.utime(os.path.join(landing, part), (1.0e9 - age * 1e8,) * 2)
+        rsm.ingest_ratings(spark, landing, catalog, out, ck, max_files_per_trigger=1).awaitTermination()
+    assert rsm.read_ingested(spark, out).count() == 6
 
 
 def test_ingest_raw_text_files(spark):
