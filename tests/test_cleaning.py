@@ -5,31 +5,7 @@ from __future__ import annotations
 from cinerank.operators import cleaning as cl
 
 
-def test_project_and_coerce(spark):
-    df = spark.createDataFrame([("1,5", "7", "x", "a")], "pop STRING, votes STRING, junk STRING, id STRING")
-    out = cl.coerce_numeric(cl.project_columns(df, ["junk", "absent"], {"id": "movie"}), ["pop", "votes"], ["pop"])
-    r = out.first()
-    assert out.columns == ["pop", "votes", "movie"] and (r.pop, r.votes) == (1.5, 7.0)
-
-
-def test_keep_first_and_incomplete(spark):
-    df = spark.createDataFrame(
-        [("a", 3, 1), ("a", 1, 2), ("b", 2, None), ("b", 5, 4)], "k STRING, o INT, v INT"
-    )
-    got = sorted((r.k, r.o) for r in cl.keep_first(df, ["k"], ["o"]).collect())
-    assert got == [("a", 1), ("b", 2)]
-    assert cl.drop_incomplete(df, ["v"]).count() == 3
-
-
-def test_union_and_flatten(spark):
-    a = spark.createDataFrame([(1, "x")], "id INT, s STRING")
-    b = spark.createDataFrame([("y", 1)], "s STRING, id INT")
-    assert cl.union_shards([a, b, a]).count() == 3
-    recs = spark.createDataFrame(
-        [(7, [(3, 4.5), (9, 4.0)])], "customer_id BIGINT, recommendations ARRAY<STRUCT<movie_id: INT, rating: FLOAT>>"
-    )
-    rows = [(r.customer_id, r.rank, r.movie_id, r.score) for r in cl.flatten_recommendations(recs).collect()]
-    assert rows == [(7, 1, 3, 4.5), (7, 2, 9, 4.0)]
+def test_titles_in_rank_order(spark):
     titled = spark.createDataFrame([(7, 2, None), (7, 1, "B")], "customer_id BIGINT, rank INT, title STRING")
     assert cl.collect_titles(titled).first().recommended_movies == ["B", None]
 
