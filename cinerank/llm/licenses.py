@@ -45,7 +45,8 @@ FREEDOM = {
 UNKNOWN_FREEDOM = 0.5
 
 _TAG_LINE = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_EXPRESSION_PART = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+# Identifiers start with a letter or digit, so the marks that close a comment are not part of an expression.
+_EXPRESSION_PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 _PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 
 # Letters, digits and non-ASCII bytes belong to words; the rest becomes a space.
@@ -121,9 +122,12 @@ class LicenseScanner:
         words = text.translate(_TO_WORDS).split()
         joined = f" {b' '.join(words).decode('latin-1')} "
         base, found, starts, freedom, tagged = set(), set(), [], [], False
+        counted_to, words_before = 0, 0
         for end, (length, label, counted) in self.automaton.iter(joined):
             if counted:
-                starts.append(joined.count(" ", 0, end) - length)
+                words_before += joined.count(" ", counted_to, end)  # matches come in order of their ends
+                counted_to = end
+                starts.append(words_before - length)
                 base.add(label)
             if label == TAG:
                 tagged = True

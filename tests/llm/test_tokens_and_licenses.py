@@ -73,6 +73,8 @@ def test_license_notices_match_plain_search(spark):
         (21, "x Apache License, Version 2.0; under-the\nMIT (license) CC BY-NC, cc by nc under the mit licenses"),
         (22, "SPDX-License-Identifier: (MIT OR GPL-3.0-only) AND CC-BY-NC-4.0\nmore"),
         (23, "SPDX-License-Identifier: MIT OR ) AND\n"),
+        (24, "<!-- SPDX-License-Identifier: ISC -->\n/* SPDX-License-Identifier: MPL-2.0 */"),
+        (25, "cc by nc under the mit license " * 30_000),
     ]
     got = {r.doc_id: r for r in licenses.scan_licenses(docs_of(spark, rows)).collect()}
     for doc_id, text in rows:
@@ -83,6 +85,7 @@ def test_license_notices_match_plain_search(spark):
         assert r.base_labels == ",".join(sorted(labels)) and labels <= set(r.labels.split(","))
     assert got[22].labels == "cc-by-nc,gpl-3,mit" and got[22].score == pytest.approx(0.2)
     assert got[23].labels == "" and got[2].score == 0
+    assert got[24].labels == "isc,mpl" and got[25].n_base == 60_000
 
 
 @pytest.mark.parametrize(
