@@ -61,7 +61,11 @@ def catalog(spark: SparkSession, folder: str, refresh: bool = False, built: Cata
 
 
 def parse_ratings(
-    lines: DataFrame, catalog_df: DataFrame, weekend_start: int = 6, chunk_lines: int = DEFAULT_CHUNK_LINES
+    lines: DataFrame,
+    catalog_df: DataFrame,
+    weekend_start: int = 6,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parsed rating lines of catalog movies with calendar columns.
 
@@ -70,7 +74,7 @@ def parse_ratings(
     neighbour. The filter is a semi join on the catalog's movie ids, which
     Spark broadcasts when the id list is small and shuffles otherwise.
     """
-    parsed = calendar_features(read_rating_blocks(lines, chunk_lines), weekend_start=weekend_start)
+    parsed = calendar_features(read_rating_blocks(lines, chunk_lines, keep), weekend_start=weekend_start)
     return parsed.join(catalog_df.select("movie_id"), "movie_id", "left_semi")
 
 

@@ -121,18 +121,21 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
     )
 
 
-def read_rating_blocks(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def read_rating_blocks(
+    rating_lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per valid rating line: ``movie_id, customer_id, rating, date`` (date text verbatim).
 
     Blank lines, lines above a file's first header, lines of a block whose
     header id is not an integer, and lines without exactly three fields or
     with a non-integer customer or rating give no row. Repeated lines give
-    repeated rows. Block state never passes from one file to another.
+    repeated rows. Block state never passes from one file to another. ``keep``
+    names further line columns to keep, such as ``file_name``.
     """
     return (
         classify_rating_lines(rating_lines, chunk_lines)
         .where(F.col("kind") == "rating")
-        .select("movie_id", "customer_id", "rating", "date")
+        .select("movie_id", "customer_id", "rating", "date", *keep)
     )
 
 

@@ -1,28 +1,30 @@
 """Incremental ingestion of rating files and running aggregates over them.
 
-Rating files land whole in a folder: either one Parquet file of raw lines per
-rating file (the ``rating_lines`` columns), or the raw text files themselves.
-Two kinds of streaming query run over them:
-
-* **Ingestion** reads the landing folder with the file source and, for each
-  micro-batch, parses the batch's files with the batch parser (block headers
-  never cross files, and every file is whole inside one batch), keeps catalog
-  movies, and writes the rows to ``<ratings>/batch=<id>``. A replayed batch
-  after a failure has the same id and the same files, and overwrites its own
-  folder, so nothing is ingested twice; the checkpoint records which files
-  were taken, so a restart resumes where the last committed batch ended.
+Rating files land in a folder, either as Parquet files of raw lines (the
+``rating_lines`` columns) or as the raw text files themselves. A rating file
+may land as one Parquet file or in many parts, in any order. Two kinds of
+streaming query run over them:
+
+* **Ingestion** reads the landing folder with the file source. For each
+  micro-batch it parses every rating file that the batch brings lines of, from
+  all of the file's lines landed so far, because a line's movie is named
+  further up in the file. The ratings are written to
+  ``<ratings>/batch=<id>/run=<time>`` as the newest version of their files.
 * **Running aggregates** read the ingested folder as a stream and keep partial
-  counts and sums per ingested batch under ``<out>/batch=<id>``. A batch that
-  is written again, after a stop between its write and its commit, replaces
-  its own partials, so it counts once whatever was replayed. The current
-  result adds up the partials. Late ratings with old dates still count.
+  counts and sums per rating file, as versions again. The current result adds
+  up the newest partials. Late ratings with old dates still count.
 
+Only the newest version of a rating file counts. So a batch that runs again
+after a stop, or a further part of a file, neither repeats nor loses a rating,
+and no written file is ever changed or removed. The checkpoint records which
+files were taken, so a restart resumes where the last committed batch ended.
 Files are taken whatever their timestamps say; none is skipped for its age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +37,31 @@ from ..sources.raw_files import number_tagged_lines
 #: The file source skips files this much older than the newest one.
 ANY_AGE = "36500d"
 RATING_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
+VERSION_SCHEMA = "file_name STRING, batch BIGINT, run BIGINT"
 RATINGS_SCHEMA = (
-    "movie_id BIGINT, customer_id BIGINT, rating INT, month INT, year INT, weekday INT, is_weekday BOOLEAN, batch BIGINT"
+    "movie_id BIGINT, customer_id BIGINT, rating INT, month INT, year INT, weekday INT, is_weekday BOOLEAN, " + VERSION_SCHEMA
 )
 
 
-def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+def _files_in(batch: DataFrame) -> list[str]:
+    """Names of the rating files a micro-batch has rows of."""
+    return [r.file_name for r in batch.select("file_name").distinct().collect()]
+
+
+def _write_versions(rows: DataFrame, files: Sequence[str], out: str, batch_id: int) -> None:
+    """Write ``rows`` as the newest version of the rating files ``files``.
+
+    Each file also gets a row that holds only its name, so that a version
+    without any other rows replaces the older ones too.
+    """
+    names = rows.sparkSession.createDataFrame([(name,) for name in files], "file_name STRING")
+    rows.unionByName(names, allowMissingColumns=True).write.parquet(f"{out.rstrip('/')}/batch={batch_id}/run={time.time_ns()}")
+
+
+def _newest_versions(versions: DataFrame, value: str) -> DataFrame:
+    """Rows of each rating file's newest version; ``value`` is a column that only the name rows leave null."""
+    newest = versions.groupBy("file_name").agg(F.max(F.struct("batch", "run")).alias("newest")).select("file_name", "newest.*")
+    return versions.join(newest, ["file_name", "batch", "run"], "left_semi").where(F.col(value).isNotNull())
 
 
 def ingest_ratings(
@@ -53,7 +73,11 @@ def ingest_ratings(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingestion query; with ``available_now`` it stops once the landed files are done."""
+    """Start the ingestion query; with ``available_now`` it stops once the landed files are done.
+
+    Parts of a rating file have to stay in the landing folder until all have
+    arrived. Of the other files there, only the footers are read again.
+    """
     ids = catalog.select("movie_id")
     reader = spark.readStream.schema(RATING_LINES_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
@@ -61,7 +85,9 @@ def ingest_ratings(
     lines = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(parse_ratings(batch, ids), ratings_out, batch_id)
+        files = _files_in(batch)
+        landed = spark.read.schema(RATING_LINES_SCHEMA).parquet(landing).where(F.col("file_name").isin(files))
+        _write_versions(parse_ratings(landed, ids, keep=("file_name",)), files, ratings_out, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -77,7 +103,7 @@ def ingest_rating_text_files(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """As ``ingest_ratings`` for raw rating text files landing whole in ``landing``.
+    """As ``ingest_ratings`` for raw rating text files, each landing whole in ``landing``.
 
     Each micro-batch numbers its files' lines split by split (see
     ``cinerank.sources.raw_files``) and parses them like the batch job.
@@ -93,7 +119,8 @@ def ingest_rating_text_files(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(parse_ratings(number_tagged_lines(batch), ids), ratings_out, batch_id)
+        ratings = parse_ratings(number_tagged_lines(batch), ids, keep=("file_name",))
+        _write_versions(ratings, _files_in(batch), ratings_out, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -101,32 +128,26 @@ def ingest_rating_text_files(
 
 
 def read_ingested(spark: SparkSession, ratings_out: str) -> DataFrame:
-    """The ingested ratings table (all committed batches)."""
-    return spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out).drop("batch")
-
-
-def _ratings_stream(spark: SparkSession, ratings_out: str, max_files_per_trigger: int | None) -> DataFrame:
-    # A batch written again has new files in place of ones already listed.
-    reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFileAge", ANY_AGE).option("ignoreMissingFiles", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(ratings_out)
+    """The ingested ratings table."""
+    versions = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out)
+    return _newest_versions(versions, "movie_id").drop("file_name", "batch", "run")
 
 
 def _start_partials(
     spark: SparkSession, ratings_out: str, summarise: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
     max_files_per_trigger: int | None, available_now: bool,
 ) -> StreamingQuery:
-    """Keep ``summarise`` of each ingested batch current; it groups by ``batch`` and its own keys."""
+    """Keep ``summarise`` of each rating file current; it groups by ``file_name`` and its own keys."""
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-    def handle(rows: DataFrame, _: int) -> None:
-        changed = [r.batch for r in rows.select("batch").distinct().collect()]
-        if changed:
-            now = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out).where(F.col("batch").isin(changed))
-            summarise(now).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        files = _files_in(rows)
+        versions = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out).where(F.col("file_name").isin(files))
+        _write_versions(summarise(_newest_versions(versions, "movie_id")), files, out, batch_id)
 
-    arrived = _ratings_stream(spark, ratings_out, max_files_per_trigger).select("batch")
-    writer = arrived.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(ratings_out).select("file_name").writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -138,7 +159,7 @@ def monthly_counts_stream(
     """Running count and sum of ratings per (year, month) of the rating date."""
 
     def summarise(ratings: DataFrame) -> DataFrame:
-        return ratings.groupBy("batch", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s"))
+        return ratings.groupBy("file_name", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s"))
 
     return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
@@ -150,7 +171,7 @@ def user_activity_stream(
     """Running number of ratings per customer."""
 
     def summarise(ratings: DataFrame) -> DataFrame:
-        return ratings.groupBy("batch", "customer_id").agg(F.count(F.lit(1)).alias("ratings_count"))
+        return ratings.groupBy("file_name", "customer_id").agg(F.count(F.lit(1)).alias("ratings_count"))
 
     return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
@@ -164,32 +185,32 @@ def genre_stats_stream(
     r = F.col("rating").cast("bigint")
 
     def summarise(ratings: DataFrame) -> DataFrame:
-        per_movie = ratings.groupBy("batch", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
-        return per_movie.join(genres, "movie_id").groupBy("batch", "genre").agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss")])
+        per_movie = ratings.groupBy("file_name", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
+        return per_movie.join(genres, "movie_id").groupBy("file_name", "genre").agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss")])
 
     return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
 
-def current_totals(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """The aggregate's current result: partials of all batches added up per key."""
-    partials = spark.read.schema(schema + ", batch BIGINT").parquet(out)
-    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in partials.columns if c not in (*keys, "batch")])
+def current_totals(spark: SparkSession, out: str, keys: list[str], sums: list[str], schema: str) -> DataFrame:
+    """The aggregate's current result: the newest partials of all rating files added up per key."""
+    partials = _newest_versions(spark.read.schema(f"{schema}, {VERSION_SCHEMA}").parquet(out), sums[0])
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def monthly_counts(spark: SparkSession, out: str) -> DataFrame:
     """``year, month, n_ratings, avg_rating`` from the monthly partials."""
-    st = current_totals(spark, out, ["year", "month"], "year INT, month INT, n BIGINT, s BIGINT")
+    st = current_totals(spark, out, ["year", "month"], ["n", "s"], "year INT, month INT, n BIGINT, s BIGINT")
     return st.select("year", "month", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"))
 
 
 def user_activity(spark: SparkSession, out: str) -> DataFrame:
     """``customer_id, ratings_count`` from the activity partials."""
-    return current_totals(spark, out, ["customer_id"], "customer_id BIGINT, ratings_count BIGINT")
+    return current_totals(spark, out, ["customer_id"], ["ratings_count"], "customer_id BIGINT, ratings_count BIGINT")
 
 
 def genre_stats(spark: SparkSession, out: str) -> DataFrame:
     """``genre, count, avg_rating, std_rating`` (population) from the genre partials."""
-    st = current_totals(spark, out, ["genre"], "genre STRING, n BIGINT, s BIGINT, ss BIGINT")
+    st = current_totals(spark, out, ["genre"], ["n", "s", "ss"], "genre STRING, n BIGINT, s BIGINT, ss BIGINT")
     n = F.col("n").cast("double")
     var = (F.col("ss").cast("double") - F.col("s").cast("double") * F.col("s").cast("double") / n) / n
     return st.select(

@@ -73,6 +73,20 @@ def test_replayed_batch_is_not_ingested_twice(spark):
     assert current() == counted
 
 
+def test_parts_of_a_file_may_arrive_apart(spark):
+    tl, md, rl = frames(spark)
+    catalog = catalog_stages(read_titles(tl), read_details(md)).final.cache()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ck, agg = (os.path.join(base, x) for x in ("landing", "ratings", "ckpt", "agg"))
+    for part in (1, 0, 2):
+        rl.where(F.col("line_no") % 3 == part).coalesce(1).write.mode("append").parquet(landing)
+        rsm.ingest_ratings(spark, landing, catalog, out, ck, max_files_per_trigger=1).awaitTermination()
+        rsm.user_activity_stream(spark, out, agg, agg + "_ckpt").awaitTermination()
+    want = parse_ratings(rl, catalog)
+    assert sorted(map(tuple, rsm.read_ingested(spark, out).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, rsm.user_activity(spark, agg).collect())) == sorted(map(tuple, rs.user_activity(want).collect()))
+
+
 def test_old_files_are_ingested(spark):
     tl, md, rl = frames(spark)
     catalog = catalog_stages(read_titles(tl), read_details(md)).final.cache()
