@@ -46,13 +46,14 @@ def content_model(spark: SparkSession, folder: str, refresh: bool = False) -> ct
     path = work_path(spark, folder, "content_model")
     key = (spark.sparkContext.applicationId, path)
     with _MODEL_LOCK:
-        if refresh or not sinks.table_exists(spark, path + "/meta"):
-            built = ct.build_content_model(_items(spark, folder))
-            save_content_model(spark, built, path, overwrite=True)
+        run = None if refresh else sinks.newest_run(spark, path, "meta")
+        if run is None:
+            run, built = sinks.new_run(path), ct.build_content_model(_items(spark, folder))
+            save_content_model(spark, built, run)
             # The fitted state is already in memory; only the item table is read back.
-            _LOADED[key] = replace(built, items=spark.read.parquet(path + "/items"))
+            _LOADED[key] = replace(built, items=spark.read.parquet(run + "/items"))
         if key not in _LOADED:
-            _LOADED[key] = load_content_model(spark, path)
+            _LOADED[key] = load_content_model(spark, run)
         return _LOADED[key]
 
 
@@ -324,9 +325,7 @@ def reweight_similar_items(spark: SparkSession, folder: str, top_n: int = 10) ->
 def similar_items_all(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     """The ten nearest items of every item; the neighbour table is written and read back."""
     model = content_model(spark, folder)
-    path = work_path(spark, folder, "neighbours")
-    sinks.write_table(ct.similar_items_all(model, top_n), path, mode="overwrite")
-    return sinks.read_written(spark, path)
+    return sinks.write_run(ct.similar_items_all(model, top_n), work_path(spark, folder, "neighbours"))
 
 
 def content_recommend(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
@@ -359,11 +358,13 @@ def tuned_similar_items(spark: SparkSession, folder: str, top_n: int = 5, load_s
     With ``load_saved`` the tuned model saved by an earlier run is used as is.
     """
     path = work_path(spark, folder, "content_model_tuned")
-    if not (load_saved and sinks.table_exists(spark, path + "/meta")):
+    run = sinks.newest_run(spark, path, "meta") if load_saved else None
+    if run is None:
+        run = sinks.new_run(path)
         model = content_model(spark, folder)
         w = ct.weights_from_agreement(_agreement(spark, folder, model, 50, 5), model.weights)
-        save_content_model(spark, model.with_weights(w), path, overwrite=True)
-    tuned = load_content_model(spark, path)
+        save_content_model(spark, model.with_weights(w), run)
+    tuned = load_content_model(spark, run)
     return ct.similar_items(tuned, _queries(spark, folder, tuned), top_n)
 
 

@@ -69,8 +69,7 @@ CALENDAR_FEATURES_SQL = with_ctes(RATING_BLOCKS_CTES, "SELECT * FROM rating_feat
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rating lines that yield no rating, with a reason; written to a quarantine table."""
     path = work_path(spark, folder, "quarantine", "rating_lines")
-    sinks.write_table(rejects_of(inputs.rating_lines(spark, folder)), path, mode="overwrite")
-    return sinks.read_written(spark, path)
+    return sinks.write_run(rejects_of(inputs.rating_lines(spark, folder)), path)
 
 
 RATING_LINE_REJECTS_SQL = with_ctes(
@@ -167,9 +166,7 @@ EXPLODE_GENRES_SQL = with_ctes(
 def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Why each title line with a movie id is missing from the catalog; written beside it."""
     out = cat.catalog_rejects(inputs.titles(spark, folder), inputs.details(spark, folder))
-    path = work_path(spark, folder, "catalog_rejects")
-    sinks.write_table(out, path, mode="overwrite")
-    return sinks.read_written(spark, path)
+    return sinks.write_run(out, work_path(spark, folder, "catalog_rejects"))
 
 
 CATALOG_REJECTS_SQL = with_ctes(
@@ -217,8 +214,8 @@ CATALOG_NULL_COUNTS_SQL = with_ctes(
 
 def catalog_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog staged as a headed, quoted CSV folder and read back as text."""
-    path = work_path(spark, folder, "staging", "catalog_csv")
-    sinks.write_catalog_csv(inputs.catalog(spark, folder), path, mode="overwrite")
+    path = sinks.new_run(work_path(spark, folder, "staging", "catalog_csv"))
+    sinks.write_catalog_csv(inputs.catalog(spark, folder), path)
     back = sinks.read_catalog_csv(spark, path)
     return back.select(
         "movie_id", "title", "genres", "overview", "popularity", "vote_average", "vote_count", "release_year_bins"
@@ -242,17 +239,14 @@ def prepare_dataset(spark: SparkSession, folder: str, refresh: bool = False) ->
     genres are null.
     """
     st = inputs.stages(spark, folder, refresh)
-    sinks.write_table(
-        cat.catalog_null_counts(st), work_path(spark, folder, "reports", "catalog_null_counts"), mode="overwrite"
-    )
+    sinks.write_run(cat.catalog_null_counts(st), work_path(spark, folder, "reports", "catalog_null_counts"))
     inputs.catalog(spark, folder, refresh, built=st)
     catalog_csv_roundtrip(spark, folder)
     inputs.ratings(spark, folder, refresh, refresh_inputs=False)
     combined = inputs.combined(spark, folder, refresh, refresh_inputs=False)
-    sinks.write_table(
+    sinks.write_run(
         combined.where(F.col("genres").isNull()).groupBy("movie_id", "title").agg(F.count(F.lit(1)).alias("n_ratings")),
         work_path(spark, folder, "reports", "null_genre_audit"),
-        mode="overwrite",
     )
     return combined
 
