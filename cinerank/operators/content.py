@@ -41,15 +41,18 @@ def merge_weights(current: dict[str, float], update: dict[str, float]) -> dict[s
     return out
 
 
-def _zeros(k: int):
-    return F.array(*[F.lit(0.0)] * k) if k else F.array().cast("array<double>")
+def _doubles(values: list[float]):
+    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
 
 
-def _dense(sparse: DataFrame, vocab: list[str]) -> DataFrame:
-    """``movie_id, arr``: (movie_id, term, weight) rows laid out over ``vocab``, zeros elsewhere."""
-    m = sparse.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("m"))
-    terms = F.array(*[F.lit(t) for t in vocab]) if vocab else F.array().cast("array<string>")
-    return m.select("movie_id", F.transform(terms, lambda t: F.coalesce(F.try_element_at(F.col("m"), t), F.lit(0.0))).alias("arr"))
+def _tfidf_block(tokens: DataFrame, vocab: list[str], idf: dict[str, float]) -> DataFrame:
+    """``movie_id, block``: unit-length TF-IDF of (movie_id, term) rows, laid out over ``vocab``."""
+    tf = tokens.where(F.col("term").isin(vocab)).groupBy("movie_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    counts = tf.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("counts"))
+    terms = F.array(*[F.lit(t) for t in vocab]).cast("array<string>")
+    weights = F.zip_with(terms, _doubles([idf[t] for t in vocab]), lambda t, w: F.coalesce(F.try_element_at("counts", t), F.lit(0)) * w)
+    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
+    return counts.select("movie_id", weights.alias("weights")).select("movie_id", F.transform("weights", lambda w: w / norm).alias("block"))
 
 
 @dataclass(frozen=True)
@@ -108,6 +111,32 @@ class ContentModel:
         return self.items.select("movie_id", "title", vec.alias("vec"))
 
 
+def encode_items(model: ContentModel, items: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
+    """The model's feature blocks for any movies, laid out like ``model.items``.
+
+    ``items`` holds the columns of ``distinct_items``, one row per movie. New
+    movies are encoded with the fitted vocabularies, ranges and categories:
+    terms and year bins the model has not seen count for nothing.
+    """
+    genre = _tfidf_block(fe.genre_tokens(items), model.genre_vocab, model.genre_idf)
+    overview = _tfidf_block(fe.overview_tokens(items, stop_words), model.overview_vocab, model.overview_idf)
+    years = [F.when(F.col("category") == i, 1.0).otherwise(0.0) for i in range(len(model.year_categories))]
+    return (
+        items.withColumn("category", fe.category_index(model.year_categories))
+        .join(genre.withColumnRenamed("block", "genre"), "movie_id", "left")
+        .join(overview.withColumnRenamed("block", "overview_terms"), "movie_id", "left")
+        .select(
+            "movie_id",
+            "title",
+            F.coalesce("genre", _doubles([0.0] * len(model.genre_vocab))).alias("genre"),
+            F.coalesce("overview_terms", _doubles([0.0] * len(model.overview_vocab))).alias("overview"),
+            F.array(model.vote_avg_range.scale(F.col("vote_average"))).alias("vote_avg"),
+            F.array(model.vote_count_range.scale(F.log1p("vote_count"))).alias("vote_count"),
+            F.array(*years).cast("array<double>").alias("year"),
+        )
+    )
+
+
 def build_content_model(items: DataFrame, max_features: int = 30, stop_words: list[str] | None = None) -> ContentModel:
     """Fit the encoders over ``items`` (distinct movies) and lay out the five blocks.
 
@@ -117,56 +146,22 @@ def build_content_model(items: DataFrame, max_features: int = 30, stop_words: li
     checkpoint_root(items.sparkSession)
     items = items.checkpoint()
     n = items.count()
-    g_tok = fe.genre_tokens(items)
-    g_full = fe._tfidf(g_tok, n)
-    g_vocab_rows = g_full.select("term", "idf").distinct().collect()
-    if len(g_vocab_rows) > fe.MAX_VOCABULARY:
-        raise ValueError(f"{len(g_vocab_rows)} genre terms; too many for a dense block")
-    g_idf = {r["term"]: r["idf"] for r in g_vocab_rows}
-    g_vocab = sorted(g_idf)
-
-    o_tok = fe.overview_tokens(items, stop_words)
-    o_top = fe.top_terms(o_tok, max_features)
-    o_full = fe._tfidf(o_tok.where(F.col("term").isin(*o_top)) if o_top else o_tok.limit(0), n)
-    o_idf = {r["term"]: r["idf"] for r in o_full.select("term", "idf").distinct().collect()}
-    o_vocab = sorted(o_top)
-
-    ranges, cats = fe.fit_votes_and_categories(items)
-    scaled = fe.scale_votes(items, ranges)
-    onehot = fe.one_hot_year_bins(items, cats)
-    year_arr = F.transform(
-        F.sequence(F.lit(0), F.lit(max(len(cats) - 1, 0))) if cats else F.array().cast("array<int>"),
-        lambda i: F.when(i == F.col("category_index"), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
-    g_arr = _dense(g_full.where(F.col("weight") > 0).select("movie_id", "term", "weight"), g_vocab)
-    o_arr = _dense(o_full.where(F.col("weight") > 0).select("movie_id", "term", "weight"), o_vocab)
-    model_items = (
-        items.select("movie_id", "title")
-        .join(g_arr.withColumnRenamed("arr", "genre"), "movie_id", "left")
-        .join(o_arr.withColumnRenamed("arr", "overview"), "movie_id", "left")
-        .join(scaled, "movie_id", "left")
-        .join(onehot.select("movie_id", "category_index"), "movie_id", "left")
-        .select(
-            "movie_id",
-            "title",
-            F.coalesce(F.col("genre"), _zeros(len(g_vocab))).alias("genre"),
-            F.coalesce(F.col("overview"), _zeros(len(o_vocab))).alias("overview"),
-            F.array(F.col("vote_avg_scaled")).alias("vote_avg"),
-            F.array(F.col("vote_count_scaled")).alias("vote_count"),
-            year_arr.alias("year"),
-        )
-    )
-    return ContentModel(
-        items=model_items,
-        genre_vocab=g_vocab,
-        genre_idf=g_idf,
-        overview_vocab=o_vocab,
-        overview_idf=o_idf,
+    genre_idf = fe.fit_idf(fe.genre_tokens(items), n)
+    tokens = fe.overview_tokens(items, stop_words)
+    vocab = sorted(fe.top_terms(tokens, max_features))
+    ranges, categories = fe.fit_votes_and_categories(items)
+    model = ContentModel(
+        items=items,
+        genre_vocab=sorted(genre_idf),
+        genre_idf=genre_idf,
+        overview_vocab=vocab,
+        overview_idf=fe.fit_idf(tokens.where(F.col("term").isin(vocab)), n),
         vote_avg_range=ranges[0],
         vote_count_range=ranges[1],
-        year_categories=cats,
+        year_categories=categories,
         n_items=n,
     )
+    return replace(model, items=encode_items(model, items, stop_words))
 
 
 def resolve_titles(title_queries: DataFrame, items: DataFrame) -> DataFrame:

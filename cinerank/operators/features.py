@@ -91,6 +91,15 @@ def _tfidf(tokens: DataFrame, n_items: int) -> DataFrame:
     )
 
 
+def fit_idf(tokens: DataFrame, n_items: int) -> dict[str, float]:
+    """IDF of every term of (movie_id, term) rows; at most ``MAX_VOCABULARY`` terms."""
+    df = tokens.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df")).limit(MAX_VOCABULARY + 1)
+    rows = df.select("term", (F.log(F.lit(1.0 + n_items) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")).collect()
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError(f"more than {MAX_VOCABULARY} terms; too many for a dense block")
+    return {r["term"]: r["idf"] for r in rows}
+
+
 def genre_tokens(items: DataFrame) -> DataFrame:
     """Lower-cased genre pieces, untrimmed, empty pieces dropped."""
     return (
@@ -189,9 +198,17 @@ def scale_votes(items: DataFrame, ranges: tuple[Range, Range] | None = None) ->
     )
 
 
+def category_index(categories: list[str | None], col: str = "release_year_bins"):
+    """Position of a value among the categories, null for a value not among them."""
+    idx = F.lit(None).cast("int")
+    for i, c in enumerate(categories):
+        idx = F.when(F.col(col).eqNullSafe(F.lit(c)), F.lit(i)).otherwise(idx)
+    return idx
+
+
 def fit_categories(items: DataFrame, col: str = "release_year_bins") -> list[str | None]:
     """Distinct values ascending, with null last when present."""
-    vals = [r[0] for r in items.select(col).distinct().collect()]
+    vals = [r[0] for r in items.select(col).distinct().limit(MAX_VOCABULARY + 1).collect()]
     if len(vals) > MAX_VOCABULARY:
         raise ValueError(f"{len(vals)} categories in {col}; too many to one-hot encode")
     cats: list[str | None] = sorted(v for v in vals if v is not None)
@@ -207,8 +224,4 @@ def one_hot_year_bins(items: DataFrame, categories: list[str | None] | None = No
     zeros when encoded).
     """
     cats = fit_categories(items) if categories is None else categories
-    idx = F.lit(None).cast("int")
-    for i, c in reversed(list(enumerate(cats))):
-        cond = F.col("release_year_bins").isNull() if c is None else (F.col("release_year_bins") == F.lit(c))
-        idx = F.when(cond, F.lit(i)).otherwise(idx)
-    return items.select("movie_id", idx.alias("category_index"), F.col("release_year_bins").alias("category"))
+    return items.select("movie_id", category_index(cats).alias("category_index"), F.col("release_year_bins").alias("category"))

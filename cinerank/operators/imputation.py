@@ -69,11 +69,11 @@ def predict_labels(
     known = terms.join(gains.select("term").distinct(), "term", "left_semi")
     length = known.groupBy("movie_id").agg(F.sum("tf").alias("n"))
     # One row per label: small fitted state, laid out as literals on every movie.
-    per_label = priors.join(defaults, "label").collect()
+    per_label = priors.join(defaults, "label").limit(fe.MAX_VOCABULARY + 1).collect()
     if not per_label:
         return movies.select("movie_id", F.lit(UNKNOWN).alias("genres"))
     if len(per_label) > fe.MAX_VOCABULARY:
-        raise ValueError(f"{len(per_label)} labels; too many to score densely")
+        raise ValueError(f"more than {fe.MAX_VOCABULARY} labels; too many to score densely")
     table = F.array(
         *[
             F.struct(F.lit(r["label"]).alias("label"), F.lit(r["log_prior"]).alias("lp"), F.lit(r["log_unseen"]).alias("lu"))

@@ -154,3 +154,13 @@ def test_saved_model_reloads_identically(spark, model):
     ra = sorted(tuple(r) for r in ct.similar_items(model, q, 3).collect())
     rb = sorted(tuple(r) for r in ct.similar_items(again, q, 3).collect())
     assert ra == rb
+
+
+def test_new_movies_are_encoded_with_the_fitted_state(spark, model, prepared):
+    items = fe.distinct_items(prepared[4])
+    assert sorted(map(repr, ct.encode_items(model, items).collect())) == sorted(map(repr, model.items.collect()))
+    # A made-up movie with one known genre among unseen terms and an unseen release bin.
+    row = (99, "New", "zzz qqq", "Action|Unseen", None, None, "2099")
+    new = ct.encode_items(model, spark.createDataFrame([row], items.schema)).first()
+    assert dict(zip(model.genre_vocab, new.genre)) == {g: float(g == "action") for g in model.genre_vocab}
+    assert set(new.overview) | set(new.year) == {0.0} and new.vote_avg == new.vote_count == [0.0]
