@@ -8,8 +8,9 @@ only pairs that meet in a probed cluster are scored, with the same blocked
 kernel as the exact search. Listed scores are exact; only neighbours outside
 the probed clusters can be missed.
 
-Large clusters are cut into sub-blocks of at most ``block_rows`` items so a
-crowded cluster never lands whole on one task. A source that finds fewer than
+Crowded clusters are cut into parts of about ``block_rows``, the items stored
+there and those searching there alike, and each pair of parts is one group. So
+no task gets a whole crowded cluster. A source that finds fewer than
 ``top_n`` candidates is searched again exactly, so every source gets a full
 list.
 """
@@ -29,8 +30,6 @@ from ..session import checkpoint_root
 from .content import ContentModel
 from .similarity import DEFAULT_BLOCK_ROWS, grouped_top_k, top_k_neighbours
 
-MAX_CLUSTERS = 1024
-
 _RANKED_SCHEMA = "movie_id BIGINT, vec ARRAY<DOUBLE>, near ARRAY<INT>"
 
 
@@ -66,7 +65,7 @@ def approx_similar_items(
         "movie_id", "vec", F.zip_with("vec", scale_arr, lambda a, b: a * b).alias("x")
     ).cache()
     n = vecs.count()
-    k = n_clusters or max(1, min(MAX_CLUSTERS, round(math.sqrt(n))))
+    k = n_clusters or max(1, round(math.sqrt(n)))
     probes = min(k, n_probe or max(5, math.ceil(math.sqrt(k))))
     km = KMeans(k=k, seed=seed, featuresCol="xv", predictionCol="home", maxIter=20).fit(
         vecs.select("movie_id", array_to_vector("x").alias("xv"))
@@ -75,13 +74,23 @@ def approx_similar_items(
     # Read three times below (cluster sizes, stored side, probing side): computed once.
     checkpoint_root(vecs.sparkSession)
     ranked = vecs.mapInPandas(_nearest_clusters(centers, probes), _RANKED_SCHEMA).checkpoint()
-    sizes = ranked.groupBy(F.col("near")[0].alias("home")).count().collect()
-    subs = max(1, math.ceil(max(r["count"] for r in sizes) / block_rows))
-    dst = ranked.select(
-        F.col("movie_id").alias("dst_id"),
-        "vec",
-        F.col("near")[0].alias("cluster"),
-        F.pmod(F.xxhash64("movie_id"), F.lit(subs)).cast("int").alias("sub"),
+    home = F.col("near")[0].alias("cluster")
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int")
+    stored = ranked.groupBy(home).agg(parts.alias("stored_parts"))
+    searching = ranked.select(F.explode("near").alias("cluster")).groupBy("cluster").agg(parts.alias("searching_parts"))
+    cuts = stored.join(searching, "cluster")
+
+    def part_of(key: str, n_parts: str):
+        return F.pmod(F.xxhash64(key), F.col(n_parts)).cast("int")
+
+    def every_part(n_parts: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
+
+    dst = (
+        ranked.select(F.col("movie_id").alias("dst_id"), "vec", home)
+        .join(cuts, "cluster")
+        .withColumn("stored_part", part_of("dst_id", "stored_parts"))
+        .withColumn("searching_part", every_part("searching_parts"))
     )
     src = (
         ranked.select(
@@ -90,9 +99,11 @@ def approx_similar_items(
             F.zip_with("vec", F.array(*[F.lit(w) for w in model.position_weights(weights)]), lambda a, b: a * b).alias("vec"),
             F.explode("near").alias("cluster"),
         )
-        .withColumn("sub", F.explode(F.sequence(F.lit(0), F.lit(subs - 1))))
+        .join(cuts, "cluster")
+        .withColumn("searching_part", part_of("src_id", "searching_parts"))
+        .withColumn("stored_part", every_part("stored_parts"))
     )
-    found = grouped_top_k(src, dst, top_n, ["src_id"], ["cluster", "sub"], self_col="self_id").cache()
+    found = grouped_top_k(src, dst, top_n, ["src_id"], ["cluster", "stored_part", "searching_part"], self_col="self_id").cache()
     want = min(top_n, n - 1)
     short = found.groupBy("src_id").count().where(F.col("count") >= want).select("src_id")
     missing = vecs.select(F.col("movie_id").alias("src_id"), "vec").join(short, "src_id", "left_anti")

@@ -237,9 +237,9 @@ def grouped_top_k(
 ) -> DataFrame:
     """Top ``k`` per source among destinations that share a group with it.
 
-    ``src`` and ``dst`` both carry ``group_cols``; a source may appear in
-    several groups and each destination should appear in one, so a pair is
-    scored at most once. Same output as ``top_k_neighbours``.
+    ``src`` and ``dst`` both carry ``group_cols``; both may appear in several
+    groups, but a source and a destination should share at most one, so that a
+    pair is scored once. Same output as ``top_k_neighbours``.
     """
     src_cols = key_cols + ([self_col] if self_col and self_col not in key_cols else [])
     # Fresh column expressions on both sides: the two sides often come from one table.

@@ -77,3 +77,11 @@ def test_approximate_lists_are_exact_scores_with_recall(model):
         recalls.append(min(hits, 10) / 10)
     assert len(per_src) == len(ids)
     assert np.mean(recalls) >= 0.9
+
+
+def test_crowded_clusters_are_cut_without_losing_pairs(model):
+    got = {}
+    # Probing all of three clusters, cut into parts of 20 items, has to give the exact lists.
+    for r in approximate.approx_similar_items(model, 5, n_clusters=3, n_probe=3, block_rows=20).orderBy("src_id", "rank").collect():
+        got.setdefault(r.src_id, []).append(r.movie_id)
+    assert got == _brute_top(model, 5)[0]
