@@ -1,9 +1,9 @@
 """Distributions of catalog columns: equal-width histograms and Gaussian kernel densities.
 
-Ranges, bandwidths and grids are a few numbers per column, fitted on the
-driver from one aggregate row. The data side is pre-aggregated to
-(value, frequency) pairs before any grid expansion, so repeated values (years,
-vote averages) are evaluated once.
+Histogram ranges are two numbers per column, fitted on the driver. Densities
+keep one row of range and bandwidth per group. The data side is pre-aggregated
+to (value, frequency) pairs before any grid expansion, so repeated values
+(years, vote averages) are evaluated once.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.binning import left_closed_bin, linear_edges
 
-# Largest density grid (groups × points) shipped to every task.
-BROADCAST_GRID_ROWS = 200_000
-
 
 def _long_values(df: DataFrame, columns: list[str], group: str = "column_name") -> DataFrame:
     stack = "stack({n}, {parts}) AS ({g}, value)".format(
@@ -78,7 +75,6 @@ def kernel_density(
     the group's minimum to its maximum, or over ``x_range``. Groups with fewer
     than two values or no spread give no rows.
     """
-    spark = df.sparkSession
     if columns is not None:
         long = _long_values(df, columns, group_name)
     else:
@@ -87,29 +83,22 @@ def kernel_density(
             F.col("value").isNotNull()
         )
     freq = long.groupBy(group_name, "value").agg(F.count(F.lit(1)).alias("f"))
-    stats = long.groupBy(group_name).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"), F.min("value").alias("a"), F.max("value").alias("b")
-    ).collect()
-    grid = []
-    for r in stats:
-        n, s = r["n"], r["s"]
-        if n < 2 or s is None or not s > 0:
-            continue
-        h = s * n ** (-0.2)
-        lo, hi = x_range if x_range else (r["a"], r["b"])
-        step = (hi - lo) / (points - 1)
-        for p in range(points):
-            x = hi if p == points - 1 else lo + p * step
-            grid.append((r[group_name], p, x, h, float(n)))
-    schema = f"{group_name} STRING, point INT, x DOUBLE, h DOUBLE, n DOUBLE"
-    grid_df = spark.createDataFrame(grid, schema)
+    lo, hi = map(F.lit, x_range) if x_range else (F.min("value"), F.max("value"))
+    fitted = (
+        long.groupBy(group_name)
+        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.stddev_samp("value").alias("s"), lo.alias("lo"), hi.alias("hi"))
+        .where((F.col("n") >= 2) & (F.col("s") > 0))
+        .withColumn("h", F.col("s") * F.pow("n", F.lit(-0.2)))
+    )
+    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    x = F.when(F.col("point") == points - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * step)
     z = (F.col("x") - F.col("value")) / F.col("h")
     kern = F.col("f") * F.exp(-(z * z) / F.lit(2.0))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    # The grid holds `points` rows per group; it is broadcast only below a fixed row bound.
-    side = F.broadcast(grid_df) if len(grid) <= BROADCAST_GRID_ROWS else grid_df
     return (
-        freq.join(side, group_name)
+        freq.join(fitted, group_name)
+        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", x)
         .groupBy(group_name, "point", "x")
         .agg(F.sum(kern / norm).alias("density"))
         .select(group_name, "point", "x", "density")

@@ -76,7 +76,7 @@ def approx_dataset_counts(df: DataFrame, user: str = "customer_id", item: str =
 
 
 def describe_columns(
-    df: DataFrame, columns: list[str], quantiles: tuple[float, ...] = (0.25, 0.5, 0.75), buckets: int = 256
+    df: DataFrame, columns: list[str], quantiles: tuple[float, ...] = (0.25, 0.5, 0.75), buckets: int | None = None
 ) -> DataFrame:
     """Per column: count, null_count, mean, std (sample), min, q25, median, q75, max.
 
@@ -84,8 +84,8 @@ def describe_columns(
     least p·count values ≤ v, found exactly from the table of distinct
     (column, value, frequency):
 
-    1. each column's [min, max] is cut into ``buckets`` equal-width ranges
-       (two numbers per column, fitted on the driver);
+    1. the table is dealt to ranges of (column, value) that hold about equally
+       many values, however they are spread (``buckets`` sets their number);
     2. a small table of per-bucket totals gives each bucket's offset, the
        number of values in lower buckets;
     3. a running sum over values within each (column, bucket), plus that
@@ -109,24 +109,9 @@ def describe_columns(
     # One row per distinct (column, value): far smaller than the input. It is
     # read several times below, so it is checkpointed once to the shared folder.
     checkpoint_root(df.sparkSession)
-    freq = (
-        long.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("f"))
-        .checkpoint()
-    )
-    ranges = {
-        r["column_name"]: (r["lo"], r["hi"])
-        for r in freq.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
-    }
-    bucket = F.lit(0)
-    for c in columns:
-        lo, hi = ranges.get(c, (None, None))
-        if lo is None or hi == lo:
-            continue
-        b = F.least(F.floor((F.col("value") - F.lit(lo)) * F.lit(buckets / (hi - lo))), F.lit(buckets - 1))
-        bucket = F.when(F.col("column_name") == c, b).otherwise(bucket)
-    freq_b = freq.withColumn("bucket", bucket.cast("int"))
+    freq = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("f"))
+    ranges = freq.repartitionByRange(*([buckets] if buckets else []), "column_name", "value")
+    freq_b = ranges.withColumn("bucket", F.spark_partition_id()).checkpoint()
     totals = freq_b.groupBy("column_name", "bucket").agg(F.sum("f").alias("t"))
     w_off = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("column_name", "bucket", F.coalesce(F.sum("t").over(w_off), F.lit(0)).alias("off"))
