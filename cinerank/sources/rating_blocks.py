@@ -56,7 +56,9 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
     id_text = F.expr("substring(s, 1, length(s) - 1)")
     header_id = F.when(id_text.rlike(INTEGER_PATTERN), id_text.try_cast("bigint"))
     hdr = F.when(is_header, F.struct(F.col("line_no").alias("h_line"), header_id.alias("h_movie")))
-    lines = lines.withColumn("hdr", hdr)
+    # Most lines have nothing to strip, so each travels with one text instead of two.
+    stripped = F.when(F.col("s") != F.col("line"), F.col("s"))
+    lines = lines.withColumns({"hdr": hdr, "stripped": stripped}).drop("s")
 
     # 1. Header in force within the chunk.
     w_in = (
@@ -64,7 +66,9 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
         .orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    filled = lines.withColumn("in_chunk", F.last("hdr", ignorenulls=True).over(w_in))
+    filled = lines.withColumn("in_chunk", F.last("hdr", ignorenulls=True).over(w_in)).withColumn(
+        "s", F.coalesce("stripped", "line")
+    )
 
     # 2. Header in force at the start of each chunk, from a table of one row per chunk.
     #    Only header lines and per-file line counts are shuffled here: both are tiny.
