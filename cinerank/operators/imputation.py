@@ -20,6 +20,8 @@ is at least ``min_share``. A movie without any known overview term gets
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,16 +106,22 @@ def predict_labels(
     )
 
 
-def impute_genres(catalog: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
+def impute_genres(
+    catalog: DataFrame, stop_words: list[str] | None = None, predictor: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``movie_id, genres, imputed``: catalog genres with the missing ones predicted.
 
     Movies with genres keep them verbatim (imputed false); the others get
-    predicted labels or Unknown (imputed true).
+    predicted labels or Unknown (imputed true). ``predictor`` stands in for
+    the built-in model: it gets the catalog rows without genres and returns
+    ``movie_id, genres``, one row per movie; movies it leaves out stay null.
     """
     labelled = catalog.where(F.col("genres").isNotNull())
     missing = catalog.where(F.col("genres").isNull())
-    model = fit_naive_bayes(labelled, stop_words=stop_words)
-    predicted = predict_labels(missing, model, stop_words=stop_words)
+    if predictor is None:
+        predicted = predict_labels(missing, fit_naive_bayes(labelled, stop_words=stop_words), stop_words=stop_words)
+    else:
+        predicted = missing.select("movie_id").join(predictor(missing).select("movie_id", "genres"), "movie_id", "left")
     kept = labelled.select("movie_id", "genres", F.lit(False).alias("imputed"))
     return kept.unionByName(predicted.select("movie_id", "genres", F.lit(True).alias("imputed")))
 

@@ -57,3 +57,11 @@ def test_held_out_accuracy_beats_majority(spark):
     base = sum(1 for r in rows if majority in r.truth.split("|"))
     assert len(rows) > 20
     assert hits > base, (hits, base, len(rows))
+
+
+def test_callers_own_predictor(spark):
+    rows = [(1, "Drama", "a"), (2, None, "ships"), (3, None, None)]
+    movies = spark.createDataFrame(rows, "movie_id BIGINT, genres STRING, overview STRING")
+    out = imp.impute_genres(movies, predictor=lambda m: m.where("overview = 'ships'").withColumn("genres", F.lit("Adventure")))
+    assert {tuple(r) for r in out.collect()} == {(1, "Drama", False), (2, "Adventure", True), (3, None, True)}
+    assert {r.movie_id: r.genres for r in imp.patch_genres(movies, out).collect()} == {1: "Drama", 2: "Adventure", 3: None}
