@@ -217,6 +217,23 @@ def similar_items_all(model: ContentModel, top_n: int = 10, weights: dict[str, f
     return top.select("src_id", "rank", F.col("dst_id").alias("movie_id"), "score")
 
 
+def nearest_to_new(model: ContentModel, encoded: DataFrame, top_n: int = 10) -> DataFrame:
+    """``line_no, new_title, rank, movie_id, title, score``: the model's items nearest to new movies.
+
+    ``encoded`` comes from ``encode_items``, with line numbers as ids. Votes
+    below the fitted range are negative, so they count against an item's.
+    """
+    new = replace(model, items=encoded).unit_vectors().select(F.col("movie_id").alias("line_no"), "vec")
+    dst = model.unit_vectors().select(F.col("movie_id").alias("dst_id"), "vec")
+    top = top_k_neighbours(new, dst, top_n, ["line_no"], weights=model.position_weights())
+    titles = model.items.select(F.col("movie_id").alias("dst_id"), "title")
+    return (
+        top.join(encoded.select(F.col("movie_id").alias("line_no"), F.col("title").alias("new_title")), "line_no")
+        .join(titles, "dst_id")
+        .select("line_no", "new_title", "rank", F.col("dst_id").alias("movie_id"), "title", "score")
+    )
+
+
 def user_profiles(model: ContentModel, history: DataFrame) -> DataFrame:
     """``customer_id, vec``: the mean unit vector over each customer's distinct history.
 

@@ -22,10 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import split_labels
+from ..session import checkpoint_root
 from . import features as fe
 
 UNKNOWN = "Unknown"
@@ -106,22 +108,45 @@ def predict_labels(
     )
 
 
+def ask_predictor(movies: DataFrame, vocabulary: DataFrame, predictor: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """``movie_id, genres`` from a predictor that answers batches of overviews with '|'-joined labels.
+
+    Of each answer, the distinct labels found in ``vocabulary`` (``label``)
+    stay, in their order; an answer without any becomes Unknown, and a null
+    answer, which stands for a failed prediction, stays null. The answers are
+    checkpointed, so that later steps do not ask again.
+    """
+
+    @F.pandas_udf("string")
+    def answer(overviews: pd.Series) -> pd.Series:
+        return predictor(overviews)
+
+    checkpoint_root(movies.sparkSession)
+    answers = movies.select("movie_id", F.trim(answer("overview"), F.lit(" \t\r\n")).alias("answer")).checkpoint()
+    pieces = answers.select("movie_id", F.posexplode(F.array_distinct(split_labels(F.col("answer")))).alias("place", "label"))
+    known = pieces.join(vocabulary, "label", "left_semi").groupBy("movie_id").agg(F.array_sort(F.collect_list(F.struct("place", "label"))).alias("labels"))
+    genres = F.coalesce(F.array_join("labels.label", "|"), F.lit(UNKNOWN))
+    return answers.join(known, "movie_id", "left").select("movie_id", F.when(F.col("answer").isNotNull(), genres).alias("genres"))
+
+
 def impute_genres(
-    catalog: DataFrame, stop_words: list[str] | None = None, predictor: Callable[[DataFrame], DataFrame] | None = None
+    catalog: DataFrame, stop_words: list[str] | None = None, predictor: Callable[[pd.Series], pd.Series] | None = None
 ) -> DataFrame:
     """``movie_id, genres, imputed``: catalog genres with the missing ones predicted.
 
     Movies with genres keep them verbatim (imputed false); the others get
     predicted labels or Unknown (imputed true). ``predictor`` stands in for
-    the built-in model: it gets the catalog rows without genres and returns
-    ``movie_id, genres``, one row per movie; movies it leaves out stay null.
+    the built-in model, for example to call a hosted one: it gets a batch of
+    overviews and returns one text of '|'-joined labels for each, or null
+    where it failed. Only labels that the catalog already uses are kept.
     """
     labelled = catalog.where(F.col("genres").isNotNull())
     missing = catalog.where(F.col("genres").isNull())
     if predictor is None:
         predicted = predict_labels(missing, fit_naive_bayes(labelled, stop_words=stop_words), stop_words=stop_words)
     else:
-        predicted = missing.select("movie_id").join(predictor(missing).select("movie_id", "genres"), "movie_id", "left")
+        labels = labelled.select(F.explode(split_labels(F.col("genres"))).alias("label")).where("label != ''").distinct()
+        predicted = ask_predictor(missing, labels, predictor)
     kept = labelled.select("movie_id", "genres", F.lit(False).alias("imputed"))
     return kept.unionByName(predicted.select("movie_id", "genres", F.lit(True).alias("imputed")))
 

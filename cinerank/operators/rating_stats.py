@@ -187,3 +187,26 @@ def approx_quantiles(activity: DataFrame, col: str = "ratings_count", probs: tup
     return arr.select(F.posexplode("q").alias("i", "value")).select(
         F.get(ps, F.col("i")).alias("p"), F.col("value").cast("bigint").alias("value")
     )
+
+
+def customer_retention(ratings: DataFrame) -> DataFrame:
+    """``cohort_year, cohort_month, months_since, cohort_size, active, share``.
+
+    A cohort is all customers whose earliest rating falls in one month;
+    ``active`` counts those who rated again so many months later. Ratings
+    without a date are passed over. The one shuffle of ratings carries each
+    customer's distinct months, combined before it.
+    """
+    month = F.col("year") * 12 + F.col("month") - 1
+    months = ratings.where(month.isNotNull()).groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    since = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("m")).withColumn("months_since", F.col("m") - F.col("cohort"))
+    active = since.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active"))
+    size = F.first("active").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return active.withColumn("cohort_size", size).select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since").cast("int").alias("months_since"),
+        "cohort_size",
+        "active",
+        (F.col("active") / F.col("cohort_size")).alias("share"),
+    )

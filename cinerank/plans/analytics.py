@@ -467,3 +467,20 @@ POPULARITY_DENSITY_BY_GENRE_SQL = with_ctes(
     ),
     _KD_SELECT.format(group="genre"),
 )
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month still rate movies in each later month."""
+    return rs.customer_retention(inputs.ratings(spark, folder))
+
+
+CUSTOMER_RETENTION_SQL = with_ctes(
+    PREPARED_CTES
+    + """,
+dated AS (SELECT DISTINCT customer_id, year * 12 + month - 1 AS m FROM ratings WHERE year IS NOT NULL AND month IS NOT NULL),
+starts AS (SELECT customer_id, min(m) AS cohort FROM dated GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM starts GROUP BY cohort)""",
+    """SELECT (cohort // 12)::INTEGER AS cohort_year, (cohort % 12 + 1)::INTEGER AS cohort_month,
+              (m - cohort)::INTEGER AS months_since, cohort_size, count(*) AS active, count(*) / cohort_size AS share
+       FROM dated JOIN starts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, m, cohort_size""",
+)

@@ -12,13 +12,15 @@ import threading
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import approximate
+from ..operators import approximate, co_ratings
 from ..operators import content as ct
 from ..operators import features as fe
 from ..operators.sampling import sample_users as sample_of
 from ..session import work_path
 from ..sources import sinks
+from ..sources.details import coerce_numbers
 from ..sources.model_store import load_content_model, save_content_model
 from . import inputs
 from .sql_parts import PREPARED_CTES, with_ctes
@@ -463,3 +465,96 @@ y_arr AS (SELECT i.movie_id,
        FROM items i CROSS JOIN vr LEFT JOIN g_arr g USING (movie_id) LEFT JOIN o_arr o USING (movie_id)
        LEFT JOIN y_arr y USING (movie_id)""",
 )
+
+
+# ---------------------------------------------------------------- new movies and co-rated movies
+
+
+def _new_movies(spark: SparkSession, folder: str, model: ct.ContentModel) -> DataFrame:
+    """Feature blocks of the details rows whose title no title line has; their line number is the id."""
+    details, titles = inputs.details(spark, folder), inputs.titles(spark, folder)
+    new = coerce_numbers(details.where(F.col("title").isNotNull()).join(titles.select("title"), "title", "left_anti"))
+    columns = [F.col("line_no").alias("movie_id"), "title", "overview", "genres", "vote_average", "vote_count"]
+    items = new.select(*columns, F.lit(None).cast("string").alias("release_year_bins")).fillna({"overview": ""})
+    return ct.encode_items(model, items)
+
+
+def encode_new_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature blocks of movies that the saved content model was fitted without."""
+    return _new_movies(spark, folder, content_model(spark, folder)).withColumnRenamed("movie_id", "line_no")
+
+
+def new_movie_neighbours(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    """The ten rated movies most like each new movie, by the saved content model."""
+    model = content_model(spark, folder)
+    return ct.nearest_to_new(model, _new_movies(spark, folder, model), top_n)
+
+
+def co_rated_movies(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    """For every movie, the ten movies whose raters overlap most with its own; written as a table."""
+    top = co_ratings.co_rated_movies(_history(spark, folder), top_n)
+    titles = inputs.catalog(spark, folder).select("movie_id", "title")
+    named = top.join(titles, "movie_id", "left").select("src_id", "rank", "movie_id", "title", "common", "score")
+    return sinks.write_run(named, work_path(spark, folder, "co_rated"))
+
+
+CO_RATED_MOVIES_SQL = with_ctes(
+    PREPARED_CTES
+    + """,
+hist AS (SELECT DISTINCT customer_id, movie_id FROM combined),
+raters AS (SELECT movie_id, count(*) AS n FROM hist GROUP BY movie_id),
+pairs AS (SELECT a.movie_id AS src_id, b.movie_id, count(*) AS common
+          FROM hist a JOIN hist b ON a.customer_id = b.customer_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+scored AS (SELECT p.*, common / sqrt(x.n * y.n) AS score
+           FROM pairs p JOIN raters x ON x.movie_id = p.src_id JOIN raters y ON y.movie_id = p.movie_id)""",
+    """SELECT src_id, rank::INTEGER AS rank, movie_id, title, common, score
+       FROM (SELECT *, row_number() OVER (PARTITION BY src_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM scored)
+       JOIN catalog USING (movie_id) WHERE rank <= 10""",
+)
+
+# New movies with their blocks as term weights and scaled votes.
+_NEW_MOVIES = """,
+new_m AS (SELECT line_no, title, coalesce(overview, '') AS overview, genres, vote_average, vote_count FROM details_num
+          WHERE title IS NOT NULL AND title NOT IN (SELECT title FROM titles WHERE title IS NOT NULL)),
+ng_tok AS (SELECT line_no, unnest(string_split(lower(genres), '|')) AS term FROM new_m WHERE genres IS NOT NULL),
+no_tok AS (SELECT line_no, unnest(regexp_extract_all(lower(overview), '[\\p{L}\\p{N}_]{2,}')) AS term FROM new_m),
+ng_raw AS (SELECT line_no, term, count(*) * (ln((1 + (SELECT n FROM n_items)) / (1 + df)) + 1) AS w
+           FROM ng_tok JOIN g_df USING (term) GROUP BY line_no, term, df),
+no_raw AS (SELECT line_no, term, count(*) * (ln((1 + (SELECT n FROM n_items)) / (1 + df)) + 1) AS w
+           FROM no_tok JOIN o_df USING (term) GROUP BY line_no, term, df),
+ng AS (SELECT line_no, term, w / sqrt(sum(w * w) OVER (PARTITION BY line_no)) AS weight FROM ng_raw),
+no AS (SELECT line_no, term, w / sqrt(sum(w * w) OVER (PARTITION BY line_no)) AS weight FROM no_raw),
+nv AS (SELECT line_no, title,
+              CASE WHEN vr.a1 = vr.a0 THEN 0.0 ELSE coalesce((vote_average - vr.a0) / (vr.a1 - vr.a0), 0.0) END AS va,
+              CASE WHEN vr.c1 = vr.c0 OR vote_count <= -1 THEN 0.0
+                   ELSE coalesce((ln(1 + CASE WHEN vote_count > -1 THEN vote_count END) - vr.c0) / (vr.c1 - vr.c0), 0.0) END AS vc
+       FROM new_m, vr)"""
+
+ENCODE_NEW_MOVIES_SQL = with_ctes(
+    _FEATURE_CTES
+    + _NEW_MOVIES
+    + """,
+g_arr AS (SELECT line_no, list(coalesce(weight, 0.0) ORDER BY v.term) AS genre
+          FROM new_m CROSS JOIN (SELECT term FROM g_df) v LEFT JOIN ng USING (line_no, term) GROUP BY line_no),
+o_arr AS (SELECT line_no, list(coalesce(weight, 0.0) ORDER BY v.term) AS overview
+          FROM new_m CROSS JOIN (SELECT term FROM o_df) v LEFT JOIN no USING (line_no, term) GROUP BY line_no),
+y AS (SELECT list(CASE WHEN bin IS NULL THEN 1.0 ELSE 0.0 END ORDER BY bin ASC NULLS LAST) AS year FROM (SELECT DISTINCT bin FROM unit))""",
+    """SELECT line_no, title, coalesce(genre, []::DOUBLE[]) AS genre, coalesce(overview, []::DOUBLE[]) AS overview,
+              [va] AS vote_avg, [vc] AS vote_count, year
+       FROM nv LEFT JOIN g_arr USING (line_no) LEFT JOIN o_arr USING (line_no), y""",
+)
+
+NEW_MOVIE_NEIGHBOURS_SQL = with_ctes(
+    _FEATURE_CTES
+    + _NEW_MOVIES
+    + f""",
+g_cos AS (SELECT line_no, movie_id, sum(a.weight * b.weight) AS genre FROM ng a JOIN genre_w b USING (term) GROUP BY 1, 2),
+o_cos AS (SELECT line_no, movie_id, sum(a.weight * b.weight) AS overview FROM no a JOIN overview_w b USING (term) GROUP BY 1, 2),
+blocks AS (SELECT line_no, nv.title AS new_title, u.movie_id, u.title, coalesce(g.genre, 0.0) AS genre, coalesce(o.overview, 0.0) AS overview,
+                  sign(nv.va) * u.va AS vote_avg, sign(nv.vc) * u.vc AS vote_count, CASE WHEN u.bin IS NULL THEN 1.0 ELSE 0.0 END AS year
+           FROM nv CROSS JOIN unit u LEFT JOIN g_cos g USING (line_no, movie_id) LEFT JOIN o_cos o USING (line_no, movie_id)),
+scored AS (SELECT *, {_weighted(ct.DEFAULT_WEIGHTS)} AS score FROM blocks)""",
+    """SELECT line_no, new_title, rank::INTEGER AS rank, movie_id, title, score
+       FROM (SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY round(score, 9) DESC, movie_id) AS rank FROM scored)
+       WHERE rank <= 10""",
+)

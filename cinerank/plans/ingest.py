@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_features as add_calendar
 from ..functions.labels import explode_labels
 from ..operators import catalog as cat
-from ..operators import imputation
+from ..operators import imputation, title_matching
 from ..session import work_path
 from ..sources import sinks
 from ..sources.details import coerce_detail_numbers as coerce_numbers_of
@@ -187,6 +187,14 @@ CATALOG_REJECTS_SQL = with_ctes(
 )
 
 
+def closest_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """For each title without details, the closest details title without a title line.
+
+    Movies lost to spelling differences show up with a small distance.
+    """
+    return title_matching.closest_titles(inputs.titles(spark, folder), inputs.details(spark, folder))
+
+
 def catalog_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column at the joined, complete and final stages."""
     return cat.catalog_null_counts(inputs.stages(spark, folder))

@@ -30,6 +30,7 @@ NAMES = [
     "numeric_histogram",
     "kernel_density",
     "popularity_density_by_genre",
+    "customer_retention",
 ]
 
 

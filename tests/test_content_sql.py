@@ -26,6 +26,9 @@ NAMES = [
     "feature_agreement",
     "weights_from_agreement",
     "tuned_similar_items",
+    "encode_new_movies",
+    "new_movie_neighbours",
+    "co_rated_movies",
 ]
 
 

@@ -60,8 +60,11 @@ def test_held_out_accuracy_beats_majority(spark):
 
 
 def test_callers_own_predictor(spark):
-    rows = [(1, "Drama", "a"), (2, None, "ships"), (3, None, None)]
+    # Answers keyed by made-up overviews: padding, repeats, unknown labels, no label at all, a failure.
+    answers = {"ships": " Drama|Action|Drama\n", "war": "Nonesuch|Action", "fog": "Unknown", "ice": None}
+    rows = [(1, "Drama||Action", "a"), (2, None, "ships"), (3, None, "war"), (4, None, "fog"), (5, None, "ice")]
     movies = spark.createDataFrame(rows, "movie_id BIGINT, genres STRING, overview STRING")
-    out = imp.impute_genres(movies, predictor=lambda m: m.where("overview = 'ships'").withColumn("genres", F.lit("Adventure")))
-    assert {tuple(r) for r in out.collect()} == {(1, "Drama", False), (2, "Adventure", True), (3, None, True)}
-    assert {r.movie_id: r.genres for r in imp.patch_genres(movies, out).collect()} == {1: "Drama", 2: "Adventure", 3: None}
+    out = imp.impute_genres(movies, predictor=lambda overviews: overviews.map(answers))
+    want = {1: "Drama||Action", 2: "Drama|Action", 3: "Action", 4: imp.UNKNOWN, 5: None}
+    assert {tuple(r) for r in out.collect()} == {(m, g, m != 1) for m, g in want.items()}
+    assert {r.movie_id: r.genres for r in imp.patch_genres(movies, out).collect()} == want
