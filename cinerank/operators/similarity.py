@@ -44,6 +44,9 @@ DEFAULT_BLOCK_ROWS = 8192
 # its blocks are smaller: at most about a million rows per task.
 ALL_PAIRS_BLOCK_ROWS = 1024
 _CHUNK = 512
+# Sources are cut into this many blocks even when fewer would hold them, so that
+# searches over small tables run in parallel; blocks do not get smaller than a chunk.
+MIN_SOURCE_BLOCKS = 16
 
 
 def _block_of(cols: list[str], n_blocks: int):
@@ -131,7 +134,8 @@ def top_k_neighbours(
     # counted to size the blocks and then scored, so they are computed once.
     checkpoint_root(src.sparkSession)
     src = src.checkpoint()
-    bs = _n_blocks(src, block_rows)
+    n_src = src.count()
+    bs = max(1, math.ceil(n_src / block_rows), min(MIN_SOURCE_BLOCKS, math.ceil(n_src / _CHUNK)))
     bd = _n_blocks(dst, block_rows)
     src_cols = key_cols + ([self_col] if self_col and self_col not in key_cols else [])
     # Fresh column expressions on both sides: the two sides often come from one table.
