@@ -7,6 +7,7 @@ follows from how far its group has to grow or shrink.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -29,9 +30,7 @@ FLATTENING = 0.7
 KEPT_SHARE = 0.5
 #: Largest error of a margin, as a share of all tokens, at which raking stops.
 TOLERANCE = 0.005
-#: Raking also stops when a sweep leaves more than this share of the error.
-STALLED = 0.9
-MAX_SWEEPS = 30
+MAX_SWEEPS = 200
 CELLS_PER_TASK = 200_000
 #: Scales tried to meet the kept share, as powers of two.
 SCALES = np.exp2(np.arange(-12, 12.01, 0.25))
@@ -101,33 +100,68 @@ def flattened_targets(cells: DataFrame, margin: str) -> DataFrame:
     return staged(totals.withColumn("target", F.col("target") / everything))
 
 
+def _largest_error(weighted: DataFrame, margins: list[str]) -> float:
+    """Largest error of a margin, measured like ``TOLERANCE``."""
+    errors = [weighted.groupBy(m).agg(F.abs(F.sum("weight") - F.first(f"{m}_target")).alias("off")).select("off") for m in margins]
+    return reduce(DataFrame.union, errors).agg(F.max("off")).first()[0] or 0.0
+
+
+def _raked_in_one_task(weighted: DataFrame, margins: list[str]) -> DataFrame:
+    """All sweeps over a table of cells that fits in one task."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        cells = pa.Table.from_batches(held).combine_chunks()
+        weight, groups = cells["weight"].to_numpy(), []
+        for margin in margins:
+            group = cells[margin].chunk(0).dictionary_encode("encode").indices.to_numpy()
+            target = np.zeros(group.max() + 1)
+            target[group] = cells[f"{margin}_target"].to_numpy()
+            groups.append((group, target))
+        for _ in range(MAX_SWEEPS):
+            for group, target in groups:
+                now = np.bincount(group, weight)
+                weight = weight * np.divide(target, now, out=np.zeros_like(now), where=now > 0)[group]
+            if max(np.abs(np.bincount(group, weight) - target).max() for group, target in groups) < TOLERANCE:
+                break
+        yield from cells.set_column(cells.schema.get_field_index("weight"), "weight", pa.array(weight)).to_batches()
+
+    return weighted.coalesce(1).mapInArrow(sweep, weighted.schema)
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Add ``weight``, the share of tokens each cell should have, to a table of cells.
 
     ``cells`` has one row per combination of the margins with its ``tokens``;
     ``targets`` maps each margin to a table (value, target). Starts from the
     shares the cells have and stops when no margin is off by more than
-    ``TOLERANCE``, or when a sweep hardly helps any more because no weights
-    meet all targets. Values without a target get weight zero; targets without
-    cells are passed over. Null is a value of its own.
+    ``TOLERANCE``, or after ``MAX_SWEEPS``; an error that is left then, as when
+    no weights meet all targets, is logged. Values without a target get weight
+    zero; targets without cells are passed over. Null is a value of its own.
     """
     everything = cells.agg(F.sum("tokens")).first()[0] or 1
-    weighted = cells.withColumn("weight", F.col("tokens") / everything)
+    weighted = cells.withColumn("weight", F.coalesce(F.col("tokens") / everything, F.lit(0.0)))
     for margin, wanted in targets.items():
         wanted = wanted.select(F.col("value"), F.col("target").alias(f"{margin}_target"))
         weighted = weighted.join(wanted, F.col(margin).eqNullSafe(F.col("value")), "left").drop("value").fillna(0.0, [f"{margin}_target"])
-    weighted, off_before = staged(weighted), float("inf")
-    for _ in range(MAX_SWEEPS):
-        for margin in targets:
-            factors = weighted.groupBy(F.col(margin).alias("value")).agg((F.first(f"{margin}_target") / F.nullif(F.sum("weight"), F.lit(0.0))).alias("factor"))
-            weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))).drop("value", "factor")
-        weighted = staged(weighted)
-        margins = [weighted.groupBy(margin).agg(F.abs(F.sum("weight") - F.first(f"{margin}_target")).alias("off")).select("off") for margin in targets]
-        off = reduce(DataFrame.union, margins).agg(F.max("off")).first()[0] or 0.0
-        if off < TOLERANCE or off > STALLED * off_before:
-            break
-        off_before = off
-    return weighted.drop(*[f"{margin}_target" for margin in targets])
+    weighted, margins = staged(weighted), list(targets)
+    if weighted.count() <= CELLS_PER_TASK:
+        weighted = staged(_raked_in_one_task(weighted, margins))
+        off = _largest_error(weighted, margins)
+    else:
+        for _ in range(MAX_SWEEPS):
+            for margin in margins:
+                factors = weighted.groupBy(F.col(margin).alias("value")).agg((F.first(f"{margin}_target") / F.nullif(F.sum("weight"), F.lit(0.0))).alias("factor"))
+                weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))).drop("value", "factor")
+            weighted = staged(weighted)
+            off = _largest_error(weighted, margins)
+            if off < TOLERANCE:
+                break
+    if off >= TOLERANCE:
+        logging.getLogger(__name__).warning("Not all targets were met in %d sweeps: the largest error is %.2g of all tokens", MAX_SWEEPS, off)
+    return weighted.drop(*[f"{margin}_target" for margin in margins])
 
 
 def sampling_rates(weighted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:

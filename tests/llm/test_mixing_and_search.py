@@ -27,6 +27,29 @@ def test_raking_meets_the_targets(spark):
     assert kept[0] == pytest.approx(0.4, abs=0.02) and kept[1] <= 1
 
 
+@pytest.mark.parametrize("cells_per_task", [mixing.CELLS_PER_TASK, 1])
+def test_slow_raking_goes_on_until_targets_are_met(spark, monkeypatch, caplog, cells_per_task):
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+    # Sources of nearly one language each: a sweep leaves most of the error.
+    cells = spark.createDataFrame([("a", "en", 497), ("a", "de", 3), ("b", "en", 3), ("b", "de", 497)], "source string, lang string, tokens long")
+    source = spark.createDataFrame([("a", 0.7), ("b", 0.3)], "value string, target double")
+    lang = spark.createDataFrame([("en", 0.5), ("de", 0.5)], "value string, target double")
+    raked = mixing.rake(cells, {"source": source, "lang": lang})
+    assert raked.columns == [*cells.columns, "weight"]
+    weights = {(r.source, r.lang): r.weight for r in raked.collect()}
+    assert weights["a", "en"] + weights["a", "de"] == pytest.approx(0.7, abs=0.01)
+    assert weights["a", "en"] + weights["b", "en"] == pytest.approx(0.5, abs=0.01)
+    assert not caplog.records
+
+
+def test_raking_reports_targets_that_cannot_be_met(spark, caplog):
+    cells = spark.createDataFrame([("a", "en", 50), ("b", "de", 50)], "source string, lang string, tokens long")
+    source = spark.createDataFrame([("a", 0.7), ("b", 0.3)], "value string, target double")
+    lang = spark.createDataFrame([("en", 0.5), ("de", 0.5)], "value string, target double")
+    assert mixing.rake(cells, {"source": source, "lang": lang}).count() == 2
+    assert "targets" in caplog.text
+
+
 def test_hot_source_shrinks(spark):
     rows = [(i, f"some words number {i} " * 5, "en" if i % 3 else "de", "hot" if i < 1500 else f"s{i % 5}") for i in range(2500)]
     docs = docs_of(spark, rows)
