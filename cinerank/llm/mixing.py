@@ -28,8 +28,8 @@ TOPIC_ROUNDS = 6
 FLATTENING = 0.7
 #: Share of all tokens that the sample should hold.
 KEPT_SHARE = 0.5
-#: Largest error of a margin, as a share of all tokens, at which raking stops.
-TOLERANCE = 0.005
+#: Largest error of any value of a margin, as a share of the value's own target, at which raking stops.
+TOLERANCE = 0.01
 MAX_SWEEPS = 200
 CELLS_PER_TASK = 200_000
 #: Scales tried to meet the kept share, as powers of two.
@@ -101,8 +101,8 @@ def flattened_targets(cells: DataFrame, margin: str) -> DataFrame:
 
 
 def _largest_error(weighted: DataFrame, margins: list[str]) -> float:
-    """Largest error of a margin, measured like ``TOLERANCE``."""
-    errors = [weighted.groupBy(m).agg(F.abs(F.sum("weight") - F.first(f"{m}_target")).alias("off")).select("off") for m in margins]
+    """Largest error of any value of a margin, as a share of the value's own target."""
+    errors = [weighted.groupBy(m).agg(F.abs(F.sum("weight") / F.nullif(F.first(f"{m}_target"), F.lit(0.0)) - 1).alias("off")).select("off") for m in margins]
     return reduce(DataFrame.union, errors).agg(F.max("off")).first()[0] or 0.0
 
 
@@ -124,7 +124,7 @@ def _raked_in_one_task(weighted: DataFrame, margins: list[str]) -> DataFrame:
             for group, target in groups:
                 now = np.bincount(group, weight)
                 weight = weight * np.divide(target, now, out=np.zeros_like(now), where=now > 0)[group]
-            if max(np.abs(np.bincount(group, weight) - target).max() for group, target in groups) < TOLERANCE:
+            if all((np.abs(np.bincount(group, weight) - target) <= TOLERANCE * target).all() for group, target in groups):
                 break
         yield from cells.set_column(cells.schema.get_field_index("weight"), "weight", pa.array(weight)).to_batches()
 
@@ -136,10 +136,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``cells`` has one row per combination of the margins with its ``tokens``;
     ``targets`` maps each margin to a table (value, target). Starts from the
-    shares the cells have and stops when no margin is off by more than
-    ``TOLERANCE``, or after ``MAX_SWEEPS``; an error that is left then, as when
-    no weights meet all targets, is logged. Values without a target get weight
-    zero; targets without cells are passed over. Null is a value of its own.
+    shares the cells have and stops when no value's share is off its target by
+    more than ``TOLERANCE`` of that target, or after ``MAX_SWEEPS``; an error
+    that is left then, as when no weights meet all targets, is logged. Values
+    without a target get weight zero; targets without cells are passed over.
+    Null is a value of its own.
     """
     everything = cells.agg(F.sum("tokens")).first()[0] or 1
     weighted = cells.withColumn("weight", F.coalesce(F.col("tokens") / everything, F.lit(0.0)))
@@ -157,10 +158,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                 weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))).drop("value", "factor")
             weighted = staged(weighted)
             off = _largest_error(weighted, margins)
-            if off < TOLERANCE:
+            if off <= TOLERANCE:
                 break
-    if off >= TOLERANCE:
-        logging.getLogger(__name__).warning("Not all targets were met in %d sweeps: the largest error is %.2g of all tokens", MAX_SWEEPS, off)
+    if off > TOLERANCE:
+        logging.getLogger(__name__).warning("Not all targets were met in %d sweeps: the largest error is %.2g of a target", MAX_SWEEPS, off)
     return weighted.drop(*[f"{margin}_target" for margin in margins])
 
 

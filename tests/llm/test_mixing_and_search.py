@@ -50,6 +50,20 @@ def test_raking_reports_targets_that_cannot_be_met(spark, caplog):
     assert "targets" in caplog.text
 
 
+def test_small_sources_meet_their_own_targets(spark):
+    random = np.random.default_rng(4)
+    sources = [("hot", 100_000)] + [(f"s{i}", 1000) for i in range(200)]
+    cells = spark.createDataFrame(
+        [(s, l, t, int(n * share) + 1) for s, n in sources for (l, t), share in zip([(l, t) for l in ["en", "de", "fr"] for t in range(4)], random.dirichlet(np.full(12, 0.3)))],
+        "source string, lang string, topic int, tokens long",
+    )
+    targets = {m: mixing.flattened_targets(cells, m) for m in mixing.MARGINS}
+    raked = mixing.rake(cells, targets)
+    for margin, wanted in targets.items():
+        now = {r[0]: r[1] for r in raked.groupBy(margin).agg(F.sum("weight")).collect()}
+        assert now == pytest.approx({r.value: r.target for r in wanted.collect()}, rel=0.011)
+
+
 def test_hot_source_shrinks(spark):
     rows = [(i, f"some words number {i} " * 5, "en" if i % 3 else "de", "hot" if i < 1500 else f"s{i % 5}") for i in range(2500)]
     docs = docs_of(spark, rows)
