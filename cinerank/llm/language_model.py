@@ -29,8 +29,6 @@ SIZE = 24
 NOISE_UNITS = 64
 BATCH = 2048
 RATE = 0.1
-#: One training word in so many is an example for the model.
-EXAMPLE_RATE = 8
 #: Words rarer than one in so many are looked up by a join; at most this many others are sent to every task.
 COMMON_WORDS = 1 << 20
 COUNTED_AT_ONCE = 1 << 21
@@ -196,7 +194,7 @@ def train_nce(parameters: np.ndarray, last: np.ndarray, before: np.ndarray, targ
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Train on every partition of the ``text`` column at once; average by number of examples."""
+    """Train on every token of the ``text`` column, all partitions at once; average by number of examples."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     start = start_parameters(vocabulary.unit_counts)
     noise = (vocabulary.unit_counts + 0.5) / (vocabulary.unit_counts + 0.5).sum()
@@ -214,10 +212,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             for _, _, data, bounds in text_blocks(batch.column(0)):
                 tokens = tokens_of(data, bounds, shared.value)
                 last, before = contexts_of(tokens)
-                chosen = np.flatnonzero(mixed(tokens.keys + np.arange(len(tokens.keys), dtype=np.uint64)) % np.uint64(EXAMPLE_RATE) == 0)
-                examples.append((last[chosen], before[chosen], tokens.units[chosen]))
-            if sum(len(e[2]) for e in examples) > COUNTED_AT_ONCE:
-                learn()
+                examples.append((last, before, tokens.units))
+                if sum(len(e[2]) for e in examples) > COUNTED_AT_ONCE:
+                    learn()
         if examples:
             learn()
         if total:

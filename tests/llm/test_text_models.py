@@ -94,6 +94,14 @@ def test_language_model_beats_word_counts_on_held_out_texts(corpus):
     assert rows[0] > rows[1]
 
 
+def test_language_model_learns_from_every_token(spark):
+    texts = docs_of(spark, [(i, f"word{i} follows") for i in range(300)]).select("text")
+    vocabulary = language_model.fit_vocabulary(language_model.count_words(texts))
+    moved = np.abs(language_model.train(texts, vocabulary) - language_model.start_parameters(vocabulary.unit_counts))
+    # Each of the 302 units comes before another one, most of them once.
+    assert (moved[:302, : language_model.SIZE].max(1) > 1e-9).all()
+
+
 def test_unit_probabilities_sum_to_one():
     scorer = language_model.Scorer(language_model.start_parameters(np.arange(language_model.UNITS)))
     units = np.arange(language_model.UNITS)
