@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import bpe, exact_dedup, language_model, licenses, mixing, quality, simhash, toxicity, unigram, vector_search
+from cinerank.llm import bpe, exact_dedup, language_model, licenses, mixing, odd_sketches, quality, simhash, toxicity, unigram, vector_search
 from cinerank.sources.tables import read_table
 
 
@@ -59,6 +59,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, folder))
 
 
+def shared_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that share most of its word shingles."""
+    return odd_sketches.near_duplicates(documents(spark, folder))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of their decoding."""
     encoded = bpe.encode_texts(documents(spark, folder), _tokenizer("word_bpe_49k.json", tokenizer_dir))
