@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import bpe, exact_dedup, language_model, licenses, mixing, odd_sketches, quality, simhash, toxicity, unigram, vector_search
+from cinerank.llm import bpe, exact_dedup, language_model, licenses, mixing, odd_sketches, quality, ranked_search, simhash, toxicity, unigram, vector_search
 from cinerank.sources.tables import read_table
 
 
@@ -59,6 +59,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, folder))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item."""
+    return ranked_search.rank_documents(documents(spark, folder), read_table(spark, folder, "benchmark"), top=20)
+
+
 def shared_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of documents that share most of its word shingles."""
     return odd_sketches.near_duplicates(documents(spark, folder))

@@ -55,10 +55,10 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, shingle_words: int = SHIN
         if last - first >= shingle_words:
             sets.append(distinct(rolled[first : last - shingle_words + 1]))
         else:
-            value = np.uint64(last - first)
-            for word in words.hashes[first:last]:
-                value = mixed(value * _STEP + word)
-            sets.append(np.full(min(last - first, 1), value, np.uint64))
+            value = np.full(min(last - first, 1), last - first, np.uint64)
+            for i in range(first, last):
+                value = mixed(value * _STEP + words.hashes[i : i + 1])
+            sets.append(value)
     return np.concatenate(sets), np.cumsum([0, *map(len, sets)])
 
 
