@@ -8,9 +8,12 @@ differ estimate high similarities closely, so most chance meetings in a band
 end there. What remains is decided on the full sets.
 
 A band may hold any number of documents, so its pairs are never listed. Members
-are compared with a few hubs first, and with four times as many in every
-further round, but only as long as the band spans more than one group of linked
-documents. In the last round every member is a hub, so no link between groups is lost.
+are compared with one hub first, and with many more in every further round, but
+only as long as the band spans more than one group of linked documents. Before
+each further round, a document's shingles that occur in other groups too are
+counted. They bound its similarity to any document there, which settles most
+members of a crowded band without a comparison. In the last round every member
+is a hub, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
@@ -34,7 +37,7 @@ SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
 #: Sketches may underestimate a similarity by this much, five standard errors at the threshold.
 SKETCH_MARGIN = 0.2
-HUB_GROWTH = 4
+HUB_GROWTH = 16
 
 _STEP = np.uint64(BASE)
 _FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
@@ -129,11 +132,12 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
         for batch in batches:
             for _, _, data, bounds in text_blocks(batch.column(0)):
                 shingles, at = shingle_sets(data, bounds, shingle_words)
-                sets = [shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), pa.array(sets, pa.binary())], ["digest", "shingles"])
+                digests = [xxhash.xxh3_128_digest(shingles[a:b].data) for a, b in zip(at[:-1], at[1:])]
+                sets = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), sets], ["digest", "shingles"])
 
     wanted = nodes.select(F.col("doc_id").alias("wanted_id")).distinct()
-    found = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi").select("text").mapInArrow(compute, "digest binary, shingles binary")
+    found = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi").select("text").mapInArrow(compute, "digest binary, shingles array<long>")
     return found.join(nodes.select("node", "digest"), "digest").select("node", "shingles").dropDuplicates(["node"])
 
 
@@ -143,8 +147,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, similar_percent: int) -> DataFra
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            values, offsets = zip(*((c.values.to_numpy(), c.offsets.to_numpy()) for c in (batch.column(2), batch.column(3))))
+            for i in range(len(batch)):
+                x, y = (v[at[i] : at[i + 1]] for v, at in zip(values, offsets))
                 common = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
                 keep.append(100 * common >= similar_percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)], ["a", "b"])
@@ -162,9 +167,35 @@ def _close_sketches(nodes: DataFrame, pairs: DataFrame, similar_percent: int) ->
     return pairs.join(other, "b").join(one, "a").filter(sizes_fit & likely).select("a", "b")
 
 
-def _is_hub(node: Column, least: Column, size: Column, hubs: int) -> Column:
-    """Whether a band's member is one of its hubs: the least one and about ``hubs`` others."""
-    return (node == least) | (F.pmod(F.xxhash64(node), F.lit(1 << 20)) * size < hubs * (1 << 20))
+def _reachable(sets: DataFrame, rooted: DataFrame, similar_percent: int) -> DataFrame:
+    """Nodes that may still be similar to a node of another group: ``node``, ``n`` (set size) and ``common``.
+
+    ``rooted`` holds distinct (node, root). ``common`` counts the shingles that
+    occur under other roots too, the most that a set there can share.
+    """
+    shingles = sets.join(rooted, "node").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    bridges = shingles.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("shingle")
+    common = shingles.join(bridges, "shingle").groupBy("node").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("common"))
+    return common.filter(100 * F.col("common") >= similar_percent * F.col("n"))
+
+
+def _between_groups(bands: DataFrame) -> DataFrame:
+    """The rows of bands whose members have different roots."""
+    spread = bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    return bands.join(spread.select("band"), "band", "left_semi")
+
+
+def _hub_pairs(members: DataFrame, hubs: int, similar_percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of a band's members with its hubs: the least member and about ``hubs`` others.
+
+    Members have ``n`` and ``common`` as ``_reachable`` gives them; pairs that these rule out are not made.
+    """
+    is_hub = (F.col("node") == F.col("least")) | (F.pmod(F.xxhash64("node"), F.lit(1 << 20)) * F.col("size") < hubs * (1 << 20))
+    centres = members.filter(is_hub).select("band", *[F.col(c).alias(f"hub_{c}") for c in ("node", "root", "n", "common")])
+    common = F.least("common", "hub_common")
+    possible = 100 * common >= similar_percent * (F.col("n") + F.col("hub_n") - common)
+    pairs = members.join(centres, (members["band"] == centres["band"]) & (F.col("root") != F.col("hub_root")) & possible)
+    return pairs.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
 
 
 def linked_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int, similar_percent: int) -> DataFrame:
@@ -173,38 +204,26 @@ def linked_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int, similar_p
     ``nodes`` holds one row per distinct set: ``node``, ``digest``, ``doc_id``
     of one of its documents, ``n_shingles``, ``bands`` and ``sketch``.
     """
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    banded = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    open_bands = staged(banded.join(shared, "band"))
-    sets = staged(_full_sets(docs, nodes.join(open_bands.select("node").distinct(), "node", "left_semi"), shingle_words))
-    slim = staged(nodes.select("node", "n_shingles", "sketch").join(open_bands.select("node").distinct(), "node", "left_semi"))
-    links = tested = roots = None
+    members = staged(banded.join(shared, "band").withColumn("root", F.col("node")).withColumn("common", F.col("n")))
+    met = staged(nodes.join(members.select("node").distinct(), "node", "left_semi"))
+    sets = staged(_full_sets(docs, met, shingle_words))
+    tested = links = met.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     hubs = 0
     while True:
-        members = open_bands.withColumn("root", F.col("node"))
-        if roots is not None:
-            members = open_bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            spread = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-            members = staged(members.join(spread.select("band"), "band", "left_semi"))
-            open_bands = members.drop("root")
-        largest = members.agg(F.max("size")).first()[0]
-        if largest is None or hubs // HUB_GROWTH >= largest:
-            return roots if roots is not None else connected_components(members.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        centres = members.filter(_is_hub(F.col("node"), F.col("least"), F.col("size"), hubs)).select("band", F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-        pairs = (
-            members.join(centres, "band")
-            .filter("root != hub_root")
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-            .distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = staged(_close_sketches(slim, pairs, similar_percent))
-        tested = pairs if tested is None else tested.union(pairs)
-        similar = staged(_similar(pairs, sets, similar_percent))
-        links = similar if links is None else links.union(similar)
+        pairs = _hub_pairs(members, hubs, similar_percent).join(tested, ["a", "b"], "left_anti")
+        pairs = staged(_close_sketches(met, pairs, similar_percent))
+        tested, links = tested.union(pairs), links.union(staged(_similar(pairs, sets, similar_percent)))
         roots = connected_components(links)
+        largest = members.agg(F.max("size")).first()[0]
+        if largest is None or hubs >= largest:
+            return roots
         hubs = max(hubs, 1) * HUB_GROWTH
+        members = members.drop("root", "common", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        members = staged(_between_groups(members))
+        reachable = _reachable(sets, members.select("node", "root").distinct(), similar_percent)
+        members = staged(_between_groups(members.join(reachable, "node")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
