@@ -189,12 +189,14 @@ def _hub_pairs(members: DataFrame, hubs: int, similar_percent: int) -> DataFrame
     """Distinct pairs (a, b) of a band's members with its hubs: the least member and about ``hubs`` others.
 
     Members have ``n`` and ``common`` as ``_reachable`` gives them; pairs that these rule out are not made.
+    Where ``bands`` lists all bands of a member, a pair is made only in the first one it shares.
     """
     is_hub = (F.col("node") == F.col("least")) | (F.pmod(F.xxhash64("node"), F.lit(1 << 20)) * F.col("size") < hubs * (1 << 20))
-    centres = members.filter(is_hub).select("band", *[F.col(c).alias(f"hub_{c}") for c in ("node", "root", "n", "common")])
+    centres = members.filter(is_hub).select("band", *[F.col(c).alias(f"hub_{c}") for c in ("node", "root", "n", "common", "bands")])
     common = F.least("common", "hub_common")
     possible = 100 * common >= similar_percent * (F.col("n") + F.col("hub_n") - common)
-    pairs = members.join(centres, (members["band"] == centres["band"]) & (F.col("root") != F.col("hub_root")) & possible)
+    first_met = F.coalesce(F.array_min(F.array_intersect("bands", "hub_bands")) == members["band"], F.lit(True))
+    pairs = members.join(centres, (members["band"] == centres["band"]) & (F.col("root") != F.col("hub_root")) & possible & first_met)
     return pairs.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
 
 
@@ -206,7 +208,7 @@ def linked_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int, similar_p
     """
     banded = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = staged(banded.join(shared, "band").withColumn("root", F.col("node")).withColumn("common", F.col("n")))
+    members = staged(banded.join(shared, "band").select("*", F.col("node").alias("root"), F.col("n").alias("common"), F.lit(None).cast("array<long>").alias("bands")))
     met = staged(nodes.join(members.select("node").distinct(), "node", "left_semi"))
     sets = staged(_full_sets(docs, met, shingle_words))
     tested = links = met.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
@@ -220,10 +222,10 @@ def linked_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int, similar_p
         if largest is None or hubs >= largest:
             return roots
         hubs = max(hubs, 1) * HUB_GROWTH
-        members = members.drop("root", "common", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        members = members.select("node", "band", "least", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         members = staged(_between_groups(members))
         reachable = _reachable(sets, members.select("node", "root").distinct(), similar_percent)
-        members = staged(_between_groups(members.join(reachable, "node")))
+        members = staged(_between_groups(members.join(reachable.join(met.select("node", "bands"), "node"), "node")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
