@@ -192,11 +192,11 @@ def _hub_pairs(members: DataFrame, hubs: int, similar_percent: int) -> DataFrame
     Where ``bands`` lists all bands of a member, a pair is made only in the first one it shares.
     """
     is_hub = (F.col("node") == F.col("least")) | (F.pmod(F.xxhash64("node"), F.lit(1 << 20)) * F.col("size") < hubs * (1 << 20))
-    centres = members.filter(is_hub).select("band", *[F.col(c).alias(f"hub_{c}") for c in ("node", "root", "n", "common", "bands")])
+    centres = members.filter(is_hub).select(*[F.col(c).alias(f"hub_{c}") for c in ("band", "node", "root", "n", "common", "bands")])
     common = F.least("common", "hub_common")
     possible = 100 * common >= similar_percent * (F.col("n") + F.col("hub_n") - common)
-    first_met = F.coalesce(F.array_min(F.array_intersect("bands", "hub_bands")) == members["band"], F.lit(True))
-    pairs = members.join(centres, (members["band"] == centres["band"]) & (F.col("root") != F.col("hub_root")) & possible & first_met)
+    first_met = F.coalesce(F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("band"), F.lit(True))
+    pairs = members.join(centres, (F.col("band") == F.col("hub_band")) & (F.col("root") != F.col("hub_root")) & possible & first_met)
     return pairs.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
 
 
