@@ -13,8 +13,9 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..functions.calendar import calendar_features
+from ..functions.calendar import calendar_features, parse_iso_date
 from ..operators.catalog import CatalogStages, catalog_stages
 from ..session import work_path
 from ..sources import tables
@@ -66,6 +67,7 @@ def parse_ratings(
     weekend_start: int = 6,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     keep: tuple[str, ...] = (),
+    dated: bool = False,
 ) -> DataFrame:
     """Parsed rating lines of catalog movies with calendar columns.
 
@@ -73,8 +75,12 @@ def parse_ratings(
     outside the catalog is dropped whole and never lends its id to a
     neighbour. The filter is a semi join on the catalog's movie ids, which
     Spark broadcasts when the id list is small and shuffles otherwise.
+    With ``dated`` there is also ``rated_on``, the rating's date, null where its text is not one.
     """
-    parsed = calendar_features(read_rating_blocks(lines, chunk_lines, keep), weekend_start=weekend_start)
+    blocks = read_rating_blocks(lines, chunk_lines, keep)
+    if dated:
+        blocks = blocks.withColumn("rated_on", parse_iso_date(F.col("date")))
+    parsed = calendar_features(blocks, weekend_start=weekend_start)
     return parsed.join(catalog_df.select("movie_id"), "movie_id", "left_semi")
 
 
@@ -93,6 +99,18 @@ def ratings(spark: SparkSession, folder: str, refresh: bool = False, refresh_inp
     )
 
 
+def dated_ratings(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
+    """``movie_id, customer_id, rating, rated_on`` of every rating with a valid date, written once and reused."""
+    return materialize(
+        spark,
+        work_path(spark, folder, "dated_ratings"),
+        lambda: parse_ratings(rating_lines(spark, folder), catalog(spark, folder, refresh), dated=True)
+        .where(F.col("rated_on").isNotNull())
+        .select("movie_id", "customer_id", "rating", "rated_on"),
+        refresh,
+    )
+
+
 def combine(ratings_df: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """Ratings with their movie's catalog columns attached (inner join on movie_id).
 

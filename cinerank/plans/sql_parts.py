@@ -178,6 +178,17 @@ combined AS (
 )
 
 
+# Ratings of catalog movies with their dates; invalid dates are left out.
+DATED_CTES = (
+    PREPARED_CTES
+    + """,
+dated AS (
+  SELECT movie_id, customer_id, rating, d AS rated_on FROM rating_calendar
+  WHERE d IS NOT NULL AND movie_id IN (SELECT movie_id FROM catalog)
+)"""
+)
+
+
 def with_ctes(ctes: str, select: str) -> str:
     """A full statement: ``WITH <ctes> <select>``."""
     return "WITH" + ctes + "\n" + select.strip() + "\n"

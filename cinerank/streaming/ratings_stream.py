@@ -26,7 +26,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +39,7 @@ ANY_AGE = "36500d"
 RATING_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
 VERSION_SCHEMA = "file_name STRING, batch BIGINT, run BIGINT"
 RATINGS_SCHEMA = (
-    "movie_id BIGINT, customer_id BIGINT, rating INT, month INT, year INT, weekday INT, is_weekday BOOLEAN, " + VERSION_SCHEMA
+    "movie_id BIGINT, customer_id BIGINT, rating INT, month INT, year INT, weekday INT, is_weekday BOOLEAN, rated_on DATE, " + VERSION_SCHEMA
 )
 
 
@@ -87,7 +87,7 @@ def ingest_ratings(
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = _files_in(batch)
         landed = spark.read.schema(RATING_LINES_SCHEMA).parquet(landing).where(F.col("file_name").isin(files))
-        _write_versions(parse_ratings(landed, ids, keep=("file_name",)), files, ratings_out, batch_id)
+        _write_versions(parse_ratings(landed, ids, keep=("file_name",), dated=True), files, ratings_out, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -119,7 +119,7 @@ def ingest_rating_text_files(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ratings = parse_ratings(number_tagged_lines(batch), ids, keep=("file_name",))
+        ratings = parse_ratings(number_tagged_lines(batch), ids, keep=("file_name",), dated=True)
         _write_versions(ratings, _files_in(batch), ratings_out, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -130,7 +130,7 @@ def ingest_rating_text_files(
 def read_ingested(spark: SparkSession, ratings_out: str) -> DataFrame:
     """The ingested ratings table."""
     versions = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out)
-    return _newest_versions(versions, "movie_id").drop("file_name", "batch", "run")
+    return _newest_versions(versions, "movie_id").drop("rated_on", "file_name", "batch", "run")
 
 
 def _start_partials(
@@ -191,6 +191,19 @@ def genre_stats_stream(
     return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
 
 
+def weekly_counts_stream(
+    spark: SparkSession, ratings_out: str, out: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Running number of ratings per movie and week (from Monday) of the rating date."""
+
+    def summarise(ratings: DataFrame) -> DataFrame:
+        week = F.date_sub("rated_on", F.weekday("rated_on")).alias("week_start")
+        return ratings.where("rated_on IS NOT NULL").groupBy("file_name", week, "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+
+    return _start_partials(spark, ratings_out, summarise, out, checkpoint, max_files_per_trigger, available_now)
+
+
 def current_totals(spark: SparkSession, out: str, keys: list[str], sums: list[str], schema: str) -> DataFrame:
     """The aggregate's current result: the newest partials of all rating files added up per key."""
     partials = _newest_versions(spark.read.schema(f"{schema}, {VERSION_SCHEMA}").parquet(out), sums[0])
@@ -219,3 +232,19 @@ def genre_stats(spark: SparkSession, out: str) -> DataFrame:
         (F.col("s") / F.col("n")).alias("avg_rating"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_rating"),
     )
+
+
+def trending_movies(spark: SparkSession, out: str, catalog: DataFrame, top_n: int = 10) -> DataFrame:
+    """The movies whose ratings rose most in each week, from the weekly partials.
+
+    ``week_start, rank, movie_id, title, n_ratings, rise``; ``rise`` compares
+    with the week before, where a movie without ratings counts as zero. Late
+    ratings change their own week and the rise of the next one.
+    """
+    weeks = current_totals(spark, out, ["week_start", "movie_id"], ["n_ratings"], "week_start DATE, movie_id BIGINT, n_ratings BIGINT")
+    earlier = Window.partitionBy("movie_id").orderBy("week_start")
+    follows = F.lag("week_start").over(earlier) == F.date_sub("week_start", 7)
+    rise = F.col("n_ratings") - F.when(follows, F.lag("n_ratings").over(earlier)).otherwise(0)
+    best = Window.partitionBy("week_start").orderBy(F.desc("rise"), "movie_id")
+    ranked = weeks.withColumn("rise", rise).where("rise > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n)
+    return ranked.join(catalog.select("movie_id", "title"), "movie_id").select("week_start", "rank", "movie_id", "title", "n_ratings", "rise")

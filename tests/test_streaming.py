@@ -116,3 +116,28 @@ def test_ingest_raw_text_files(spark):
     got = rsm.read_ingested(spark, out)
     want = parse_ratings(rl, catalog)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_trending_movies_follow_late_parts_and_old_dates(spark):
+    """Ratings made up so that a late file changes an earlier week and the rise after it."""
+    catalog = spark.createDataFrame([(1, "One", None), (2, "Two", None)], "movie_id long, title string, genres string")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, agg = (os.path.join(base, x) for x in ("landing", "ratings", "weeks"))
+    arrivals = [
+        ("new.txt", ["1:", "7,3,2005-03-08", "8,3,2005-03-13", "9,4,2005-03-09", "2:", "7,1,2005-03-10"]),
+        ("old.txt", ["1:", "5,5,2005-03-01", "6,5,2005-02-28", "2:", "5,2,2005-02-01", "6,2,bad date"]),
+    ]
+    found = []
+    for n, (name, lines) in enumerate(arrivals):
+        rows = [(100 * n + i, name, i, line) for i, line in enumerate(lines, 1)]
+        spark.createDataFrame(rows, rsm.RATING_LINES_SCHEMA).write.mode("append").parquet(landing)
+        rsm.ingest_ratings(spark, landing, catalog, out, os.path.join(base, "ck")).awaitTermination()
+        rsm.weekly_counts_stream(spark, out, agg, os.path.join(base, "ck_weeks")).awaitTermination()
+        found.append({(str(r.week_start), r.rank): (r.title, r.n_ratings, r.rise) for r in rsm.trending_movies(spark, agg, catalog).collect()})
+    assert found[0] == {("2005-03-07", 1): ("One", 3, 3), ("2005-03-07", 2): ("Two", 1, 1)}
+    assert found[1] == {
+        ("2005-01-31", 1): ("Two", 1, 1),
+        ("2005-02-28", 1): ("One", 2, 2),
+        ("2005-03-07", 1): ("One", 3, 1),
+        ("2005-03-07", 2): ("Two", 1, 1),
+    }
