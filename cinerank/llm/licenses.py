@@ -108,6 +108,26 @@ def evaluate_expression(expression: str) -> tuple[float, frozenset[str]] | None:
     return values[0] if len(values) == 1 else None
 
 
+def leading_expression(text: str) -> str:
+    """The part of a text that its license expression takes up: it ends before the first word that cannot continue it."""
+    kept, depth, operand_next = [], 0, True
+    for part in _EXPRESSION_PART.findall(text):
+        joins = part.upper() in _PRECEDENCE
+        if operand_next:
+            if part == ")" or joins:
+                break
+            depth += part == "("
+            operand_next = part == "("
+        elif part == ")" and depth:
+            depth -= 1
+        elif joins:
+            operand_next = True
+        else:
+            break
+        kept.append(part)
+    return " ".join(kept)
+
+
 class LicenseScanner:
     """Finds notices and license tags in one text after another."""
 
@@ -135,7 +155,7 @@ class LicenseScanner:
                 found.add(label)
                 freedom.append(FREEDOM.get(label, UNKNOWN_FREEDOM))
         for line in _TAG_LINE.findall(text) if tagged else ():
-            if value := evaluate_expression(line.decode("utf-8", "replace")):
+            if value := evaluate_expression(leading_expression(line.decode("utf-8", "replace"))):
                 freedom.append(value[0])
                 found |= value[1]
         return (

@@ -93,11 +93,21 @@ def describer(docs: DataFrame, centres: np.ndarray) -> Callable[[Column], Column
     return describe
 
 
-def flattened_targets(cells: DataFrame, margin: str) -> DataFrame:
-    """(value, target): shares of tokens per value of a margin, flattened and scaled to sum to one."""
-    totals = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(FLATTENING)).alias("target"))
-    everything = totals.agg(F.sum("target")).first()[0] or 1.0
-    return staged(totals.withColumn("target", F.col("target") / everything))
+def flattened_targets(cells: DataFrame, margin: str, kept_share: float | None = None) -> DataFrame:
+    """(value, target): shares of tokens per value of a margin, flattened and scaled to sum to one.
+
+    For a sample of ``kept_share`` of all tokens no value is asked for more
+    than it has; the others share what is left.
+    """
+    totals = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("tokens"))
+    totals = totals.withColumn("flat", F.pow("tokens", F.lit(FLATTENING)))
+    sums = totals.agg(F.sum("flat").alias("flat"), F.sum("tokens").alias("tokens")).first()
+    flat, most = F.col("flat") / (sums.flat or 1.0), F.lit(float("inf"))
+    if kept_share is not None:
+        most = F.col("tokens") / float((sums.tokens or 1) * kept_share)
+    reached = totals.agg(*[F.sum(F.least(most, flat * float(scale))) for scale in SCALES]).first()
+    scale = float(np.interp(1.0, np.array([r or 0 for r in reached], float), SCALES))
+    return staged(totals.select("value", F.least(most, flat * scale).alias("target")))
 
 
 def _largest_error(weighted: DataFrame, margins: list[str]) -> float:
@@ -114,7 +124,7 @@ def _raked_in_one_task(weighted: DataFrame, margins: list[str]) -> DataFrame:
         if not held:
             return
         cells = pa.Table.from_batches(held).combine_chunks()
-        weight, groups = cells["weight"].to_numpy(), []
+        weight, most, groups = cells["weight"].to_numpy(), cells["most"].to_numpy(), []
         for margin in margins:
             group = cells[margin].chunk(0).dictionary_encode("encode").indices.to_numpy()
             target = np.zeros(group.max() + 1)
@@ -123,7 +133,7 @@ def _raked_in_one_task(weighted: DataFrame, margins: list[str]) -> DataFrame:
         for _ in range(MAX_SWEEPS):
             for group, target in groups:
                 now = np.bincount(group, weight)
-                weight = weight * np.divide(target, now, out=np.zeros_like(now), where=now > 0)[group]
+                weight = np.minimum(weight * np.divide(target, now, out=np.zeros_like(now), where=now > 0)[group], most)
             if all((np.abs(np.bincount(group, weight) - target) <= TOLERANCE * target).all() for group, target in groups):
                 break
         yield from cells.set_column(cells.schema.get_field_index("weight"), "weight", pa.array(weight)).to_batches()
@@ -131,19 +141,22 @@ def _raked_in_one_task(weighted: DataFrame, margins: list[str]) -> DataFrame:
     return weighted.coalesce(1).mapInArrow(sweep, weighted.schema)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float | None = None) -> DataFrame:
     """Add ``weight``, the share of tokens each cell should have, to a table of cells.
 
     ``cells`` has one row per combination of the margins with its ``tokens``;
     ``targets`` maps each margin to a table (value, target). Starts from the
     shares the cells have and stops when no value's share is off its target by
     more than ``TOLERANCE`` of that target, or after ``MAX_SWEEPS``; an error
-    that is left then, as when no weights meet all targets, is logged. Values
-    without a target get weight zero; targets without cells are passed over.
+    that is left then, as when no weights meet all targets, is logged, and
+    ``missed_targets`` lists where. For a sample of ``kept_share`` of all tokens
+    no cell gets more weight than it has tokens for; a cell that reaches this
+    bound stays there and the others are raked on. Values without a target get weight zero; targets without cells are passed over.
     Null is a value of its own.
     """
     everything = cells.agg(F.sum("tokens")).first()[0] or 1
     weighted = cells.withColumn("weight", F.coalesce(F.col("tokens") / everything, F.lit(0.0)))
+    weighted = weighted.withColumn("most", F.lit(float("inf")) if kept_share is None else F.col("weight") / kept_share)
     for margin, wanted in targets.items():
         wanted = wanted.select(F.col("value"), F.col("target").alias(f"{margin}_target"))
         weighted = weighted.join(wanted, F.col(margin).eqNullSafe(F.col("value")), "left").drop("value").fillna(0.0, [f"{margin}_target"])
@@ -155,14 +168,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         for _ in range(MAX_SWEEPS):
             for margin in margins:
                 factors = weighted.groupBy(F.col(margin).alias("value")).agg((F.first(f"{margin}_target") / F.nullif(F.sum("weight"), F.lit(0.0))).alias("factor"))
-                weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))).drop("value", "factor")
+                weighted = weighted.join(factors, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.least("most", F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0)))).drop("value", "factor")
             weighted = staged(weighted)
             off = _largest_error(weighted, margins)
             if off <= TOLERANCE:
                 break
     if off > TOLERANCE:
         logging.getLogger(__name__).warning("Not all targets were met in %d sweeps: the largest error is %.2g of a target", MAX_SWEEPS, off)
-    return weighted.drop(*[f"{margin}_target" for margin in margins])
+    return weighted.drop("most", *[f"{margin}_target" for margin in margins])
+
+
+def missed_targets(raked: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """``margin, value, target, share`` of every value whose share is off its target by more than ``TOLERANCE`` of it."""
+    found = []
+    for margin, wanted in targets.items():
+        shares = raked.groupBy(F.col(margin).alias("own")).agg(F.sum("weight").alias("share"))
+        both = wanted.join(shares, wanted["value"].eqNullSafe(shares["own"]), "left").withColumn("share", F.coalesce("share", F.lit(0.0)))
+        off = both.filter(F.abs(F.col("share") - F.col("target")) > (TOLERANCE + 1e-9) * F.col("target"))
+        found.append(off.select(F.lit(margin).alias("margin"), F.col("value").cast("string").alias("value"), "target", "share"))
+    return reduce(DataFrame.union, found)
 
 
 def sampling_rates(weighted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -186,7 +210,7 @@ def _rated(docs: DataFrame, id_col: str, text_col: str, kept_share: float) -> Da
     keys = {"source": F.col("row.source"), "lang": F.col("row.lang"), "topic": F.col("seen.topic")}
     cells = staged(described.groupBy(*[v.alias(k) for k, v in keys.items()]).agg(F.sum("seen.words").alias("tokens")))
     cells = staged(cells.repartition(1 + cells.count() // CELLS_PER_TASK))
-    rates = staged(sampling_rates(rake(cells, {m: flattened_targets(cells, m) for m in MARGINS}), kept_share))
+    rates = staged(sampling_rates(rake(cells, {m: flattened_targets(cells, m, kept_share) for m in MARGINS}, kept_share), kept_share))
     matches = [v.eqNullSafe(rates[k]) for k, v in keys.items()]
     chance = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1 << 30)) / float(1 << 30)
     return described.join(rates, matches).select("row", "seen.topic", "seen.words", "rate", (chance < F.col("rate")).alias("sampled"))

@@ -164,8 +164,13 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         if examples:
             yield pa.RecordBatch.from_arrays([pa.array(_fit_linear(examples, np.concatenate(truth)))], ["weight"])
 
-    sample = texts.filter(F.pmod("pick", F.lit(1 << 20)) < share * (1 << 20)).repartition(1).sortWithinPartitions("pick")
-    return sample.select("text").mapInArrow(fit, "weight double").toPandas().weight.to_numpy()
+    def fitted(sample: DataFrame) -> np.ndarray:
+        rows = sample.dropDuplicates(["pick"]).repartition(1).sortWithinPartitions("pick")  # a repeated row counts once
+        return rows.select("text").mapInArrow(fit, "weight double").toPandas().weight.to_numpy()
+
+    weights = fitted(texts.filter(F.pmod("pick", F.lit(1 << 20)) < share * (1 << 20)))
+    # The hash passes over all rows only when few differ; then those are the sample.
+    return weights if len(weights) else fitted(texts)
 
 
 def quality_score(weights: np.ndarray, docs: DataFrame) -> Callable[[Column], Column]:

@@ -30,8 +30,16 @@ PAGE_SIZE = 64
 BLOCK_SIZE = 512
 #: Bound on the pivots, which every task gets.
 MAX_PIVOTS = 1024
-#: Slack for rounding in distances, so that equal scores are never pruned.
+#: Slack for rounding in distances, as a share of the vectors' lengths, so that equal scores are never pruned.
 SLACK = 1e-6
+#: Inner products up to here are exact as doubles; larger ones are computed in integers.
+EXACT_DOUBLES = 2.0**53
+NO_SCORE = np.iinfo(np.int64).min + 1
+
+
+def _reach(norms: np.ndarray, longest: float, least: np.ndarray) -> np.ndarray:
+    """How far from each query (by squared length) a vector may lie to score at least ``least``."""
+    return np.sqrt(np.maximum(norms + longest - 2 * least, 0)) * (1 + SLACK) + SLACK * np.sqrt(norms + longest + 1)
 
 
 class Tree:
@@ -71,20 +79,21 @@ class Tree:
         norms = (queries**2).sum(1)
         to_route = np.sqrt(np.maximum(norms[:, None] - 2 * queries @ self.routes[:, :-1].T + (self.routes**2).sum(1), 0))
         nearest = np.maximum(to_route - self.radii, 0)
-        best_ids, best = np.full((len(queries), top), -1), np.full((len(queries), top), -np.inf)
+        kind = np.int64 if max(longest, norms.max(initial=0)) >= EXACT_DOUBLES else np.float64
+        best_ids, best = np.full((len(queries), top), -1), np.full((len(queries), top), NO_SCORE)
         for page in np.argsort(nearest.min(0)):
-            least = np.maximum(best[:, -1], floor)
-            reach = np.sqrt(np.maximum(norms + longest - 2 * least, 0)) * (1 + SLACK) + SLACK  # infinite until the list is full
+            least = best[:, -1]
+            reach = _reach(norms, longest, np.maximum(np.where(least == NO_SCORE, -np.inf, least), floor))  # infinite until the list is full
             asking = np.flatnonzero(nearest[:, page] <= reach)
             if not len(asking):
                 continue
             away, ids, vectors = self.pages[page]
             low = np.searchsorted(away, (to_route[asking, page] - reach[asking]).min())
             high = np.searchsorted(away, (to_route[asking, page] + reach[asking]).max(), "right")
-            scores = queries[asking] @ vectors[low:high].T
+            scores = (queries[asking].astype(kind) @ vectors[low:high].T.astype(kind)).astype(np.int64)
             ids = np.broadcast_to(ids[low:high], scores.shape)
-            scores = np.where((ids == own[asking, None]) | (scores < least[asking, None]), -np.inf, scores)
-            better = np.flatnonzero((scores > -np.inf).any(1))
+            scores = np.where((ids == own[asking, None]) | (scores < least[asking, None]) | (scores < floor[asking, None]), NO_SCORE, scores)
+            better = np.flatnonzero((scores > NO_SCORE).any(1))
             asking = asking[better]
             all_ids, all_scores = np.concatenate([best_ids[asking], ids[better]], 1), np.concatenate([best[asking], scores[better]], 1)
             order = np.lexsort((all_ids, -all_scores))[:, :top]
@@ -110,9 +119,9 @@ def _search(requests: DataFrame, trees: DataFrame, top: int, longest: float) ->
         for start in range(0, len(ids) if tree else 0, BLOCK_SIZE):
             at = slice(start, start + BLOCK_SIZE)
             found, scores = tree.search(queries[at], ids[at], top, longest, floor[at])
-            some = found >= 0
+            some = scores > NO_SCORE
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids[at], some.sum(1))), pa.array(found[some]), pa.array(scores[some].astype(np.int64))], ["query_id", "vec_id", "score"]
+                [pa.array(np.repeat(ids[at], some.sum(1))), pa.array(found[some]), pa.array(scores[some])], ["query_id", "vec_id", "score"]
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +171,7 @@ def _promising(queries: DataFrame, pivots: np.ndarray, radii: np.ndarray, longes
             v, floor = _matrix(batch.column(1)), batch.column(2).to_numpy(zero_copy_only=False)
             norms = (v**2).sum(1)
             away = np.sqrt(np.maximum(norms[:, None] - 2 * v @ pivots[:, :-1].T + (pivots**2).sum(1), 0))
-            reach = np.where(np.isnan(floor), np.inf, np.sqrt(np.maximum(norms + longest - 2 * np.nan_to_num(floor), 0)) * (1 + SLACK) + SLACK)
+            reach = _reach(norms, longest, np.where(np.isnan(floor), -np.inf, floor))
             query, pivot = np.nonzero(away - radii <= reach[:, None])
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(query)) for c in batch.columns), pa.array(pivot)], [*batch.schema.names, "pivot"])
 
@@ -186,10 +195,10 @@ def search_top(vectors: DataFrame, is_query: Column, top: int = 20, id_col: str
             F.col(id_col).cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c.cast("double") * SCALE)).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
         )
     )
-    square = F.aggregate("v", F.lit(0).cast("long"), lambda total, c: total + c * c)
-    size = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(square), F.lit(0)).alias("longest")).first()
+    square = F.aggregate("v", F.lit(0.0), lambda total, c: total + F.pow(c.cast("double"), F.lit(2.0)))  # too large for integers
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(square), F.lit(0.0)).alias("longest")).first()
     longest = float(size.longest)
-    rows = rows.withColumn("lift", F.sqrt(longest - square))
+    rows = rows.withColumn("lift", F.sqrt(F.greatest(longest - square, F.lit(0.0))))
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(MAX_PIVOTS, 1 + size.n // TREE_SIZE)).collect()
     if not chosen:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("vec_id").alias("score"))
@@ -208,7 +217,8 @@ def search_top(vectors: DataFrame, is_query: Column, top: int = 20, id_col: str
     queries = trees.filter("asks").select(F.col("vec_id").alias("query_id"), "v", F.col("tree").alias("home")).dropDuplicates(["query_id"])
     near = staged(_search(queries.select("query_id", "v", F.col("home").alias("tree"), F.lit(None).cast("double").alias("floor")), trees, top, longest))
     # With a full list from the first tree, other trees must reach its last score.
-    floors = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= top, F.min("score")).cast("double").alias("floor"))
+    last = F.min("score").cast("double")
+    floors = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= top, last - F.abs(last) * 1e-15).alias("floor"))
     ready = queries.join(floors, "query_id", "left").select("query_id", "v", "floor", "home")
     requests = (
         _promising(ready, pivots, radii, longest)

@@ -64,6 +64,32 @@ def test_small_sources_meet_their_own_targets(spark):
         assert now == pytest.approx({r.value: r.target for r in wanted.collect()}, rel=0.011)
 
 
+@pytest.mark.parametrize("cells_per_task", [mixing.CELLS_PER_TASK, 1])
+def test_expected_sample_meets_the_targets(spark, monkeypatch, cells_per_task):
+    """Half of all tokens stay, so small values would need more than they have; the others make up for it."""
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+    pick = np.random.default_rng(8)
+    names = [(s, l, t) for s in ["hot", "b", "c", "d"] for l in ["en", "de"] for t in range(3)]
+    rows = [(*n, int(10 ** pick.uniform(2, 3) * (30 if n[0] == "hot" else 1))) for n in names]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic int, tokens long")
+    targets = {m: mixing.flattened_targets(cells, m, 0.5) for m in mixing.MARGINS}
+    rated = mixing.sampling_rates(mixing.rake(cells, targets, 0.5), 0.5).toPandas()
+    assert rated.rate.max() <= 1 and (rated.rate > 0.999).any()
+    rated["kept"] = rated.tokens * rated.rate
+    assert rated.kept.sum() / rated.tokens.sum() == pytest.approx(0.5, rel=0.01)
+    for margin, wanted in targets.items():
+        now = (rated.groupby(margin).kept.sum() / rated.kept.sum()).to_dict()
+        assert now == pytest.approx({r.value: r.target for r in wanted.collect()}, rel=0.015)
+    assert mixing.missed_targets(mixing.rake(cells, targets, 0.5), targets).count() == 0
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    cells = spark.createDataFrame([("a", 10), ("b", 90)], "source string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "value string, target double")}
+    missed = {(r.margin, r.value): r.share for r in mixing.missed_targets(mixing.rake(cells, targets, 0.5), targets).collect()}
+    assert missed == {("source", "a"): pytest.approx(0.2)}
+
+
 def test_hot_source_shrinks(spark):
     rows = [(i, f"some words number {i} " * 5, "en" if i % 3 else "de", "hot" if i < 1500 else f"s{i % 5}") for i in range(2500)]
     docs = docs_of(spark, rows)
@@ -106,6 +132,20 @@ def test_search_equals_brute_force(spark, monkeypatch, tree_size):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == _brute_force(rows, 7)
 
 
+def test_large_components_and_scores_are_exact(spark):
+    pick = np.random.default_rng(7)
+    rows = [(i, [float(x) for x in pick.integers(-(2**20), 2**20, 4)]) for i in range(300)]
+    rows += [(300, [1e8, 0.0, 1.0, 0.0]), (301, [1.0e7, 0.9e7, 1.0, 7.0]), (302, [1.0e7, 0.9e7, 1.0, 8.0])]  # scores above 2**53
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [int(x * 64) for x in v] for i, v in rows}
+    want = []
+    for q in (q for q in whole if q % 20 == 0):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    got = vector_search.search_top(vectors, F.col("vec_id") % 20 == 0, top=5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == sorted(want)
+
+
 def test_search_of_nothing(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.search_top(empty, F.lit(True)).count() == 0

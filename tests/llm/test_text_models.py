@@ -69,6 +69,14 @@ def test_quality_of_odd_rows(spark):
     assert quality.score_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_of_one_row_repeated_many_times(spark):
+    """A hash picks all copies of a row for training or none; either way the model is fitted on one."""
+    for doc_id in range(3):
+        docs = spark.range(400_000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("The same short text, again and again.").alias("text"))
+        scores = quality.score_quality(docs).select("score").distinct().collect()
+        assert len(scores) == 1 and 0 <= scores[0].score <= 1
+
+
 def _tokens(text):
     lower = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
     return [*(text or "").encode().translate(lower).split(), None]

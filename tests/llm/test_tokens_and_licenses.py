@@ -102,3 +102,28 @@ def test_expressions(expression, freedom):
 @pytest.mark.parametrize("expression", ["", "AND MIT", "MIT MIT", "(MIT", "MIT)", "MIT OR", "()"])
 def test_malformed_expressions(expression):
     assert licenses.evaluate_expression(expression) is None
+
+
+@pytest.mark.parametrize(
+    ("text", "expression"),
+    [
+        ("MIT Copyright 2020 Jane", "MIT"),
+        ("(MIT OR Apache-2.0) AND ISC */ int x;", "( MIT OR Apache-2.0 ) AND ISC"),
+        ("MIT) see below", "MIT"),
+        ("", ""),
+    ],
+)
+def test_expressions_end_where_other_text_begins(text, expression):
+    """The lines are made up for the test."""
+    assert licenses.leading_expression(text) == expression
+
+
+def test_tags_followed_by_text_are_found(spark):
+    docs = docs_of(spark, [(1, "SPDX-License-Identifier: MIT Copyright 2020 Jane")])
+    assert licenses.scan_licenses(docs).first().labels == "mit"
+
+
+def test_empty_tables(spark):
+    none = docs_of(spark, [])
+    assert licenses.scan_licenses(none).count() == 0
+    assert unigram.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
