@@ -50,9 +50,10 @@ def parse_whole_number(c: Column, dtype: str = "bigint") -> Column:
     """Trimmed text read as an integer, accepting whole decimals such as ``1994.0``.
 
     A fractional or unparseable value, or one out of range for ``dtype``, is null.
+    Text of digits alone is read exactly; a double would change large ids.
     """
-    d = parse_decimal(c)
-    return F.when(d == F.floor(d), d.try_cast(dtype))
+    t, d = F.trim(c), parse_decimal(c)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(dtype)).when(d == F.floor(d), d.try_cast(dtype))
 
 
 def parse_integer(c: Column, dtype: str = "bigint") -> Column:

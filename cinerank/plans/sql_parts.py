@@ -26,10 +26,12 @@ title_fields AS (
 ),
 titles AS (
   SELECT line_no,
-         CASE WHEN regexp_full_match(trim(f0), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         CASE WHEN regexp_full_match(trim(f0), '[+-]?[0-9]+') THEN TRY_CAST(trim(f0) AS BIGINT)
+              WHEN regexp_full_match(trim(f0), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
                AND TRY_CAST(trim(f0) AS DOUBLE) = floor(TRY_CAST(trim(f0) AS DOUBLE))
               THEN TRY_CAST(TRY_CAST(trim(f0) AS DOUBLE) AS BIGINT) END AS movie_id,
-         CASE WHEN regexp_full_match(trim(f1), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         CASE WHEN regexp_full_match(trim(f1), '[+-]?[0-9]+') THEN TRY_CAST(trim(f1) AS INTEGER)
+              WHEN regexp_full_match(trim(f1), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
                AND TRY_CAST(trim(f1) AS DOUBLE) = floor(TRY_CAST(trim(f1) AS DOUBLE))
               THEN TRY_CAST(TRY_CAST(trim(f1) AS DOUBLE) AS INTEGER) END AS release_year,
          CASE WHEN f2 IN ('', 'NULL') THEN NULL ELSE f2 END AS title

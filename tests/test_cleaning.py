@@ -20,3 +20,11 @@ def test_custom_missing_markers(spark):
     tl = spark.createDataFrame([(1, bytearray(b"3,NA,X")), (2, bytearray(b"4,NULL,Y"))], "line_no BIGINT, raw BINARY")
     rows = {r.movie_id: (r.release_year, r.title) for r in read_titles(tl, null_values=("NA",)).collect()}
     assert rows == {3: (None, "X"), 4: (None, "Y")}
+
+
+def test_large_movie_ids_are_read_exactly(spark):
+    from cinerank.sources.titles import read_titles
+
+    lines = [b"9007199254740993,1994.0,Odd Id", b"12.0,1999,Whole", b"9223372036854775808,2000,Too large"]
+    tl = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no long, raw binary")
+    assert [r.movie_id for r in read_titles(tl).orderBy("line_no").collect()] == [9007199254740993, 12, None]
