@@ -3,8 +3,9 @@
 Every word belongs to a unit: frequent words are units of their own, all others
 share a unit by their ending, with probabilities from corpus counts inside it.
 The model predicts the next unit from the two before it: their context vectors
-are added and compared with each unit's output vector. Training runs on all
-partitions at once and averages the parameters. Because a context is a pair of
+are added and compared with each unit's output vector. Training deals all
+tokens to shards of one size, which learn at the same time and are averaged
+after each round. Because a context is a pair of
 units, the normaliser of every context comes from one matrix product, so scores
 are true log-probabilities at the price of a few look-ups per word.
 """
@@ -32,6 +33,10 @@ RATE = 0.1
 #: Words rarer than one in so many are looked up by a join; at most this many others are sent to every task.
 COMMON_WORDS = 1 << 20
 COUNTED_AT_ONCE = 1 << 21
+#: Tokens that one task learns from, and how often the tasks' results are averaged.
+SHARD_TOKENS = 1 << 22
+ROUNDS = 4
+FIXED_POINT = 2.0**32
 END = np.uint64(0)
 
 
@@ -193,38 +198,78 @@ def train_nce(parameters: np.ndarray, last: np.ndarray, before: np.ndarray, targ
     return parameters
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Train on every token of the ``text`` column, all partitions at once; average by number of examples."""
+def count_successions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(succession, n): how often each unit follows each pair of units in the ``text`` column.
+
+    A succession is one number made of the last unit, the one before it and the
+    unit that follows. There are at most ``UNITS`` cubed, however large the corpus.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    start = start_parameters(vocabulary.unit_counts)
-    noise = (vocabulary.unit_counts + 0.5) / (vocabulary.unit_counts + 0.5).sum()
-    names = [f"p{i}" for i in range(start.shape[1])]
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, total, examples = start, 0, []
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
 
-        def learn() -> None:
-            nonlocal parameters, total, examples
-            last, before, target = (np.concatenate(x) for x in zip(*examples))
-            parameters, total, examples = train_nce(parameters, last, before, target, noise), total + len(target), []
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in distinct_counts(np.concatenate(held))], ["succession", "n"])
 
         for batch in batches:
             for _, _, data, bounds in text_blocks(batch.column(0)):
                 tokens = tokens_of(data, bounds, shared.value)
                 last, before = contexts_of(tokens)
-                examples.append((last, before, tokens.units))
-                if sum(len(e[2]) for e in examples) > COUNTED_AT_ONCE:
-                    learn()
-        if examples:
-            learn()
-        if total:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(UNITS)), pa.array(np.full(UNITS, float(total))), *(pa.array(c) for c in parameters.T)], ["unit", "examples", *names]
-            )
-
-    fitted = texts.select("text").mapInArrow(fit, "unit long, examples double, " + ", ".join(f"{c} double" for c in names))
-    averaged = fitted.groupBy("unit").agg(*[(F.sum(F.col(c) * F.col("examples")) / F.sum("examples")).alias(c) for c in names]).toPandas()
-    return averaged.sort_values("unit")[names].to_numpy() if len(averaged) else start
+                held.append(((last * UNITS + before) * UNITS + tokens.units).astype(np.int32))
+                size += len(held[-1])
+                if size > COUNTED_AT_ONCE:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
+
+    return texts.select("text").mapInArrow(count, "succession int, n long").groupBy("succession").agg(F.sum("n").alias("n"))
+
+
+def deal_successions(counts: DataFrame, shards: int) -> DataFrame:
+    """(shard, succession, n): spread the occurrences of each succession evenly over ``shards``.
+
+    Frequent ones go to every shard, so no shard is larger than others
+    because of a text with many copies.
+    """
+    place = F.explode(F.sequence(F.lit(0), (F.least("n", F.lit(shards)) - 1).cast("int"))).alias("place")
+    extra = (F.col("place") < F.col("n") % shards).cast("long")
+    return counts.select("succession", "n", place).select(
+        F.pmod(F.xxhash64("succession") + F.col("place"), F.lit(shards)).alias("shard"), "succession", (F.floor(F.col("n") / shards) + extra).alias("n")
+    )
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary, shard_tokens: int = SHARD_TOKENS) -> np.ndarray:
+    """Train on every token of the ``text`` column.
+
+    The tokens are dealt to shards of about ``shard_tokens``, which are trained
+    in ``ROUNDS`` rounds. The shards of a round learn at the same time, each from
+    the mean of the round before. Shards depend on counts alone and means are
+    summed as integers, so the result is the same however the texts are partitioned.
+    """
+    parameters = start_parameters(vocabulary.unit_counts)
+    noise = (vocabulary.unit_counts + 0.5) / (vocabulary.unit_counts + 0.5).sum()
+    names = [f"p{i}" for i in range(parameters.shape[1])]
+    shards = -(-vocabulary.n_words // shard_tokens)
+    rounds = min(ROUNDS, shards)
+    counts = staged(count_successions(texts, vocabulary)) if shards else None
+
+    for this_round in range(rounds):
+        start = parameters
+
+        def fit(shard: pa.Table) -> pa.Table:
+            succession, n = (shard.column(c).to_numpy() for c in ("succession", "n"))
+            order = np.argsort(succession)
+            examples = np.repeat(succession[order], n[order])
+            fitted = train_nce(start, examples // UNITS**2, examples // UNITS % UNITS, examples % UNITS, noise)
+            return pa.table([pa.array(np.arange(UNITS)), *(pa.array(c) for c in np.rint(fitted.T * FIXED_POINT).astype(np.int64))], ["unit", *names])
+
+        dealt = deal_successions(counts, shards).filter(F.col("shard") % rounds == this_round)
+        fitted = dealt.groupBy("shard").applyInArrow(fit, "unit long, " + ", ".join(f"{c} long" for c in names))
+        mean = fitted.groupBy("unit").agg(*[(F.sum(c) / F.count(c) / FIXED_POINT).alias(c) for c in names]).toPandas()
+        parameters = mean.sort_values("unit")[names].to_numpy()
+    return parameters
 
 
 class Scorer:

@@ -110,6 +110,26 @@ def test_language_model_learns_from_every_token(spark):
     assert (moved[:302, : language_model.SIZE].max(1) > 1e-9).all()
 
 
+def test_language_model_does_not_depend_on_partitions(spark):
+    # A third of the rows hold one text, so its successions go to every shard.
+    rows = ODD + [(20 + i, "the same few words" if i % 3 else f"the cat sat on mat {i} and w{i % 7}") for i in range(900)]
+    fitted = []
+    for partitions in (1, 16):
+        texts = docs_of(spark, rows).repartition(partitions, "doc_id").select("text")
+        vocabulary = language_model.fit_vocabulary(language_model.count_words(texts))
+        fitted.append(language_model.train(texts, vocabulary, shard_tokens=4000))
+    assert (fitted[0] == fitted[1]).all()
+
+
+def test_successions_are_dealt_evenly_and_whole(spark):
+    counts = {1: 1, 2: 6, 3: 7, 4: 10_000, 5: 15}
+    dealt = language_model.deal_successions(spark.createDataFrame(list(counts.items()), "succession int, n long"), 7).toPandas()
+    assert dealt.groupby("succession").n.sum().to_dict() == counts
+    assert (dealt.n > 0).all() and not dealt.duplicated(["shard", "succession"]).any()
+    spread = dealt.groupby("shard").n.sum()
+    assert len(spread) == 7 and spread.max() - spread.min() <= len(counts)
+
+
 def test_unit_probabilities_sum_to_one():
     scorer = language_model.Scorer(language_model.start_parameters(np.arange(language_model.UNITS)))
     units = np.arange(language_model.UNITS)
