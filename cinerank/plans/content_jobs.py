@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approximate, co_ratings
+from ..operators import approximate, co_ratings, variety
 from ..operators import content as ct
 from ..operators import features as fe
 from ..operators.sampling import sample_users as sample_of
@@ -337,6 +337,13 @@ def content_recommend(spark: SparkSession, folder: str, top_n: int = 10) -> Data
     return ct.content_recommend(model, _history(spark, folder), customers, top_n)
 
 
+def varied_recommendations(spark: SparkSession, folder: str, top_n: int = 10, weight: float = 0.5) -> DataFrame:
+    """Ten unseen movies per requested customer that suit the customer without resembling each other."""
+    model = content_model(spark, folder)
+    customers = inputs.user_queries(spark, folder).select("customer_id")
+    return variety.varied_recommendations(model, _history(spark, folder), customers, top_n, weight)
+
+
 def _agreement(spark: SparkSession, folder: str, model: ct.ContentModel, n: int, top_n: int) -> DataFrame:
     users = sample_of(inputs.combined(spark, folder), n, 42)
     return ct.feature_agreement(model, _history(spark, folder), users, top_n)
