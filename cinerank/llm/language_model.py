@@ -34,7 +34,7 @@ RATE = 0.1
 COMMON_WORDS = 1 << 20
 COUNTED_AT_ONCE = 1 << 21
 #: Tokens that one task learns from, and how often the tasks' results are averaged.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 ROUNDS = 4
 FIXED_POINT = 2.0**32
 END = np.uint64(0)
@@ -236,7 +236,7 @@ def deal_successions(counts: DataFrame, shards: int) -> DataFrame:
     place = F.explode(F.sequence(F.lit(0), (F.least("n", F.lit(shards)) - 1).cast("int"))).alias("place")
     extra = (F.col("place") < F.col("n") % shards).cast("long")
     return counts.select("succession", "n", place).select(
-        F.pmod(F.xxhash64("succession") + F.col("place"), F.lit(shards)).alias("shard"), "succession", (F.floor(F.col("n") / shards) + extra).alias("n")
+        F.pmod(F.xxhash64("succession") + F.col("place"), F.lit(shards)).alias("shard"), "succession", (F.floor(F.col("n") / shards) + extra).cast("int").alias("n")
     )
 
 
