@@ -36,6 +36,8 @@ COUNTED_AT_ONCE = 1 << 21
 #: Tokens that one task learns from, and how often the tasks' results are averaged.
 SHARD_TOKENS = 1 << 21
 ROUNDS = 4
+#: Occurrences of a succession that stay together when successions are dealt to shards.
+DEALT_TOGETHER = 8
 FIXED_POINT = 2.0**32
 END = np.uint64(0)
 
@@ -228,15 +230,15 @@ def count_successions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def deal_successions(counts: DataFrame, shards: int) -> DataFrame:
-    """(shard, succession, n): spread the occurrences of each succession evenly over ``shards``.
+    """(shard, succession, n): spread the occurrences of each succession over ``shards``.
 
-    Frequent ones go to every shard, so no shard is larger than others
-    because of a text with many copies.
+    Rare ones stay in one piece. Frequent ones go to every shard in equal
+    parts, so no shard is larger than others because of a text with many copies.
     """
-    place = F.explode(F.sequence(F.lit(0), (F.least("n", F.lit(shards)) - 1).cast("int"))).alias("place")
-    extra = (F.col("place") < F.col("n") % shards).cast("long")
-    return counts.select("succession", "n", place).select(
-        F.pmod(F.xxhash64("succession") + F.col("place"), F.lit(shards)).alias("shard"), "succession", (F.floor(F.col("n") / shards) + extra).cast("int").alias("n")
+    pieces = F.least(F.ceil(F.col("n") / DEALT_TOGETHER), F.lit(shards)).cast("int").alias("pieces")
+    extra = (F.col("place") < F.col("n") % F.col("pieces")).cast("long")
+    return counts.select("succession", "n", pieces).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
+        F.pmod(F.xxhash64("succession") + F.col("place"), F.lit(shards)).alias("shard"), "succession", (F.floor(F.col("n") / F.col("pieces")) + extra).cast("int").alias("n")
     )
 
 

@@ -127,7 +127,9 @@ def test_successions_are_dealt_evenly_and_whole(spark):
     assert dealt.groupby("succession").n.sum().to_dict() == counts
     assert (dealt.n > 0).all() and not dealt.duplicated(["shard", "succession"]).any()
     spread = dealt.groupby("shard").n.sum()
-    assert len(spread) == 7 and spread.max() - spread.min() <= len(counts)
+    assert len(spread) == 7 and spread.max() - spread.min() <= language_model.DEALT_TOGETHER * len(counts)
+    frequent = dealt[dealt.succession == 4].n
+    assert len(frequent) == 7 and frequent.max() - frequent.min() <= 1
 
 
 def test_unit_probabilities_sum_to_one():
