@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approximate, co_ratings, variety
+from ..operators import approximate, co_ratings, communities, variety
 from ..operators import content as ct
 from ..operators import features as fe
 from ..operators.sampling import sample_users as sample_of
@@ -519,6 +519,14 @@ scored AS (SELECT p.*, common / sqrt(x.n * y.n) AS score
        JOIN catalog USING (movie_id) WHERE rank <= 10""",
 )
 
+
+def movie_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The community of each rated movie: groups of movies that the same customers rate."""
+    found = communities.movie_communities(_history(spark, folder))
+    titles = inputs.catalog(spark, folder).select("movie_id", "title")
+    return found.join(titles, "movie_id", "left").select("movie_id", "title", "community", "members")
+
+
 # New movies with their blocks as term weights and scaled votes.
 _NEW_MOVIES = """,
 new_m AS (SELECT line_no, title, coalesce(overview, '') AS overview, genres, vote_average, vote_count FROM details_num
