@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from . import features as fe
-from .similarity import all_pair_block_scores, top_k_neighbours
+from .similarity import DEFAULT_BLOCK_ROWS, all_pair_block_scores, top_k_neighbours
 
 DEFAULT_WEIGHTS = {"genre": 0.3, "overview": 0.3, "vote_avg": 0.2, "vote_count": 0.1, "year": 0.1}
 
+#: Vector values that one side of a search brings to a task.
+BLOCK_VALUES = 50_000_000
+
 
 def merge_weights(current: dict[str, float], update: dict[str, float]) -> dict[str, float]:
     """Replace the named blocks' weights and keep the others; unknown keys have no effect."""
@@ -41,18 +44,32 @@ def merge_weights(current: dict[str, float], update: dict[str, float]) -> dict[s
     return out
 
 
-def _doubles(values: list[float]):
-    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
+def _zeros(n):
+    return F.array_repeat(F.lit(0.0), n)
+
+
+def _laid_out(entries: str, width: int):
+    """An array of ``width`` values from (place, value) entries in order of place, 0 elsewhere."""
+
+    def with_gap(entry, i):
+        before = F.when(i > 0, F.try_element_at(entries, F.greatest(i, F.lit(1)))["place"]).otherwise(-1)
+        return F.concat(_zeros(entry["place"] - before - 1), F.array(entry["value"]))
+
+    filled = F.flatten(F.transform(entries, with_gap))
+    return F.concat(filled, _zeros(F.lit(width) - F.size(filled)))
 
 
 def _tfidf_block(tokens: DataFrame, vocab: list[str], idf: dict[str, float]) -> DataFrame:
     """``movie_id, block``: unit-length TF-IDF of (movie_id, term) rows, laid out over ``vocab``."""
-    tf = tokens.where(F.col("term").isin(vocab)).groupBy("movie_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    counts = tf.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("counts"))
-    terms = F.array(*[F.lit(t) for t in vocab]).cast("array<string>")
-    weights = F.zip_with(terms, _doubles([idf[t] for t in vocab]), lambda t, w: F.coalesce(F.try_element_at("counts", t), F.lit(0)) * w)
-    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
-    return counts.select("movie_id", weights.alias("weights")).select("movie_id", F.transform("weights", lambda w: w / norm).alias("block"))
+    places = [(i, t, float(idf[t])) for i, t in enumerate(vocab)]
+    terms = tokens.sparkSession.createDataFrame(places, "place INT, term STRING, idf DOUBLE")
+    tf = tokens.groupBy("movie_id", "term").agg(F.count(F.lit(1)).alias("tf")).join(terms, "term")
+    entry = F.struct("place", (F.col("tf") * F.col("idf")).alias("value"))
+    entries = tf.groupBy("movie_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    norm = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda total, e: total + e["value"] * e["value"]))
+    scaled = F.zip_with("entries", F.array_repeat(norm, F.size("entries")), lambda e, n: F.struct(e["place"].alias("place"), (e["value"] / n).alias("value")))
+    unit = entries.select("movie_id", scaled.alias("entries"))
+    return unit.select("movie_id", _laid_out("entries", len(vocab)).alias("block"))
 
 
 @dataclass(frozen=True)
@@ -95,6 +112,11 @@ class ContentModel:
         w = self.weights if weights is None else weights
         return [float(w.get(b, 0.0)) for b, lo, hi in self.offsets() for _ in range(hi - lo)]
 
+    @property
+    def block_rows(self) -> int:
+        """Vectors that meet in one task of a search: fewer when they are wide."""
+        return max(1, min(DEFAULT_BLOCK_ROWS, BLOCK_VALUES // max(1, sum(self.widths.values()))))
+
     def with_weights(self, update: dict[str, float]) -> "ContentModel":
         return replace(self, weights=merge_weights(self.weights, update))
 
@@ -103,9 +125,8 @@ class ContentModel:
 
         def unit(c: str):
             norm = F.sqrt(F.aggregate(F.col(c), F.lit(0.0), lambda acc, x: acc + x * x))
-            return F.when(norm > 0, F.transform(F.col(c), lambda x: x / norm)).otherwise(
-                F.transform(F.col(c), lambda x: F.lit(0.0))
-            )
+            # A norm within the lambda would be computed anew for each value.
+            return F.zip_with(c, F.array_repeat(norm, F.size(c)), lambda x, n: F.when(n > 0, x / n).otherwise(0.0))
 
         vec = F.concat(*[unit(b) for b in fe.BLOCKS])
         return self.items.select("movie_id", "title", vec.alias("vec"))
@@ -120,19 +141,21 @@ def encode_items(model: ContentModel, items: DataFrame, stop_words: list[str] |
     """
     genre = _tfidf_block(fe.genre_tokens(items), model.genre_vocab, model.genre_idf)
     overview = _tfidf_block(fe.overview_tokens(items, stop_words), model.overview_vocab, model.overview_idf)
-    years = [F.when(F.col("category") == i, 1.0).otherwise(0.0) for i in range(len(model.year_categories))]
+    categories = items.sparkSession.createDataFrame(list(enumerate(model.year_categories)), "category INT, bin STRING")
+    width = len(model.year_categories)
+    year = F.concat(_zeros(F.col("category")), F.array(F.lit(1.0)), _zeros(F.lit(width - 1) - F.col("category")))
     return (
-        items.withColumn("category", fe.category_index(model.year_categories))
+        items.join(categories, F.col("release_year_bins").eqNullSafe(F.col("bin")), "left")
         .join(genre.withColumnRenamed("block", "genre"), "movie_id", "left")
         .join(overview.withColumnRenamed("block", "overview_terms"), "movie_id", "left")
         .select(
             "movie_id",
             "title",
-            F.coalesce("genre", _doubles([0.0] * len(model.genre_vocab))).alias("genre"),
-            F.coalesce("overview_terms", _doubles([0.0] * len(model.overview_vocab))).alias("overview"),
+            F.coalesce("genre", _zeros(len(model.genre_vocab))).alias("genre"),
+            F.coalesce("overview_terms", _zeros(len(model.overview_vocab))).alias("overview"),
             F.array(model.vote_avg_range.scale(F.col("vote_average"))).alias("vote_avg"),
             F.array(model.vote_count_range.scale(F.log1p("vote_count"))).alias("vote_count"),
-            F.array(*years).cast("array<double>").alias("year"),
+            F.coalesce(year, _zeros(width)).alias("year"),
         )
     )
 
@@ -199,7 +222,7 @@ def similar_items(model: ContentModel, queries: DataFrame, top_n: int = 10, weig
     """
     dst = model.unit_vectors().select(F.col("movie_id").alias("dst_id"), "vec")
     src = _sources(model, queries).withColumn("self_id", F.col("src_id"))
-    top = top_k_neighbours(src, dst, top_n, ["src_id"], self_col="self_id", weights=model.position_weights(weights))
+    top = top_k_neighbours(src, dst, top_n, ["src_id"], self_col="self_id", weights=model.position_weights(weights), block_rows=model.block_rows)
     titles = model.items.select(F.col("movie_id").alias("dst_id"), "title")
     return (
         queries.join(top, "src_id")
@@ -213,7 +236,7 @@ def similar_items_all(model: ContentModel, top_n: int = 10, weights: dict[str, f
     vecs = model.unit_vectors()
     dst = vecs.select(F.col("movie_id").alias("dst_id"), "vec")
     src = vecs.select(F.col("movie_id").alias("src_id"), "vec").withColumn("self_id", F.col("src_id"))
-    top = top_k_neighbours(src, dst, top_n, ["src_id"], self_col="self_id", weights=model.position_weights(weights))
+    top = top_k_neighbours(src, dst, top_n, ["src_id"], self_col="self_id", weights=model.position_weights(weights), block_rows=model.block_rows)
     return top.select("src_id", "rank", F.col("dst_id").alias("movie_id"), "score")
 
 
@@ -225,7 +248,7 @@ def nearest_to_new(model: ContentModel, encoded: DataFrame, top_n: int = 10) ->
     """
     new = replace(model, items=encoded).unit_vectors().select(F.col("movie_id").alias("line_no"), "vec")
     dst = model.unit_vectors().select(F.col("movie_id").alias("dst_id"), "vec")
-    top = top_k_neighbours(new, dst, top_n, ["line_no"], weights=model.position_weights())
+    top = top_k_neighbours(new, dst, top_n, ["line_no"], weights=model.position_weights(), block_rows=model.block_rows)
     titles = model.items.select(F.col("movie_id").alias("dst_id"), "title")
     return (
         top.join(encoded.select(F.col("movie_id").alias("line_no"), F.col("title").alias("new_title")), "line_no")
@@ -260,7 +283,7 @@ def content_recommend(
     dst = model.unit_vectors().select(F.col("movie_id").alias("dst_id"), "vec")
     seen = hist.select("customer_id", F.col("movie_id").alias("dst_id"))
     top = top_k_neighbours(
-        prof, dst, top_n, ["customer_id"], seen=seen, seen_key="customer_id", weights=model.position_weights(weights)
+        prof, dst, top_n, ["customer_id"], seen=seen, seen_key="customer_id", weights=model.position_weights(weights), block_rows=model.block_rows
     )
     titles = model.items.select(F.col("movie_id").alias("dst_id"), "title")
     return top.join(titles, "dst_id", "left").select(
@@ -293,7 +316,7 @@ def feature_agreement(model: ContentModel, history: DataFrame, customers: DataFr
     )
     dst = model.unit_vectors().select(F.col("movie_id").alias("dst_id"), "vec")
     seen = hist.select("customer_id", F.col("movie_id").alias("dst_id"))
-    top = top_k_neighbours(src, dst, top_n, ["customer_id", "feature"], seen=seen, seen_key="customer_id")
+    top = top_k_neighbours(src, dst, top_n, ["customer_id", "feature"], seen=seen, seen_key="customer_id", block_rows=model.block_rows)
     per_user = top.groupBy("customer_id", "feature").agg(F.avg("score").alias("s"))
     got = per_user.groupBy("feature").agg(F.avg("s").alias("agreement"))
     names = history.sparkSession.createDataFrame([(f"{b}_only",) for b in fe.BLOCKS], "feature STRING")

@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import PIPE
+from .numbering import numbered
 
 # Overview tokens: maximal runs of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# Largest vocabulary collected to the driver to lay out a feature block.
-MAX_VOCABULARY = 100_000
-
 BLOCKS = ("genre", "overview", "vote_avg", "vote_count", "year")
 
 
@@ -92,12 +90,10 @@ def _tfidf(tokens: DataFrame, n_items: int) -> DataFrame:
 
 
 def fit_idf(tokens: DataFrame, n_items: int) -> dict[str, float]:
-    """IDF of every term of (movie_id, term) rows; at most ``MAX_VOCABULARY`` terms."""
-    df = tokens.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df")).limit(MAX_VOCABULARY + 1)
-    rows = df.select("term", (F.log(F.lit(1.0 + n_items) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} terms; too many for a dense block")
-    return {r["term"]: r["idf"] for r in rows}
+    """IDF of every term of (movie_id, term) rows: the vocabulary that a feature block is laid out over."""
+    df = tokens.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    idf = F.log(F.lit(1.0 + n_items) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    return {r["term"]: r["idf"] for r in df.select("term", idf.alias("idf")).collect()}
 
 
 def genre_tokens(items: DataFrame) -> DataFrame:
@@ -179,10 +175,7 @@ def fit_votes_and_categories(items: DataFrame, col: str = "release_year_bins") -
         F.collect_set(col).alias("cats"),
         F.max(F.col(col).isNull().cast("int")).alias("has_null"),
     ).first()
-    vals = list(r["cats"] or [])
-    if len(vals) > MAX_VOCABULARY:
-        raise ValueError(f"{len(vals)} categories in {col}; too many to one-hot encode")
-    cats: list[str | None] = sorted(vals)
+    cats: list[str | None] = sorted(r["cats"] or [])
     if r["has_null"]:
         cats.append(None)
     return (Range(r["a0"], r["a1"]), Range(r["c0"], r["c1"])), cats
@@ -206,22 +199,15 @@ def category_index(categories: list[str | None], col: str = "release_year_bins")
     return idx
 
 
-def fit_categories(items: DataFrame, col: str = "release_year_bins") -> list[str | None]:
-    """Distinct values ascending, with null last when present."""
-    vals = [r[0] for r in items.select(col).distinct().limit(MAX_VOCABULARY + 1).collect()]
-    if len(vals) > MAX_VOCABULARY:
-        raise ValueError(f"{len(vals)} categories in {col}; too many to one-hot encode")
-    cats: list[str | None] = sorted(v for v in vals if v is not None)
-    if any(v is None for v in vals):
-        cats.append(None)
-    return cats
-
-
 def one_hot_year_bins(items: DataFrame, categories: list[str | None] | None = None) -> DataFrame:
     """``movie_id, category_index, category``: one category per item, none dropped.
 
-    An item whose bin is not among ``categories`` gets a null index (all
-    zeros when encoded).
+    Without ``categories``, they are the distinct bins of the items, however
+    many, in ascending order with null last. An item whose bin is not among
+    given ``categories`` gets a null index (all zeros when encoded).
     """
-    cats = fit_categories(items) if categories is None else categories
-    return items.select("movie_id", category_index(cats).alias("category_index"), F.col("release_year_bins").alias("category"))
+    rows = items.select("movie_id", F.col("release_year_bins").alias("category"))
+    if categories is not None:
+        return rows.select("movie_id", category_index(categories, "category").alias("category_index"), "category")
+    places = numbered(rows.select(F.col("category").alias("bin")).distinct(), [F.asc_nulls_last("bin")], "place")
+    return rows.join(places, F.col("category").eqNullSafe(F.col("bin"))).select("movie_id", (F.col("place") - 1).cast("int").alias("category_index"), "category")

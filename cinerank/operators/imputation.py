@@ -20,6 +20,7 @@ is at least ``min_share``. A movie without any known overview term gets
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -32,6 +33,9 @@ from . import features as fe
 
 UNKNOWN = "Unknown"
 
+#: Labels that are laid beside a movie at a time.
+LABELS_AT_ONCE = 10_000
+
 
 def _terms(movies: DataFrame, stop_words: list[str] | None) -> DataFrame:
     """(movie_id, term, tf) from the overview."""
@@ -64,28 +68,38 @@ def fit_naive_bayes(labelled: DataFrame, alpha: float = 1.0, stop_words: list[st
     return priors, gains, defaults
 
 
+def _each_label(movies: DataFrame, labels: DataFrame, at_once: int) -> DataFrame:
+    """Every movie with every row of ``labels``, which are packed into blocks of about ``at_once``.
+
+    Each block is copied once for each shuffle partition, so that the movies
+    that meet it spread over all tasks.
+    """
+    blocks = max(1, math.ceil(labels.count() / at_once))
+    copies = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = (
+        labels.groupBy(F.pmod(F.xxhash64("label"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct(*labels.columns)).alias("labels"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    )
+    dealt = movies.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("copy", F.pmod(F.xxhash64("movie_id"), F.lit(copies)))
+    return dealt.join(packed, ["block", "copy"]).select(*movies.columns, F.inline("labels"))
+
+
 def predict_labels(
-    movies: DataFrame, model, max_labels: int = 3, min_share: float = 0.25, stop_words: list[str] | None = None
+    movies: DataFrame,
+    model,
+    max_labels: int = 3,
+    min_share: float = 0.25,
+    stop_words: list[str] | None = None,
+    labels_at_once: int = LABELS_AT_ONCE,
 ) -> DataFrame:
     """``movie_id, genres``: '|'-joined predicted labels, or Unknown without known terms."""
     priors, gains, defaults = model
     terms = _terms(movies, stop_words)
     known = terms.join(gains.select("term").distinct(), "term", "left_semi")
     length = known.groupBy("movie_id").agg(F.sum("tf").alias("n"))
-    # One row per label: small fitted state, laid out as literals on every movie.
-    per_label = priors.join(defaults, "label").limit(fe.MAX_VOCABULARY + 1).collect()
-    if not per_label:
-        return movies.select("movie_id", F.lit(UNKNOWN).alias("genres"))
-    if len(per_label) > fe.MAX_VOCABULARY:
-        raise ValueError(f"more than {fe.MAX_VOCABULARY} labels; too many to score densely")
-    table = F.array(
-        *[
-            F.struct(F.lit(r["label"]).alias("label"), F.lit(r["log_prior"]).alias("lp"), F.lit(r["log_unseen"]).alias("lu"))
-            for r in per_label
-        ]
-    )
-    base = length.select("movie_id", "n", F.explode(table).alias("l")).select(
-        "movie_id", F.col("l.label").alias("label"), (F.col("l.lp") + F.col("n") * F.col("l.lu")).alias("s0")
+    base = _each_label(length, priors.join(defaults, "label"), labels_at_once).select(
+        "movie_id", "label", (F.col("log_prior") + F.col("n") * F.col("log_unseen")).alias("s0")
     )
     corr = known.join(gains, "term").groupBy("movie_id", "label").agg(F.sum(F.col("tf") * F.col("gain")).alias("s1"))
     scores = base.join(corr, ["movie_id", "label"], "left").select(
