@@ -12,18 +12,27 @@ tiles, so a very popular movie is spread over all parts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .numbering import numbered
+from .similarity import top_candidates
 
 TILE_MOVIES = 1024
 #: Bound on the ratings that meet in one task.
 PART_ROWS = 8_000_000
 _CUSTOMERS_AT_ONCE = 4096
+#: Bound on the places in customers' lists that meet in one tile, on average.
+TILE_PLACES = 64_000_000
+#: A movie with more raters is counted in parts.
+MOST_RATERS = 2_000_000
 
 
 def _tally(rows: pd.DataFrame) -> pd.DataFrame:
@@ -70,26 +79,77 @@ def common_raters(history: DataFrame, tile_movies: int = TILE_MOVIES, part_rows:
     return counted.groupBy("a", "b").agg(F.sum("common").alias("common"))
 
 
-def co_rated_movies(history: DataFrame, top_n: int = 10) -> DataFrame:
+def _best_in_tile(top_n: int, tiles: int, popular: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function of the lists that touch a tile and of all movies: the best ``top_n`` for each movie of the tile."""
+
+    def run(lists: pa.Table, movies: pa.Table) -> pa.Table:
+        found = {name: [] for name in ("src_id", "movie_id", "common", "score", "rounded")}
+        if len(lists):
+            movies = movies.sort_by("place")
+            ids, raters = movies["movie_id"].to_numpy(), movies["n"].to_numpy()
+            size = pc.list_value_length(lists["places"]).to_numpy().astype(np.int64)
+            start = np.cumsum(size) - size
+            places = pc.list_flatten(lists["places"]).to_numpy()
+            mine = np.flatnonzero((places >= popular) & (places % tiles == lists["tile"][0].as_py()))
+            mine = mine[np.argsort(places[mine], kind="stable")]
+            customers = np.searchsorted(start, mine, "right") - 1
+            own, first = np.unique(places[mine], return_index=True)
+            for place, who in zip(own, np.split(customers, first[1:]), strict=True):
+                common = np.zeros(len(ids), np.int64) if size[who].sum() > len(ids) // 8 else None
+                for some in np.array_split(who, len(who) // _CUSTOMERS_AT_ONCE + 1):
+                    n = size[some]
+                    others = places[np.repeat(start[some] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                    if common is not None:
+                        common += np.bincount(others, minlength=len(ids))
+                    else:  # a few customers: no table of all movies
+                        other, shared = np.unique(others, return_counts=True)
+                if common is not None:
+                    other = np.flatnonzero(common)
+                    shared = common[other]
+                other, shared = other[other != place], shared[other != place]
+                score = shared / np.sqrt(raters[place] * raters[other])
+                rounded = np.floor(score * 1e9 + 0.5)
+                best = top_candidates(rounded, ids[other], top_n)
+                for name, values in zip(found, (np.full(len(best), ids[place]), ids[other[best]], shared[best], score[best], rounded[best]), strict=True):
+                    found[name].append(values)
+        kinds = (np.int64, np.int64, np.int64, np.float64, np.float64)
+        return pa.table({name: np.concatenate([np.empty(0, kind), *found[name]]).astype(kind) for name, kind in zip(found, kinds, strict=True)})
+
+    return run
+
+
+def co_rated_movies(history: DataFrame, top_n: int = 10, tile_places: int = TILE_PLACES, most_raters: int = MOST_RATERS) -> DataFrame:
     """``src_id, rank, movie_id, common, score``: the movies whose raters overlap most with each movie's.
 
     The score is the number of common raters over the geometric mean of both
     movies' raters; scores are ranked after rounding to 9 decimals, ties by
     movie id. Movies without a common rater with any other have no rows.
+
+    Movies are dealt to tiles, and each customer's list goes once to every tile
+    that it touches. There, the lists of a movie's raters are counted and only
+    the best movies leave the task, so pairs of movies are never shuffled.
+    Movies with more than ``most_raters`` are too large for one task; they are
+    few, and their pairs are counted in parts and summed.
     """
     checkpoint_root(history.sparkSession)
     history = history.checkpoint()
     raters = history.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    scored = (
-        common_raters(history)
-        .join(raters.select(F.col("movie_id").alias("a"), F.col("n").alias("n_a")), "a")
-        .join(raters.select(F.col("movie_id").alias("b"), F.col("n").alias("n_b")), "b")
-        .withColumn("score", F.col("common") / F.sqrt(F.col("n_a") * F.col("n_b")))
+    movies = numbered(raters, [F.desc("n"), F.asc("movie_id")], "place").withColumn("place", (F.col("place") - 1).cast("int")).checkpoint()
+    popular = movies.where(F.col("n") > most_raters).count()
+    lists = history.join(movies, "movie_id").groupBy("customer_id").agg(F.collect_list("place").alias("places")).where(F.size("places") > 1).select("places").checkpoint()
+    size = F.size("places").cast("bigint")
+    tiles = math.ceil((lists.agg(F.sum(size * size)).first()[0] or 1) / tile_places)
+    touched = F.array_distinct(F.transform(F.filter("places", lambda p: p >= popular), lambda p: p % tiles))
+    dealt = lists.select(F.explode(touched).alias("tile"), "places")
+    everywhere = movies.select(F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"), "place", "movie_id", "n")
+    found = dealt.groupBy("tile").cogroup(everywhere.groupBy("tile")).applyInArrow(
+        _best_in_tile(top_n, tiles, popular), "src_id BIGINT, movie_id BIGINT, common BIGINT, score DOUBLE, rounded DOUBLE"
     )
-    both = scored.select(
-        F.explode(F.array(F.struct(F.col("a").alias("src_id"), F.col("b").alias("movie_id")), F.struct(F.col("b").alias("src_id"), F.col("a").alias("movie_id")))).alias("pair"),
-        "common",
-        "score",
-    ).select("pair.*", "common", "score")
-    best = Window.partitionBy("src_id").orderBy(F.round("score", 9).desc(), "movie_id")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n).select("src_id", "rank", "movie_id", "common", "score")
+    if popular:
+        pairs = lists.select(F.explode(F.filter("places", lambda p: p < popular)).alias("src"), "places").select("src", F.explode("places").alias("place")).where("src <> place")
+        source = movies.select(F.col("place").alias("src"), F.col("movie_id").alias("src_id"), F.col("n").alias("n_src"))
+        score = F.col("common") / F.sqrt(F.col("n_src") * F.col("n"))
+        summed = pairs.groupBy("src", "place").agg(F.count(F.lit(1)).alias("common")).join(source, "src").join(movies, "place")
+        found = found.unionByName(summed.select("src_id", "movie_id", "common", score.alias("score"), F.floor(score * 1e9 + 0.5).cast("double").alias("rounded")))
+    best = Window.partitionBy("src_id").orderBy(F.desc("rounded"), "movie_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n).select("src_id", "rank", "movie_id", "common", "score")

@@ -57,7 +57,7 @@ def _n_blocks(df: DataFrame, block_rows: int) -> int:
     return max(1, math.ceil(df.count() / block_rows))
 
 
-def _top_candidates(scores: np.ndarray, ids: np.ndarray, m: int) -> np.ndarray:
+def top_candidates(scores: np.ndarray, ids: np.ndarray, m: int) -> np.ndarray:
     """Indices of the m best entries by (score desc, id asc); -inf entries never chosen."""
     valid = np.isfinite(scores)
     nv = int(valid.sum())
@@ -94,7 +94,7 @@ def _kernel(key_cols: list[str], k: int, self_col: str | None, has_extra: bool,
                 i = start + r
                 if selfs is not None and not pd.isna(selfs[i]):
                     row = np.where(ids == selfs[i], -np.inf, row)
-                sel = _top_candidates(row, ids, k + int(extra[i]))
+                sel = top_candidates(row, ids, k + int(extra[i]))
                 if sel.size == 0:
                     continue
                 for c in key_cols:

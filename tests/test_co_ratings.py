@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections import Counter
 
-from cinerank.operators.co_ratings import common_raters
+from pyspark.sql import functions as F
+
+from cinerank.operators.co_ratings import co_rated_movies, common_raters
 
 
 def test_tiles_and_parts_add_up(spark):
@@ -19,3 +22,25 @@ def test_tiles_and_parts_add_up(spark):
     rows = spark.createDataFrame(sorted(history), "customer_id BIGINT, movie_id BIGINT")
     for tile_movies, part_rows in ((1024, 10**6), (7, 200)):
         assert {(r.a, r.b): r.common for r in common_raters(rows, tile_movies, part_rows).collect()} == want
+
+
+def test_best_movies_are_found_by_tiles_and_in_parts(spark):
+    pick = random.Random(2)
+    rated = {c: {0, *pick.sample(range(1, 40), pick.randrange(0, 9))} for c in range(150)} | {7: set(range(40)), 200: {99}}
+    raters = Counter(m for movies in rated.values() for m in movies)
+    common = Counter(pair for movies in rated.values() for pair in itertools.permutations(movies, 2))
+    want = set()
+    for src in raters:
+        near = sorted((-round(n / math.sqrt(raters[a] * raters[b]), 9), b, n) for (a, b), n in common.items() if a == src)
+        want |= {(src, rank, b, n) for rank, (_, b, n) in enumerate(near[:3], 1)}
+    rows = spark.createDataFrame([(c, m) for c, movies in rated.items() for m in movies], "customer_id BIGINT, movie_id BIGINT")
+    for tile_places, most_raters in ((10**6, 10**6), (500, 30)):
+        got = co_rated_movies(rows, 3, tile_places, most_raters).collect()
+        assert {(r.src_id, r.rank, r.movie_id, r.common) for r in got} == want and len(got) == len(want)
+
+
+def test_pairs_of_movies_are_not_shuffled(spark):
+    """Two thousand movies with one customer in common: two million pairs, but only the best leave a task."""
+    rows = spark.range(2000).select(F.lit(1).cast("bigint").alias("customer_id"), F.col("id").alias("movie_id"))
+    plan = co_rated_movies(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "sum(common" not in plan
