@@ -2,51 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Two customers are compared when all samples of one band agree. At a similarity of
-#: 0.8 this misses a pair three times in 100,000.
-BANDS, BAND_SAMPLES = 20, 4
+from ..session import checkpoint_root
+
 
+def _keys(least_common: str) -> Column:
+    """One key for every two of a customer's rarest movies; ``rarest`` lists all of them, rarest first.
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One key per customer and band, from the least hash of the customer's movies under several hash functions."""
-    factors = np.random.default_rng(7).integers(1, 1 << 62, BANDS * BAND_SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
-    for batch in batches:
-        if not len(batch):
-            continue
-        hashes = batch.column(1)
-        first = hashes.offsets.to_numpy()
-        values = hashes.values.to_numpy()[first[0] : first[-1]].view(np.uint64)
-        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(batch), 1))
-        for i, factor in enumerate(factors):
-            least = np.minimum.reduceat(values * factor, first[:-1] - first[0])
-            keys[:, i % BANDS] = (keys[:, i % BANDS] ^ (least >> np.uint64(7))) * factors[i % BANDS]
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["customer_id", "bands"])
+    Of movies that two similar customers share, the two rarest stand before at
+    least ``least_common`` - 2 others in both lists, so both are near the front.
+    """
+    front = F.slice("rarest", 1, F.least(F.size("rarest"), F.size("rarest") - F.col(least_common) + 2))
+    # A single common movie can be enough for very small sets: there, a movie is also paired with itself.
+    later = F.when(F.col(least_common) < 2, 1).otherwise(2)
+    return F.flatten(F.transform(front, lambda a, i: F.transform(F.slice(front, i + later, F.size(front)), lambda b: F.xxhash64(a, b))))
 
 
 def near_identical_customers(history: DataFrame, least_movies: int = 5, similar_percent: int = 80) -> DataFrame:
     """``customer_a, customer_b, common, jaccard`` of customers who rated almost the same movies.
 
     ``history`` holds distinct (customer_id, movie_id) pairs. Customers meet
-    where MinHash samples of their movies agree; every listed pair is then
-    compared on both full sets, so counts are exact.
+    where two of their rarest movies agree, which no similar pair can avoid;
+    each is then compared on both full sets. Popular movies, which most
+    customers share, bring nobody together, so the work follows the ratings.
     """
-    sets = history.groupBy("customer_id").agg(F.collect_list("movie_id").alias("movies")).where(F.size("movies") >= least_movies)
-    sets = sets.checkpoint()
-    hashed = sets.select("customer_id", F.transform("movies", lambda m: F.xxhash64(m)).alias("hashes"))
-    banded = hashed.mapInArrow(_band_keys, "customer_id long, bands array<long>").select("customer_id", F.explode("bands").alias("band"))
-    a, b = (banded.select(F.col("customer_id").alias(f"customer_{c}"), "band") for c in "ab")
-    pairs = a.join(b, "band").where("customer_a < customer_b").select("customer_a", "customer_b").distinct()
+    checkpoint_root(history.sparkSession)
+    raters = history.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
+    sets = history.join(raters, "movie_id").groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("raters", "movie_id"))).alias("rated"))
+    sets = sets.select("customer_id", F.col("rated.movie_id").alias("rarest")).where(F.size("rarest") >= least_movies).checkpoint()
+    least_common = F.ceil(F.size("rarest") * similar_percent / 100).cast("int")
+    keyed = sets.withColumn("least_common", least_common).select("customer_id", F.size("rarest").alias("n"), F.explode(_keys("least_common")).alias("key"))
+    a, b = (keyed.select(F.col("customer_id").alias(f"customer_{c}"), F.col("n").alias(f"n_{c}"), "key") for c in "ab")
+    near = 100 * F.least("n_a", "n_b") >= similar_percent * F.greatest("n_a", "n_b")
+    pairs = a.join(b, "key").where((F.col("customer_a") < F.col("customer_b")) & near).select("customer_a", "customer_b").distinct()
     for c in "ab":
-        pairs = pairs.join(sets.select(F.col("customer_id").alias(f"customer_{c}"), F.col("movies").alias(f"movies_{c}")), f"customer_{c}")
+        pairs = pairs.join(sets.select(F.col("customer_id").alias(f"customer_{c}"), F.col("rarest").alias(f"movies_{c}")), f"customer_{c}")
     common = F.size(F.array_intersect("movies_a", "movies_b")).cast("bigint")
     either = F.size("movies_a") + F.size("movies_b") - F.col("common")
     return (

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators import customer_sets
 from cinerank.plans import history_jobs
@@ -66,3 +67,19 @@ def test_nearly_identical_customers_match_brute_force(spark):
         for a, b in itertools.combinations(range(len(rated)), 2)
         if min(len(rated[a]), len(rated[b])) >= 5 and 100 * len(rated[a] & rated[b]) >= 80 * len(rated[a] | rated[b])
     }
+
+
+def test_customers_who_share_popular_movies_only_do_not_meet(spark, monkeypatch):
+    """All 3,000 customers rated the same four movies and five that nobody else did: no two are compared."""
+    own = F.transform(F.sequence(F.lit(1), F.lit(5)), lambda i: F.col("id") * 10 + i + 100)
+    rows = spark.range(3000).select(F.col("id").alias("customer_id"), F.explode(F.concat(F.sequence(F.lit(0), F.lit(3)).cast("array<bigint>"), own)).alias("movie_id"))
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<bigint>")
+    def counted(a, b):
+        seen.add(1)
+        return sorted(set(a) & set(b))
+
+    monkeypatch.setattr(customer_sets.F, "array_intersect", counted)
+    assert customer_sets.near_identical_customers(rows).count() == 0 and seen.value == 0
