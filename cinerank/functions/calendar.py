@@ -11,10 +11,10 @@ _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def parse_iso_date(c):
     """Date of exact ``YYYY-MM-DD`` text naming a real day, else null.
 
-    The shape check rejects other layouts; the strict parser rejects days
-    that do not exist, such as 2005-02-30.
+    The shape check rejects other layouts; the cast rejects days that do not
+    exist, such as 2005-02-30, and is much faster than a parser for patterns.
     """
-    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_SHAPE), c.try_cast("date"))
 
 
 def calendar_features(df: DataFrame, col: str = "date", weekend_start: int = 6) -> DataFrame:

@@ -56,9 +56,18 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
     id_text = F.expr("substring(s, 1, length(s) - 1)")
     header_id = F.when(id_text.rlike(INTEGER_PATTERN), id_text.try_cast("bigint"))
     hdr = F.when(is_header, F.struct(F.col("line_no").alias("h_line"), header_id.alias("h_movie")))
-    # Most lines have nothing to strip, so each travels with one text instead of two.
-    stripped = F.when(F.col("s") != F.col("line"), F.col("s"))
-    lines = lines.withColumns({"hdr": hdr, "stripped": stripped}).drop("s")
+    # Fields are read before the lines are dealt out: once for each line, and numbers travel instead of text.
+    fields = F.split(F.col("s"), ",", -1)
+    customer, rating = (F.when(F.get(fields, i).rlike(INTEGER_PATTERN), F.get(fields, i).try_cast(kind)) for i, kind in ((0, "bigint"), (1, "int")))
+    own_kind = (
+        F.when(F.col("s") == "", "empty")
+        .when(is_header & header_id.isNotNull(), "header")
+        .when(is_header, "bad_header")
+        .when(F.size(fields) != 3, "field_count")
+        .when(customer.isNull() | rating.isNull(), "bad_number")
+        .otherwise("rating")
+    )
+    lines = lines.withColumns({"hdr": hdr, "customer": customer, "stars": rating, "day": F.get(fields, 2), "own_kind": own_kind}).drop("s")
 
     # 1. Header in force within the chunk.
     w_in = (
@@ -66,9 +75,7 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
         .orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    filled = lines.withColumn("in_chunk", F.last("hdr", ignorenulls=True).over(w_in)).withColumn(
-        "s", F.coalesce("stripped", "line")
-    )
+    filled = lines.withColumn("in_chunk", F.last("hdr", ignorenulls=True).over(w_in))
 
     # 2. Header in force at the start of each chunk, from a table of one row per chunk.
     #    Only header lines and per-file line counts are shuffled here: both are tiny.
@@ -92,20 +99,11 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
 
     # 3. Lines above a chunk's first header take the carried state.
     state = F.coalesce(F.col("in_chunk"), F.col("carry"))
-    fields = F.split(F.col("s"), ",", -1)
-    customer = F.get(fields, 0)
-    rating = F.get(fields, 1)
-    customer_ok = customer.rlike(INTEGER_PATTERN) & customer.try_cast("bigint").isNotNull()
-    rating_ok = rating.rlike(INTEGER_PATTERN) & rating.try_cast("int").isNotNull()
     kind = (
-        F.when(F.col("s") == "", "empty")
-        .when(is_header & header_id.isNotNull(), "header")
-        .when(is_header, "bad_header")
+        F.when(F.col("own_kind").isin("empty", "header", "bad_header"), F.col("own_kind"))
         .when(state.isNull(), "before_header")
         .when(state["h_movie"].isNull(), "void_block")
-        .when(F.size(fields) != 3, "field_count")
-        .when(~(customer_ok & rating_ok), "bad_number")
-        .otherwise("rating")
+        .otherwise(F.col("own_kind"))
     )
     good = F.col("kind") == "rating"
     return (
@@ -118,9 +116,9 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
             "line",
             "kind",
             F.when(good, state["h_movie"]).alias("movie_id"),
-            F.when(good, customer.try_cast("bigint")).alias("customer_id"),
-            F.when(good, rating.try_cast("int")).alias("rating"),
-            F.when(good, F.get(fields, 2)).alias("date"),
+            F.when(good, F.col("customer")).alias("customer_id"),
+            F.when(good, F.col("stars")).alias("rating"),
+            F.when(good, F.col("day")).alias("date"),
         )
     )
 

@@ -72,3 +72,12 @@ def test_line_numbers_survive_many_splits(spark):
         assert all(parsed[i] == (i - 1) // 97 + 1 for i in parsed) and len(parsed) == 6000 - 62
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_fields_are_read_once_for_each_line(spark):
+    """What travels with a line to its block is numbers; its text is not taken apart again afterwards."""
+    lines = spark.createDataFrame([(1, "f", 1, "7:"), (2, "f", 2, "5,4,2005-01-02")], "line_id long, file_name string, line_no long, line string")
+    ratings = read_rating_blocks(lines)
+    assert [tuple(r) for r in ratings.collect()] == [(7, 5, 4, "2005-01-02")]
+    plan = ratings._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan[: plan.index("Window ")]
