@@ -144,8 +144,12 @@ def encode_items(model: ContentModel, items: DataFrame, stop_words: list[str] |
     categories = items.sparkSession.createDataFrame(list(enumerate(model.year_categories)), "category INT, bin STRING")
     width = len(model.year_categories)
     year = F.concat(_zeros(F.col("category")), F.array(F.lit(1.0)), _zeros(F.lit(width - 1) - F.col("category")))
+    # New movies may all lack a year; a null-safe join would then compare every row with every category.
+    unknown = F.lit(model.year_categories.index(None) if None in model.year_categories else None).cast("int")
+    known = categories.where(F.col("bin").isNotNull()).withColumnRenamed("category", "known")
     return (
-        items.join(categories, F.col("release_year_bins").eqNullSafe(F.col("bin")), "left")
+        items.join(known, F.col("release_year_bins") == F.col("bin"), "left")
+        .withColumn("category", F.when(F.col("release_year_bins").isNull(), unknown).otherwise(F.col("known")))
         .join(genre.withColumnRenamed("block", "genre"), "movie_id", "left")
         .join(overview.withColumnRenamed("block", "overview_terms"), "movie_id", "left")
         .select(
