@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .content import ContentModel
-from .similarity import DEFAULT_BLOCK_ROWS, grouped_top_k, top_k_neighbours
+from .similarity import grouped_top_k, top_k_neighbours
+
+#: Items of a crowded cluster that are searched in one task.
+PART_ROWS = 8192
 
 _RANKED_SCHEMA = "movie_id BIGINT, vec ARRAY<DOUBLE>, near ARRAY<INT>"
 
@@ -56,7 +59,7 @@ def approx_similar_items(
     n_clusters: int | None = None,
     n_probe: int | None = None,
     seed: int = 42,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int = PART_ROWS,
 ) -> DataFrame:
     """``src_id, rank, movie_id, score`` for every item, from probed clusters only."""
     scale = [math.sqrt(max(w, 0.0)) for w in model.position_weights(weights)]

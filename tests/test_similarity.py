@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import approximate
+from cinerank.operators import approximate, similarity
 from cinerank.operators import content as ct
 from cinerank.operators.similarity import top_k_neighbours
 from cinerank.plans import content_jobs
@@ -85,3 +85,17 @@ def test_crowded_clusters_are_cut_without_losing_pairs(model):
     for r in approximate.approx_similar_items(model, 5, n_clusters=3, n_probe=3, block_rows=20).orderBy("src_id", "rank").collect():
         got.setdefault(r.src_id, []).append(r.movie_id)
     assert got == _brute_top(model, 5)[0]
+
+
+def test_hopeless_destinations_are_not_scored(monkeypatch):
+    """Sources stop at runs that cannot reach their lists, and the lists equal those of a full search."""
+    rng = np.random.default_rng(5)
+    sources, items = np.abs(rng.normal(1, 0.3, (300, 8))), np.abs(rng.normal(1, 0.3, (40_000, 8)))
+    ranked = []
+    real = similarity.np.round
+    monkeypatch.setattr(similarity.np, "round", lambda values, digits: ranked.append(values.size) or real(values, digits))
+    row, item, *_ = similarity._best(sources, items, np.arange(len(items)), np.full(len(sources), 5), None, 9)
+    monkeypatch.undo()
+    assert sum(ranked) < sources.shape[0] * items.shape[0] / 2
+    for i, source in enumerate(sources):
+        assert list(item[row == i]) == list(np.lexsort((np.arange(len(items)), -np.round(items @ source, 9)))[:5])
