@@ -163,12 +163,20 @@ def rank_genres(stats: DataFrame, combined: DataFrame, min_count: int = 1000) ->
 
 
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
-    """Customer-movie pairs with more than one row: count, distinct values, min and max."""
+    """Customer-movie pairs with more than one row: count, distinct values, min and max.
+
+    Nearly every pair is rated once, so adding up before the shuffle would only
+    fill memory: rows are dealt out and sorted by pair, then added up in order.
+    """
+    pair = ["customer_id", "movie_id"]
     return (
-        ratings.groupBy("customer_id", "movie_id")
+        ratings.select(*pair, "rating")
+        .repartition(*pair)
+        .sortWithinPartitions(*pair)
+        .groupBy(*pair)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("rating").alias("n_distinct_ratings"),
+            F.size(F.collect_set("rating")).cast("bigint").alias("n_distinct_ratings"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
         )

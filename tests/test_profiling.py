@@ -9,7 +9,7 @@ import pytest
 
 from cinerank.functions.binning import log_edges
 from cinerank.operators.profiling import describe_columns
-from cinerank.operators.rating_stats import activity_histogram, approx_quantiles
+from cinerank.operators.rating_stats import activity_histogram, approx_quantiles, duplicate_ratings
 
 
 def _q(sorted_vals, p):
@@ -62,3 +62,11 @@ def test_approx_quantiles_rank_error(spark):
         at_most = (vals <= r.value).sum() / n
         assert r.value in set(vals.tolist())
         assert below <= r.p + 0.01 and at_most >= r.p - 0.01
+
+
+def test_duplicates_are_counted_after_the_shuffle_only(spark):
+    rows = [(1, 1, 5), (1, 1, 5), (1, 1, 3), (1, 2, 4), (2, 1, 4), (None, 1, 2), (None, 1, None)]
+    found = duplicate_ratings(spark.createDataFrame(rows, "customer_id BIGINT, movie_id BIGINT, rating INT"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 3, 2, 3, 5), (None, 1, 2, 1, 2, 2)}
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
