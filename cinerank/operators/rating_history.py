@@ -143,27 +143,32 @@ def point_in_time_features(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     Adds count and mean of the customer's and of the movie's earlier ratings,
     and ``taste_mean``: the mean of the customer's earlier ratings, each
     weighted by the genre labels its movie shares with this one.
+
+    Ratings first get what belongs to their movie. Then they are dealt to
+    customers, once: all that concerns a customer is summed where their ratings are.
     """
 
-    def earlier(rows: DataFrame, *keys: str) -> DataFrame:
-        """Running count and sum per key and day, that day's own rows left out."""
-        days = rows.groupBy(*keys, "rated_on").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-        before = Window.partitionBy(*keys).orderBy("rated_on").rowsBetween(Window.unboundedPreceding, -1)
-        return days.select(*keys, "rated_on", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("n", "s")])
-
-    def named(totals: DataFrame, name: str) -> DataFrame:
-        known = [F.col("n").alias(f"{name}_ratings"), (F.col("s") / F.when(F.col("n") > 0, F.col("n"))).alias(f"{name}_mean")]
-        return totals.select(*[c for c in totals.columns if c not in ("n", "s")], *known)
-
-    labels = explode_labels(catalog.select("movie_id", "genres"), "genres", "label").select("movie_id", "label").distinct()
-    tastes = earlier(ratings.join(labels, "movie_id"), "customer_id", "label")
-    taste = (
-        ratings.select("customer_id", "movie_id", "rated_on").distinct().join(labels, "movie_id").join(tastes, ["customer_id", "label", "rated_on"])
-        .groupBy("customer_id", "movie_id", "rated_on").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    )
-    return (
-        ratings.join(named(earlier(ratings, "customer_id"), "customer"), ["customer_id", "rated_on"])
-        .join(named(earlier(ratings, "movie_id"), "movie"), ["movie_id", "rated_on"])
-        .join(named(taste, "taste"), ["customer_id", "movie_id", "rated_on"], "left")
-        .select("movie_id", "customer_id", "rating", "rated_on", "customer_ratings", "customer_mean", "movie_ratings", "movie_mean", "taste_mean")
+    def known(n: str, s: str, name: str) -> list[Column]:
+        return [F.coalesce(n, F.lit(0)).alias(f"{name}_ratings"), (F.col(s) / F.when(F.col(n) > 0, F.col(n))).alias(f"{name}_mean")]
+
+    labels = explode_labels(catalog.select("movie_id", "genres"), "genres", "label").groupBy("movie_id").agg(F.collect_set("label").alias("labels"))
+    days = ratings.groupBy("movie_id", "rated_on").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    before = Window.partitionBy("movie_id").orderBy("rated_on").rowsBetween(Window.unboundedPreceding, -1)
+    movies = days.select("movie_id", "rated_on", F.sum("n").over(before).alias("n"), F.sum("s").over(before).alias("s")).join(labels, "movie_id", "left")
+    dealt = ratings.join(movies.select("movie_id", "rated_on", "labels", *known("n", "s", "movie")), ["movie_id", "rated_on"]).repartition("customer_id")
+
+    # Repeated ratings of a movie on one day share a row until the end.
+    key, of_movie = ["customer_id", "movie_id", "rated_on"], ["movie_ratings", "movie_mean"]
+    rated = dealt.groupBy(*key).agg(F.collect_list("rating").alias("ratings"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), *[F.first(c).alias(c) for c in ("labels", *of_movie)])
+
+    def earlier(col: str, *keys: str) -> Column:
+        return F.sum(col).over(Window.partitionBy(*keys).orderBy(F.unix_date("rated_on")).rangeBetween(Window.unboundedPreceding, -1))
+
+    rated = rated.withColumns({"customer_n": earlier("n", "customer_id"), "customer_s": earlier("s", "customer_id")})
+    kept = ["ratings", "customer_n", "customer_s", *of_movie]
+    labelled = rated.select(*key, "n", "s", *kept, F.explode_outer("labels").alias("label"))
+    tastes = labelled.select(*key, *kept, *[F.when(F.col("label").isNotNull(), earlier(c, "customer_id", "label")).alias(f"taste_{c}") for c in ("n", "s")])
+    whole = tastes.groupBy(*key).agg(*[F.first(c).alias(c) for c in kept], F.sum("taste_n").alias("taste_n"), F.sum("taste_s").alias("taste_s"))
+    return whole.select(
+        "movie_id", "customer_id", F.explode("ratings").alias("rating"), "rated_on", *known("customer_n", "customer_s", "customer"), *of_movie, known("taste_n", "taste_s", "taste")[1]
     )

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import customer_sets
+from cinerank.operators import customer_sets, rating_history
 from cinerank.plans import history_jobs
 
 from .conftest import assert_same_rows, data_folder, duck_rows
@@ -83,3 +83,17 @@ def test_customers_who_share_popular_movies_only_do_not_meet(spark, monkeypatch)
 
     monkeypatch.setattr(customer_sets.F, "array_intersect", counted)
     assert customer_sets.near_identical_customers(rows).count() == 0 and seen.value == 0
+
+
+def test_training_table_deals_ratings_to_customers_once(spark):
+    """Days 1 to 3, one rating made twice; everything about customers comes from one exchange of the ratings."""
+    rows = [(1, 7, 4, 1), (1, 7, 4, 1), (2, 7, 2, 2), (3, 7, 5, 3), (1, 8, 1, 3)]
+    ratings = spark.createDataFrame(rows, "movie_id long, customer_id long, rating int, day int").withColumn("rated_on", F.date_from_unix_date("day")).drop("day")
+    catalog = spark.createDataFrame([(1, "Drama|War"), (2, None), (3, "War|Drama")], "movie_id long, genres string")
+    table = rating_history.point_in_time_features(ratings, catalog)
+    got = sorted(tuple(r)[:3] + tuple(r)[4:] for r in table.collect())
+    first = (1, 7, 4, 0, None, 0, None, None)
+    assert got[0] == got[1] == first
+    assert got[2:] == [(1, 8, 1, 0, None, 2, 4.0, None), (2, 7, 2, 2, 4.0, 0, None, None), (3, 7, 5, 3, 10 / 3, 0, None, 4.0)]
+    executed = table._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert executed.count("Exchange hashpartitioning(customer_id") == 1
