@@ -45,8 +45,12 @@ def newest_run(spark: SparkSession, path: str, table: str = "") -> str | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to any Hadoop-compatible URI; an existing path is an error."""
-    w = df.write
+    """Write ``df`` as Parquet to any Hadoop-compatible URI; an existing path is an error.
+
+    Zstandard keeps tables small that repeat long texts on many rows, also
+    where the texts of a file are too many for Parquet's dictionaries.
+    """
+    w = df.write.option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from cinerank.sources import sinks
 
 
@@ -25,3 +29,12 @@ def test_unfinished_runs_are_passed_over(spark):
     sinks.write_table(spark.range(1), f"{done}/last")
     assert sinks.newest_run(spark, path, "last") == done
     assert sinks.newest_run(spark, path, "first") == stopped
+
+
+def test_texts_repeated_on_many_rows_stay_small(spark):
+    """4,000 different texts of 512 characters, too many for a dictionary, on 50 rows each."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    text = F.concat(*[F.sha2(F.concat_ws(":", "id", F.lit(i)), 256) for i in range(8)])
+    rows = spark.range(0, 4000, 1, 1).select("id", text.alias("text")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    sinks.write_table(rows, path)
+    assert sum(map(os.path.getsize, glob.glob(f"{path}/*.parquet"))) < 4000 * 512
