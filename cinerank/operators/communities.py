@@ -22,12 +22,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .co_ratings import common_raters
+from .co_ratings import linked_movies
+from .numbering import numbered
 
 #: Links that meet in one task, on average. A movie has at most one link to each other one.
 TILE_LINKS = 2_000_000
@@ -35,31 +37,38 @@ TILE_LINKS = 2_000_000
 SETTLED = 200
 _SWEEPS = 20
 _MOVED = "movie_id BIGINT, tile INT, degree BIGINT, community BIGINT, target BIGINT, founded BOOLEAN, within BIGINT, movable BOOLEAN"
+_MOVED_ROWS = pa.schema(
+    [("movie_id", pa.int64()), ("tile", pa.int32()), ("degree", pa.int64()), ("community", pa.int64()), ("target", pa.int64()), ("founded", pa.bool_()), ("within", pa.int64()), ("movable", pa.bool_())]
+)
 
 
-def _settle(links: pd.DataFrame, all_degrees: int) -> pd.DataFrame:
+def _settle(links: pa.Table, movies: pa.Table, all_degrees: int) -> pa.Table:
     """Move the movies of one tile, in order of id, until none gains or the sweeps are used up.
 
-    Each row links ``src``, a movie of the tile, to ``dst``, whose community,
-    degree and community total it carries; every movie is linked to itself with
-    weight 0. ``within`` and ``movable`` describe the movies before any move.
+    ``links`` has a row for each movie of the tile, with the numbers of the
+    movies it is linked to; ``movies`` has all movies with their degree,
+    community and community total, and is numbered in order of id. ``within``
+    and ``movable`` describe the movies before any move.
     """
-    links = links.sort_values(["src", "dst"])
-    movies, source = np.unique(links["src"].to_numpy(), return_inverse=True)
-    nodes, first, other = np.unique(links["dst"].to_numpy(), return_index=True, return_inverse=True)
-    names, group = np.unique(links["community"].to_numpy()[first], return_inverse=True)
-    degree = links["degree"].to_numpy()[first].astype(float)
-    weight = links["weight"].to_numpy().astype(float)
+    if not len(links):
+        return _MOVED_ROWS.empty_table()
+    links, movies = links.sort_by("movie_id").combine_chunks(), movies.sort_by("movie_id")
+    names, degree = movies["movie_id"].to_numpy(), movies["degree"].to_numpy().astype(float)
+    group = np.searchsorted(names, movies["community"].to_numpy())
+    other, weight = pc.list_flatten(links["others"]).to_numpy(), pc.list_flatten(links["weights"]).to_numpy().astype(float)
+    bounds = np.cumsum([0, *pc.list_value_length(links["others"]).to_numpy()])
+    own = np.searchsorted(names, links["movie_id"].to_numpy())
+    source = np.repeat(np.arange(len(own)), np.diff(bounds))
     # One spare community for each movie of the tile, empty until the movie founds it.
-    total = np.zeros(len(names) + len(movies))
-    total[group] = links["total"].to_numpy()[first]
+    total = np.zeros(len(names) + len(own))
+    total[group] = movies["total"].to_numpy()
     shared = np.zeros(len(total))
-    bounds = np.searchsorted(source, np.arange(len(movies) + 1))
-    own = np.searchsorted(nodes, movies)
 
     def better(i: int) -> int:
         """The community that suits movie i best; its present one unless another raises Q."""
         at, (start, end) = own[i], bounds[i : i + 2]
+        if start == end:
+            return group[at]
         near, here, share = group[other[start:end]], group[own[i]], degree[own[i]] / all_degrees
         np.add.at(shared, near, weight[start:end])
         gains = np.where(near == here, -np.inf, shared[near] - share * total[near])
@@ -73,8 +82,8 @@ def _settle(links: pd.DataFrame, all_degrees: int) -> pd.DataFrame:
         return spare if least < 0 and not total[spare] else here
 
     before = group[own]
-    within = np.bincount(source, weight * (group[other] == before[source]), len(movies))
-    movable = np.array([better(i) != before[i] for i in range(len(movies))])
+    within = np.bincount(source, weight * (group[other] == before[source]), len(own))
+    movable = np.array([better(i) != before[i] for i in range(len(own))])
     for _ in range(_SWEEPS if movable.any() else 0):
         moves = 0
         for i, at in enumerate(own):
@@ -87,24 +96,23 @@ def _settle(links: pd.DataFrame, all_degrees: int) -> pd.DataFrame:
         if not moves:
             break
     after = group[own]
-    return pd.DataFrame(
-        {
-            "movie_id": movies,
-            "tile": links["tile"].iloc[0],
-            "degree": degree[own].astype(np.int64),
-            "community": names[before],
-            "target": np.concatenate([names, movies])[after],
-            "founded": after >= len(names),
-            "within": within.astype(np.int64),
-            "movable": movable,
-        }
+    columns = (
+        names[own],
+        np.full(len(own), links["tile"][0].as_py(), np.int32),
+        degree[own].astype(np.int64),
+        names[before],
+        np.concatenate([names, names[own]])[after],
+        after >= len(names),
+        within.astype(np.int64),
+        movable,
     )
+    return pa.table([pa.array(c) for c in columns], schema=_MOVED_ROWS)
 
 
 def _grouped(movies: DataFrame) -> DataFrame:
-    """``dst, degree, community, total`` from ``movie_id, degree, key``: communities named by their smallest movie."""
+    """``movie_id, degree, community, total`` from ``movie_id, degree, key``: communities named by their smallest movie."""
     totals = movies.groupBy("key").agg(F.min("movie_id").alias("community"), F.sum("degree").alias("total"))
-    return movies.join(totals, "key").select(F.col("movie_id").alias("dst"), "degree", "community", "total")
+    return movies.join(totals, "key").select("movie_id", "degree", "community", "total")
 
 
 def communities(links: DataFrame, movies: DataFrame, tile_links: int = TILE_LINKS) -> DataFrame:
@@ -115,25 +123,37 @@ def communities(links: DataFrame, movies: DataFrame, tile_links: int = TILE_LINK
     without links are alone. Equal input gives equal communities, however it is
     partitioned.
     """
-    checkpoint_root(links.sparkSession)
     ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
     both = links.select(F.explode(ends).alias("end"), F.col("common").alias("weight")).select("end.*", "weight")
-    itself = movies.select(F.col("movie_id").alias("src"), F.col("movie_id").alias("dst"), F.lit(0).cast("bigint").alias("weight"))
-    both = both.unionByName(itself).checkpoint()
-    size = both.agg(F.count(F.lit(1)).alias("links"), F.sum("weight").alias("degrees")).first()
+    number = numbered(movies.select("movie_id"), [F.asc("movie_id")], "number").select(F.col("movie_id").alias("dst"), (F.col("number") - 1).cast("int").alias("other"))
+    linked = both.join(number, "dst").groupBy("src").agg(F.sum("weight").alias("degree"), F.sort_array(F.collect_list(F.struct("other", "weight"))).alias("links"))
+    return _communities(linked.select(F.col("src").alias("movie_id"), "degree", F.col("links.other").alias("others"), F.col("links.weight").alias("weights")), movies, tile_links)
+
+
+def _communities(linked: DataFrame, movies: DataFrame, tile_links: int) -> DataFrame:
+    """As ``communities``, from one row for each linked movie, as ``linked_movies`` gives them.
+
+    A round sends every movie's links to its tile in one row, and the movies'
+    present communities to every tile.
+    """
+    checkpoint_root(linked.sparkSession)
+    linked = linked.checkpoint()
+    size = linked.agg(F.sum(F.size("others").cast("bigint")).alias("links"), F.sum("degree").alias("degrees")).first()
     if not size.degrees:
         return movies.select("movie_id", F.col("movie_id").alias("community"), F.lit(1).cast("bigint").alias("members"))
-    tiles = math.ceil(size.links / tile_links)
-    dealt = both.withColumn("tile", F.pmod(F.xxhash64("src"), F.lit(tiles)).cast("int"))
+    tiles = math.ceil((size.links + movies.count()) / tile_links)
+    alone = movies.join(linked, "movie_id", "left_anti").select("movie_id", F.lit(0).cast("bigint").alias("degree")).checkpoint()
+    tile = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).cast("int")
+    none = [F.coalesce(c, F.array().cast(linked.schema[c].dataType)).alias(c) for c in ("others", "weights")]
+    dealt = linked.unionByName(alone, allowMissingColumns=True).select(tile.alias("tile"), "movie_id", "degree", *none)
 
     def round_from(grouped: DataFrame) -> tuple[DataFrame, int, list[int]]:
         """The tiles' moves from a grouping, its quality times W², and its tiles with movable movies, most first."""
-        moved = (
-            dealt.join(grouped, "dst")
-            .groupBy("tile")
-            .applyInPandas(lambda rows: _settle(rows, size.degrees), _MOVED)
-            .checkpoint()
-        )
+        # New names of the same columns: the groupings come from the links themselves.
+        present = [F.col(c).alias(c) for c in ("movie_id", "degree", "community", "total")]
+        everywhere = grouped.select(F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"), *present)
+        settled = dealt.groupBy("tile").cogroup(everywhere.groupBy("tile")).applyInArrow(lambda own, every: _settle(own, every, size.degrees), _MOVED)
+        moved = settled.checkpoint()
         whole = F.sum("degree").cast("decimal(19,0)")
         sums = moved.groupBy("community").agg(F.sum("within").alias("inside"), whole.alias("d")).agg(F.sum("inside").alias("inside"), F.sum(F.col("d") * F.col("d")).alias("squares")).first()
         waiting = moved.groupBy("tile").agg(F.count_if("movable").alias("n"), F.count(F.lit(1)).alias("movies")).collect()
@@ -142,8 +162,7 @@ def communities(links: DataFrame, movies: DataFrame, tile_links: int = TILE_LINK
         order = [r.tile for r in sorted(waiting, key=lambda r: (-r.n, r.tile)) if r.n]
         return moved, int(sums.inside) * int(size.degrees) - int(sums.squares), order
 
-    degrees = both.groupBy(F.col("src").alias("movie_id")).agg(F.sum("weight").alias("degree"))
-    moved, quality, waiting = round_from(_grouped(degrees.withColumn("key", F.col("movie_id"))))
+    moved, quality, waiting = round_from(_grouped(dealt.select("movie_id", "degree", F.col("movie_id").alias("key"))))
     at_once = tiles
     while waiting:
         chosen = waiting[:at_once]
@@ -165,4 +184,4 @@ def movie_communities(history: DataFrame, tile_links: int = TILE_LINKS) -> DataF
     """``movie_id, community, members`` of the movies in distinct (customer_id, movie_id) pairs."""
     checkpoint_root(history.sparkSession)
     history = history.checkpoint()
-    return communities(common_raters(history), history.select("movie_id").distinct(), tile_links)
+    return _communities(linked_movies(history), history.select("movie_id").distinct(), tile_links)

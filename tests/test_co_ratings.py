@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cinerank.operators.co_ratings import co_rated_movies, common_raters
+from cinerank.operators.co_ratings import co_rated_movies, common_raters, linked_movies
 
 
 def test_tiles_and_parts_add_up(spark):
@@ -44,3 +44,16 @@ def test_pairs_of_movies_are_not_shuffled(spark):
     rows = spark.range(2000).select(F.lit(1).cast("bigint").alias("customer_id"), F.col("id").alias("movie_id"))
     plan = co_rated_movies(rows)._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in plan and "sum(common" not in plan
+
+
+def test_links_of_a_movie_share_a_row(spark):
+    pick = random.Random(4)
+    rated = {c: {0, *pick.sample(range(10, 400, 10), pick.randrange(0, 9))} for c in range(150)} | {200: {5}}
+    movies = sorted({m for own in rated.values() for m in own})
+    common = Counter(pair for own in rated.values() for pair in itertools.permutations(own, 2))
+    rows = spark.createDataFrame([(c, m) for c, own in rated.items() for m in own], "customer_id BIGINT, movie_id BIGINT")
+    for tile_places, most_raters in ((10**6, 10**6), (500, 30)):
+        got = linked_movies(rows, tile_places, most_raters).collect()
+        assert {(r.movie_id, movies[o]): w for r in got for o, w in zip(r.others, r.weights, strict=True)} == common
+        assert all(r.others == sorted(set(r.others)) and r.degree == sum(r.weights) for r in got)
+        assert len(got) == len({a for a, _ in common})
