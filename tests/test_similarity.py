@@ -99,3 +99,25 @@ def test_hopeless_destinations_are_not_scored(monkeypatch):
     assert sum(ranked) < sources.shape[0] * items.shape[0] / 2
     for i, source in enumerate(sources):
         assert list(item[row == i]) == list(np.lexsort((np.arange(len(items)), -np.round(items @ source, 9)))[:5])
+
+
+@pytest.mark.parametrize("digits", [9, None])
+def test_few_pairs_are_scored_in_full(monkeypatch, digits):
+    """Vectors that point everywhere: only promising pairs are multiplied in double precision, and the closest scores keep their order."""
+    rng = np.random.default_rng(7)
+    sources, items = rng.normal(0, 1, (200, 12)), rng.normal(0, 1, (20_000, 12))
+    items[1::2] = items[::2] * (1 + 1e-8 * rng.integers(-1, 2, (10_000, 1)))  # closer than single precision can tell
+    scored = []
+    real = np.einsum
+    monkeypatch.setattr(similarity.np, "einsum", lambda how, a, b: scored.append(len(a)) or real(how, a, b))
+    own = np.arange(200) * 7
+    row, item, score, _ = similarity._best(sources, items, np.arange(len(items)), np.full(200, 6), own, digits)
+    monkeypatch.undo()
+    assert 0 < sum(scored) < len(sources) * len(items) / 20
+    for i, source in enumerate(sources):
+        exact = real("ij,j->i", items, source)
+        exact[own[i]] = -np.inf
+        ranked = exact if digits is None else np.round(exact, digits)
+        best = np.lexsort((np.arange(len(items)), -ranked))[:6]
+        assert np.allclose(score[row == i], exact[best], rtol=0, atol=1e-12)
+        assert list(item[row == i]) == list(best)
