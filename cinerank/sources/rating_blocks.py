@@ -56,18 +56,24 @@ def classify_rating_lines(rating_lines: DataFrame, chunk_lines: int = DEFAULT_CH
     id_text = F.expr("substring(s, 1, length(s) - 1)")
     header_id = F.when(id_text.rlike(INTEGER_PATTERN), id_text.try_cast("bigint"))
     hdr = F.when(is_header, F.struct(F.col("line_no").alias("h_line"), header_id.alias("h_movie")))
-    # Fields are read before the lines are dealt out: once for each line, and numbers travel instead of text.
-    fields = F.split(F.col("s"), ",", -1)
-    customer, rating = (F.when(F.get(fields, i).rlike(INTEGER_PATTERN), F.get(fields, i).try_cast(kind)) for i, kind in ((0, "bigint"), (1, "int")))
+    # Fields are read before the lines are dealt out, so numbers travel instead of text. Each
+    # step has columns of its own: an expression written into several others runs once in each.
+    fields = F.col("fields")
+    customer, stars = (F.when(F.get(fields, i).rlike(INTEGER_PATTERN), F.get(fields, i).try_cast(kind)) for i, kind in ((0, "bigint"), (1, "int")))
     own_kind = (
         F.when(F.col("s") == "", "empty")
-        .when(is_header & header_id.isNotNull(), "header")
-        .when(is_header, "bad_header")
+        .when(F.col("hdr.h_movie").isNotNull(), "header")
+        .when(F.col("hdr").isNotNull(), "bad_header")
         .when(F.size(fields) != 3, "field_count")
-        .when(customer.isNull() | rating.isNull(), "bad_number")
+        .when(F.col("customer").isNull() | F.col("stars").isNull(), "bad_number")
         .otherwise("rating")
     )
-    lines = lines.withColumns({"hdr": hdr, "customer": customer, "stars": rating, "day": F.get(fields, 2), "own_kind": own_kind}).drop("s")
+    lines = (
+        lines.withColumns({"hdr": hdr, "fields": F.split("s", ",", -1)})
+        .withColumns({"customer": customer, "stars": stars, "day": F.get(fields, 2)})
+        .withColumn("own_kind", own_kind)
+        .drop("s", "fields")
+    )
 
     # 1. Header in force within the chunk.
     w_in = (

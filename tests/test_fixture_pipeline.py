@@ -164,3 +164,9 @@ def test_new_movies_are_encoded_with_the_fitted_state(spark, model, prepared):
     new = ct.encode_items(model, spark.createDataFrame([row], items.schema)).first()
     assert dict(zip(model.genre_vocab, new.genre)) == {g: float(g == "action") for g in model.genre_vocab}
     assert set(new.overview) | set(new.year) == {0.0} and new.vote_avg == new.vote_count == [0.0]
+
+
+def test_fields_of_a_rating_line_are_split_once(spark):
+    _, _, lines = frames(spark)
+    plan = read_rating_blocks(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
