@@ -59,9 +59,15 @@ def _write_versions(rows: DataFrame, files: Sequence[str], out: str, batch_id: i
 
 
 def _newest_versions(versions: DataFrame, value: str) -> DataFrame:
-    """Rows of each rating file's newest version; ``value`` is a column that only the name rows leave null."""
-    newest = versions.groupBy("file_name").agg(F.max(F.struct("batch", "run")).alias("newest")).select("file_name", "newest.*")
-    return versions.join(newest, ["file_name", "batch", "run"], "left_semi").where(F.col(value).isNotNull())
+    """Rows of each rating file's newest version; ``value`` is a column that only the name rows leave null.
+
+    Every version has a name row, so these alone tell which is the newest. There
+    is one for each rating file, which is little enough to send to all tasks:
+    the other rows are kept or dropped where they are read.
+    """
+    names = versions.where(F.col(value).isNull())
+    newest = names.groupBy("file_name").agg(F.max(F.struct("batch", "run")).alias("newest")).select("file_name", "newest.*")
+    return versions.where(F.col(value).isNotNull()).join(F.broadcast(newest), ["file_name", "batch", "run"], "left_semi")
 
 
 def ingest_ratings(
@@ -82,14 +88,14 @@ def ingest_ratings(
     reader = spark.readStream.schema(RATING_LINES_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing)
+    arrived = reader.parquet(landing).select("file_name")  # the lines are read with those that landed earlier
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = _files_in(batch)
         landed = spark.read.schema(RATING_LINES_SCHEMA).parquet(landing).where(F.col("file_name").isin(files))
         _write_versions(parse_ratings(landed, ids, keep=("file_name",), dated=True), files, ratings_out, batch_id)
 
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = arrived.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

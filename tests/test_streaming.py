@@ -141,3 +141,19 @@ def test_trending_movies_follow_late_parts_and_old_dates(spark):
         ("2005-03-07", 1): ("One", 3, 1),
         ("2005-03-07", 2): ("Two", 1, 1),
     }
+
+
+def test_newest_versions_are_found_without_moving_ratings(spark):
+    """Only the rows that name a version are summed up; the ratings are filtered where they are read."""
+    tl, md, rl = frames(spark)
+    catalog = catalog_stages(read_titles(tl), read_details(md)).final.cache()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rl.coalesce(1).write.parquet(f"{base}/landing")
+    rsm.ingest_ratings(spark, f"{base}/landing", catalog, f"{base}/ratings", f"{base}/ck").awaitTermination()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to all tasks
+    try:
+        plan = rsm.read_ingested(spark, f"{base}/ratings")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "IsNull(movie_id)" in plan
